@@ -25,7 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session with the recommended settings (for local runs and tests); UI off."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-            "spark.ui.enabled": "false", **(extra or {})}
+            "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(extra or {})}
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
