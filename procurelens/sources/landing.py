@@ -38,7 +38,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).select("file_name", split_fields(F.col("line")).alias("_header"))
 
 
-def _field_by_name(header: Column, fields: Column, name: str) -> Column:
+def field_by_name(header: Column, fields: Column, name: str) -> Column:
     pos = F.array_position(header, F.lit(name)).cast("int")
     return F.when(pos > 0, F.try_element_at(fields, pos))
 
@@ -59,7 +59,7 @@ def csv_scan(lines: DataFrame, kind: str, root: str = LANDING_ROOT) -> DataFrame
         "file_name",
         "line_no",
         *[
-            null_if_missing_token(_field_by_name(F.col("_header"), F.col("_fields"), c), MISSING_TOKENS).alias(c)
+            null_if_missing_token(field_by_name(F.col("_header"), F.col("_fields"), c), MISSING_TOKENS).alias(c)
             for c in REQUIRED_COLUMNS[kind]
         ],
     )
@@ -87,7 +87,9 @@ def schema_check(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     headers = _headers(lines)
     kind = table_kind(F.col("file_name"), root)
     required = F.element_at(_required_by_kind(), kind)
-    header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
+    # The parsed header is padded with NULLs, and array_contains over an array holding NULLs
+    # is NULL (not false) for an absent name, so compact it first.
+    header = F.array_compact(F.coalesce(F.col("_header"), F.array().cast("array<string>")))
     missing = F.filter(required, lambda c: ~F.array_contains(header, c))
     return files.join(headers, "file_name", "left").select(
         "file_name",
@@ -95,14 +97,3 @@ def schema_check(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
         (F.size(missing) == 0).alias("ok"),
         missing.alias("missing"),
     )
-
-
-def accepted_records(lines: DataFrame, kind: str, root: str = LANDING_ROOT) -> DataFrame:
-    """csv_scan rows of ``kind`` from files whose header passes schema_check, as raw records.
-
-    file_name and line_no become the record provenance source_file and source_line.
-    """
-    files = lines.filter(F.col("file_name").startswith(kind_prefix(kind, root)))
-    ok_files = schema_check(files, root).filter("ok").select("file_name")
-    scanned = csv_scan(files, kind, root).join(ok_files, "file_name", "left_semi")
-    return scanned.withColumnRenamed("file_name", "source_file").withColumnRenamed("line_no", "source_line")

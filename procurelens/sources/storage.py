@@ -40,12 +40,18 @@ def table_root(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def latest_version(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Path of the newest complete version of a published table, or None."""
+def _version_tag(dirname: str) -> int:
+    return int(dirname[len(VERSION_PREFIX):].split("-", 1)[0])
+
+
+def latest_version(spark: SparkSession, folder: str, name: str, before_tag: int | None = None) -> str | None:
+    """Path of the newest complete version of a published table (tagged below ``before_tag``), or None."""
     root = table_root(folder, name)
     complete = [
         d for d in _child_dirs(spark, root)
-        if d.startswith(VERSION_PREFIX) and path_exists(spark, f"{root}/{d}/{SUCCESS_MARKER}")
+        if d.startswith(VERSION_PREFIX)
+        and (before_tag is None or _version_tag(d) < before_tag)
+        and path_exists(spark, f"{root}/{d}/{SUCCESS_MARKER}")
     ]
     return f"{root}/{complete[-1]}" if complete else None
 
@@ -54,9 +60,12 @@ def is_published(spark: SparkSession, folder: str, name: str) -> bool:
     return latest_version(spark, folder, name) is not None
 
 
-def publish(df: DataFrame, folder: str, name: str) -> str:
-    """Write ``df`` as a new version of table ``name`` under ``folder``; return the version path."""
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def publish(df: DataFrame, folder: str, name: str, tag: int | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``folder``; return the version path.
+
+    Versions order by ``tag`` (a streaming batch id, say), else by write time.
+    """
+    version = f"{VERSION_PREFIX}{(time.time_ns() if tag is None else tag):020d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_root(folder, name)}/{version}"
     df.write.mode("errorifexists").parquet(path)
     return path
