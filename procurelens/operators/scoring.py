@@ -57,24 +57,35 @@ def _quality_formula(avg_quality: Column, avg_defect: Column, rules: ScoringRule
 
 
 def invoice_dimension_scores(
-    invoices_matched: DataFrame, rules: ScoringRules = SCORING, keys: tuple[str, ...] = ("vendor_id",)
+    invoices_matched: DataFrame,
+    rules: ScoringRules = SCORING,
+    keys: tuple[str, ...] = ("vendor_id",),
+    dimensions: tuple[str, ...] = ("payment_score", "gst_score"),
 ) -> DataFrame:
-    """payment_score and gst_score per non-NULL vendor_id (and any extra ``keys``) in one aggregate."""
+    """payment_score and/or gst_score per non-NULL vendor_id (and any extra ``keys``) in one aggregate.
+
+    Only the columns the requested dimensions need are read: payment needs status,
+    is_late_payment and is_overdue; gst needs gst_matched.
+    """
     paid = F.coalesce(F.col("status") == "Paid", F.lit(False))
-    agg = invoices_matched.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        _count_if(paid).alias("_paid"),
-        _count_if(paid & F.col("is_late_payment")).alias("_late_paid"),
-        _count_if(F.col("is_overdue")).alias("_overdue"),
-        _count_if(F.col("gst_matched")).alias("_matched"),
-    )
-    late_rate = F.coalesce(ratio(F.col("_late_paid"), F.col("_paid")), F.lit(0.0))
-    overdue_rate = ratio(F.col("_overdue"), F.col("_n"))
-    return agg.select(
-        *keys,
-        _payment_formula(late_rate, overdue_rate, rules).alias("payment_score"),
-        (ratio(F.col("_matched"), F.col("_n")) * F.lit(100.0)).alias("gst_score"),
-    )
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if "payment_score" in dimensions:
+        aggs += [
+            _count_if(paid).alias("_paid"),
+            _count_if(paid & F.col("is_late_payment")).alias("_late_paid"),
+            _count_if(F.col("is_overdue")).alias("_overdue"),
+        ]
+    if "gst_score" in dimensions:
+        aggs.append(_count_if(F.col("gst_matched")).alias("_matched"))
+    agg = invoices_matched.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(*aggs)
+    out = [F.col(k) for k in keys]
+    if "payment_score" in dimensions:
+        late_rate = F.coalesce(ratio(F.col("_late_paid"), F.col("_paid")), F.lit(0.0))
+        overdue_rate = ratio(F.col("_overdue"), F.col("_n"))
+        out.append(_payment_formula(late_rate, overdue_rate, rules).alias("payment_score"))
+    if "gst_score" in dimensions:
+        out.append((ratio(F.col("_matched"), F.col("_n")) * F.lit(100.0)).alias("gst_score"))
+    return agg.select(*out)
 
 
 def delivery_dimension_scores(
@@ -99,8 +110,7 @@ def payment_score(invoices: DataFrame, rules: ScoringRules = SCORING) -> DataFra
 
     The late rate is over invoices whose status is exactly 'Paid'; the overdue rate is over all.
     """
-    scores = invoice_dimension_scores(invoices.withColumn("gst_matched", F.lit(False)), rules)
-    return scores.select("vendor_id", "payment_score")
+    return invoice_dimension_scores(invoices, rules, dimensions=("payment_score",))
 
 
 def delivery_score(deliveries: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
@@ -115,8 +125,7 @@ def quality_score(deliveries: DataFrame, rules: ScoringRules = SCORING) -> DataF
 
 def gst_score(invoices: DataFrame, filings: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
     """Percentage of a vendor's invoices whose filed GST agrees within 1%, unrounded."""
-    scores = invoice_dimension_scores(with_gst_match(invoices, filings, rules), rules)
-    return scores.select("vendor_id", "gst_score")
+    return invoice_dimension_scores(with_gst_match(invoices, filings, rules), rules, dimensions=("gst_score",))
 
 
 # --- scorecard -------------------------------------------------------------------------
