@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from procurelens.config import GSTIN_PATTERN
 
-# Java regex with Unicode character classes: strips spaces, tabs and other Unicode white space.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage return,
+# space, next line, no-break space, ogham space mark, en quad through hair space (U+2000-U+200A),
+# line separator, paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -23,8 +30,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode white space included."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove leading and trailing white space, Unicode white space included (no regex involved)."""
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def parse_date(c: Column | str) -> Column:

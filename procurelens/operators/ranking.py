@@ -5,6 +5,11 @@ rows are range-partitioned on the sort key (balanced by sampling), sorted inside
 partition, and numbered locally; a per-partition count table (one row per partition, so
 its size is bounded by the partition count, never by the data) supplies the offsets and is
 broadcast back. Ranking within groups subtracts each group's first global ordinal.
+
+The locally numbered rows are checkpointed to the shared checkpoint folder before they are
+read twice (for the counts and for the numbering): a recomputed range shuffle could sample
+different bounds, so both reads must see one frozen partitioning, and the upstream plan
+runs once.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelens.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id() = partition index << 33 | row index in partition
 
 
@@ -37,10 +44,11 @@ def ordinal_rank(
     """
     keys = [F.col(c).asc_nulls_last() for c in within] + list(order)
     n = _partitions(df, partitions)
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _ROW_BITS)
-    )
+    ).checkpoint(eager=True)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

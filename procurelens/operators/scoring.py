@@ -184,14 +184,29 @@ SCORECARD_COLUMNS = [
 ]
 
 
-def scorecard(
+def scored_vendors(
     vendors: DataFrame,
     invoices: DataFrame,
     deliveries: DataFrame,
     filings: DataFrame,
     rules: ScoringRules = SCORING,
 ) -> DataFrame:
-    """Score, tier and rank every cleaned vendor; rank 1..n by composite desc, then vendor_id."""
+    """Every cleaned vendor with its four rounded dimensions, composite and tier (no rank)."""
     dims = score_dimensions(vendors, invoices, deliveries, filings, rules)
-    scored = dims.withColumn("composite_score", composite_expr()).withColumn("tier", tier_expr())
+    return dims.withColumn("composite_score", composite_expr()).withColumn("tier", tier_expr())
+
+
+def rank_scorecard(scored: DataFrame) -> DataFrame:
+    """Rank scored vendors 1..n by composite descending, then vendor_id (NULL last)."""
     return ordinal_rank(scored, rank_order()).select(*SCORECARD_COLUMNS)
+
+
+def scorecard(
+    vendors: DataFrame,
+    invoices: DataFrame,
+    deliveries: DataFrame,
+    filings: DataFrame,
+    rules: ScoringRules = SCORING,
+) -> DataFrame:
+    """Score, tier and rank every cleaned vendor; rank 1..n by composite desc, then vendor_id."""
+    return rank_scorecard(scored_vendors(vendors, invoices, deliveries, filings, rules))

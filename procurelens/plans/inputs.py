@@ -42,9 +42,14 @@ class CleanInputs:
     def deliveries(self) -> DataFrame:
         return cleaning.clean_deliveries(self.raw("deliveries"))
 
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Scorecard rows without the rank (which costs a global ordering the flags do not need)."""
+        return scoring.scored_vendors(self.vendors, self.invoices, self.deliveries, self.gstr2a)
+
     @cached_property
     def scorecard(self) -> DataFrame:
-        return scoring.scorecard(self.vendors, self.invoices, self.deliveries, self.gstr2a)
+        return scoring.rank_scorecard(self.scored)
 
     @cached_property
     def recon(self) -> DataFrame:

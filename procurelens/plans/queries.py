@@ -152,14 +152,11 @@ def score_dimensions(spark: SparkSession, folder: str, as_of: AsOf = None) -> Da
 
 
 def composite_score(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    ci = _inputs(spark, folder, as_of)
-    dims = scoring.score_dimensions(ci.vendors, ci.invoices, ci.deliveries, ci.gstr2a)
-    return dims.select("vendor_id", scoring.composite_expr().alias("composite_score"))
+    return _inputs(spark, folder, as_of).scored.select("vendor_id", "composite_score")
 
 
 def vendor_tier(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    comp = composite_score(spark, folder, as_of)
-    return comp.withColumn("tier", scoring.tier_expr())
+    return _inputs(spark, folder, as_of).scored.select("vendor_id", "composite_score", "tier")
 
 
 def vendor_rank(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -201,7 +198,7 @@ def itc_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFra
 # --- risk flags ----------------------------------------------------------------------------
 
 def flag_low_score(spark: SparkSession, folder: str, as_of: AsOf = None, threshold: float = FLAGS.low_score) -> DataFrame:
-    return risk.flag_low_score(_inputs(spark, folder, as_of).scorecard, threshold)
+    return risk.flag_low_score(_inputs(spark, folder, as_of).scored, threshold)
 
 
 def flag_invalid_gstin(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,12 +212,12 @@ def flag_itc_at_risk(spark: SparkSession, folder: str, as_of: AsOf = None,
 
 def flag_poor_delivery(spark: SparkSession, folder: str, as_of: AsOf = None,
                        threshold: float = FLAGS.poor_delivery) -> DataFrame:
-    return risk.flag_poor_delivery(_inputs(spark, folder, as_of).scorecard, threshold)
+    return risk.flag_poor_delivery(_inputs(spark, folder, as_of).scored, threshold)
 
 
 def flag_gst_compliance(spark: SparkSession, folder: str, as_of: AsOf = None,
                         threshold: float = FLAGS.gst_compliance) -> DataFrame:
-    return risk.flag_gst_compliance(_inputs(spark, folder, as_of).scorecard, threshold)
+    return risk.flag_gst_compliance(_inputs(spark, folder, as_of).scored, threshold)
 
 
 def flag_spend_concentration(spark: SparkSession, folder: str, as_of: AsOf = None, top_n: int = FLAGS.top_n,
@@ -229,7 +226,7 @@ def flag_spend_concentration(spark: SparkSession, folder: str, as_of: AsOf = Non
 
 
 def _flags(ci: CleanInputs) -> DataFrame:
-    return risk.all_flags(ci.scorecard, ci.vendors, ci.itc_summary, ci.invoices)
+    return risk.all_flags(ci.scored, ci.vendors, ci.itc_summary, ci.invoices)
 
 
 def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -240,15 +237,15 @@ def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFram
 
 def overview_kpis(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     ci = _inputs(spark, folder, as_of)
-    return reports.overview_kpis(ci.scorecard, ci.recon, ci.invoices, ci.deliveries)
+    return reports.overview_kpis(ci.scored, ci.recon, ci.invoices, ci.deliveries)
 
 
 def tier_distribution(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.tier_distribution(spark, _inputs(spark, folder, as_of).scorecard)
+    return reports.tier_distribution(spark, _inputs(spark, folder, as_of).scored)
 
 
 def category_scores(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    return reports.category_scores(_inputs(spark, folder, as_of).scorecard)
+    return reports.category_scores(_inputs(spark, folder, as_of).scored)
 
 
 def category_list(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
