@@ -1,6 +1,14 @@
 """Reusable column expressions: lenient typing, rounding and display text."""
 
-from procurelens.functions.numeric import clip, exact_mean, exact_sum, ratio, round_half_even, round_half_up
+from procurelens.functions.numeric import (
+    clip,
+    exact_mean,
+    exact_sum,
+    ratio,
+    round_half_even,
+    round_half_up,
+    round_tenth_half_even,
+)
 from procurelens.functions.parsing import (
     gstin_is_valid,
     normalize_gstin,
@@ -14,7 +22,7 @@ from procurelens.functions.parsing import (
 from procurelens.functions.text import percent_text, rupees, score_text
 
 __all__ = [
-    "clip", "exact_mean", "exact_sum", "ratio", "round_half_even", "round_half_up",
+    "clip", "exact_mean", "exact_sum", "ratio", "round_half_even", "round_half_up", "round_tenth_half_even",
     "gstin_is_valid", "normalize_gstin", "null_if_missing_token", "parse_date", "parse_decimal",
     "parse_double", "parse_int", "strip_ws", "percent_text", "rupees", "score_text",
 ]

@@ -174,3 +174,28 @@ def scorecard_by_quarter(
     )
     ranked = ordinal_rank(scored, rank_order(), within=["quarter_start"])
     return ranked.select("quarter_start", "vendor_id", "composite_score", "tier", "rank")
+
+
+def payment_terms_breaches(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Per supplier with known payment terms: paid invoices, those paid later than the terms allow.
+
+    The late-payment flag uses a fixed 30 days; this measures each supplier against its own
+    terms instead. Invoices are joined to their supplier by exact id (unknown ids drop out);
+    only invoices with a payment delay count. ``avg_days_over_terms`` is the exact mean of
+    (delay - terms) over the breaching invoices, NULL when there are none.
+    """
+    terms = vendors.filter(F.col("vendor_id").isNotNull() & F.col("payment_terms_days").isNotNull()).select(
+        "vendor_id", "vendor_name", "payment_terms_days"
+    )
+    paid = invoices.filter(F.col("days_to_payment").isNotNull()).select("vendor_id", "days_to_payment")
+    over = F.col("days_to_payment") - F.col("payment_terms_days")
+    agg = paid.join(terms, "vendor_id").groupBy("vendor_id", "vendor_name", "payment_terms_days").agg(
+        F.count(F.lit(1)).alias("paid_invoices"),
+        F.sum(F.when(over > 0, 1).otherwise(0)).cast("long").alias("breaches"),
+        F.sum(F.when(over > 0, over)).alias("_over_sum"),
+    )
+    return agg.select(
+        "vendor_id", "vendor_name", "payment_terms_days", "paid_invoices", "breaches",
+        (F.col("breaches").cast("double") / F.col("paid_invoices").cast("double") * F.lit(100.0)).alias("breach_pct"),
+        (F.col("_over_sum").cast("double") / F.col("breaches").cast("double")).alias("avg_days_over_terms"),
+    )

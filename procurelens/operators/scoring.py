@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.config import DIMENSIONS, SCORING, TIERS, WEIGHTS, ScoringRules
-from procurelens.functions import clip, exact_mean, ratio, round_half_even
+from procurelens.functions import clip, exact_mean, ratio, round_tenth_half_even
 from procurelens.operators.ranking import ordinal_rank
 
 # --- per-invoice and per-delivery indicators -----------------------------------------------
@@ -150,19 +150,19 @@ def score_dimensions(
 
 
 def with_rounded_dimensions(df: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
-    """Missing dimension scores default to 50; all four are rounded to 0.1, ties to even."""
+    """Missing dimension scores default to 50; all four are rounded to the nearest 0.1, ties to even."""
     return df.withColumns(
-        {d: round_half_even(F.coalesce(F.col(d), F.lit(rules.missing_dimension)), 1) for d in DIMENSIONS}
+        {d: round_tenth_half_even(F.coalesce(F.col(d), F.lit(rules.missing_dimension))) for d in DIMENSIONS}
     )
 
 
 def composite_expr() -> Column:
-    """Weighted sum of the rounded dimensions in fixed order, rounded to 0.1 (ties to even)."""
+    """Weighted sum of the rounded dimensions in fixed order, rounded to the nearest 0.1 (ties to even)."""
     total = None
     for name, weight in WEIGHTS:
         term = F.col(name) * F.lit(weight)
         total = term if total is None else total + term
-    return round_half_even(total, 1)
+    return round_tenth_half_even(total)
 
 
 def tier_expr(score: Column | None = None) -> Column:

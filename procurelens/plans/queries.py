@@ -331,6 +331,11 @@ def scorecard_by_quarter(spark: SparkSession, folder: str, as_of: AsOf = None) -
     return analytics.scorecard_by_quarter(ci.vendors, ci.invoices, ci.deliveries, ci.gstr2a)
 
 
+def payment_terms_breaches(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    ci = _inputs(spark, folder, as_of)
+    return analytics.payment_terms_breaches(ci.invoices, ci.vendors)
+
+
 def related_vendor_groups(spark: SparkSession, folder: str) -> DataFrame:
     return linking.related_vendor_groups(_inputs(spark, folder).vendors)
 

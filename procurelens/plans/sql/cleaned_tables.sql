@@ -179,18 +179,51 @@ delivery_dims AS (
 ),
 dims AS (
     SELECT v.vendor_id, v.vendor_name, v.category, v.state,
-        round_even(coalesce(p.payment_score, 50.0) * 10, 0) / 10 AS payment_score,
-        round_even(coalesce(d.delivery_score, 50.0) * 10, 0) / 10 AS delivery_score,
-        round_even(coalesce(d.quality_score, 50.0) * 10, 0) / 10 AS quality_score,
-        round_even(coalesce(p.gst_score, 50.0) * 10, 0) / 10 AS gst_score
+        (CASE WHEN ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE))))) > 0 THEN floor((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE)))) + 1 WHEN ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE))))) < 0 THEN floor((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE)))) ELSE round_even((((coalesce(p.payment_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.payment_score, 50.0)) * CAST(2.0 AS DOUBLE))), 0) END / CAST(10.0 AS DOUBLE)) AS payment_score,
+        (CASE WHEN ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE))))) > 0 THEN floor((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE)))) + 1 WHEN ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE))))) < 0 THEN floor((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE)))) ELSE round_even((((coalesce(d.delivery_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.delivery_score, 50.0)) * CAST(2.0 AS DOUBLE))), 0) END / CAST(10.0 AS DOUBLE)) AS delivery_score,
+        (CASE WHEN ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE))))) > 0 THEN floor((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE)))) + 1 WHEN ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE))))) < 0 THEN floor((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE)))) ELSE round_even((((coalesce(d.quality_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(d.quality_score, 50.0)) * CAST(2.0 AS DOUBLE))), 0) END / CAST(10.0 AS DOUBLE)) AS quality_score,
+        (CASE WHEN ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE))))) > 0 THEN floor((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE)))) + 1 WHEN ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - floor((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE)))) = 0.5) AND ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) - ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE))))) + (((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE)) - ((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))) - ((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE))))) < 0 THEN floor((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE)))) ELSE round_even((((coalesce(p.gst_score, 50.0)) * CAST(8.0 AS DOUBLE)) + ((coalesce(p.gst_score, 50.0)) * CAST(2.0 AS DOUBLE))), 0) END / CAST(10.0 AS DOUBLE)) AS gst_score
     FROM vendors_clean v
     LEFT JOIN invoice_dims p ON v.vendor_id = p.vendor_id
     LEFT JOIN delivery_dims d ON v.vendor_id = d.vendor_id
 ),
 composite AS (
     SELECT *,
-        round_even((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
-                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE)) * 10, 0) / 10 AS composite_score
+        (CASE WHEN (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - floor(((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE)))) = 0.5) AND (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) - (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE))))) + ((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE)) - (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE))))) > 0 THEN floor(((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE)))) + 1 WHEN (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - floor(((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE)))) = 0.5) AND (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) - (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE))))) + ((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE)) - (((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))) - (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE))))) < 0 THEN floor(((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE)))) ELSE round_even(((((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(8.0 AS DOUBLE)) + (((payment_score * CAST(0.25 AS DOUBLE) + delivery_score * CAST(0.30 AS DOUBLE)
+                    + quality_score * CAST(0.25 AS DOUBLE) + gst_score * CAST(0.20 AS DOUBLE))) * CAST(2.0 AS DOUBLE))), 0) END / CAST(10.0 AS DOUBLE)) AS composite_score
     FROM dims
 ),
 scorecard_rows AS (

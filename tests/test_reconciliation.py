@@ -22,6 +22,7 @@ def _recon(spark, invoices, vendors, filings):
 
 
 def test_status_rules(spark):
+    # Made-up suppliers and GSTINs.
     vendors = [("V1", "Good Co", "27ABCDE1234F1Z5", True), ("V2", "Bad Co", "XX", False)]
     invoices = [
         ("within1", "V1", None, 1000.0, 0.0, "Paid"),       # 1% off

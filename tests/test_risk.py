@@ -31,6 +31,7 @@ def test_score_rules_are_strict_and_format_scores(spark):
 
 
 def test_invalid_gstin_detail_prints_null_as_empty(spark):
+    # Made-up suppliers and GSTINs.
     vendors = spark.createDataFrame(
         [("V1", "One", "27ABCDE1234F1Z", False), ("V2", "Two", None, False), ("V3", "Three", "27ABCDE1234F1Z5", True)],
         "vendor_id string, vendor_name string, gstin string, gstin_valid boolean",
