@@ -8,6 +8,7 @@ Each cleaner is a pure ``DataFrame -> DataFrame`` projection around one aggregat
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from procurelens.functions import (
     ratio,
     round_half_even,
 )
-from procurelens.operators.dedup import keep_first
+from procurelens.operators.dedup import first_records
 
 INVOICE_DATES = ["invoice_date", "due_date", "payment_date"]
 INVOICE_AMOUNTS = ["invoice_amount", "taxable_amount", "gst_amount", "total_amount"]
@@ -59,78 +60,93 @@ def as_of_date(as_of: _dt.date | str | None) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-# --- row-level derivations -------------------------------------------------------------
+# --- row-level derivations (on typed columns) ---------------------------------------------
 
-def days_to_payment_expr() -> Column:
+Getter = Callable[[str], Column]
+
+
+def days_to_payment_expr(invoice_date: Column, payment_date: Column) -> Column:
     """payment_date - invoice_date in days; NULL when either is NULL."""
-    return F.datediff("payment_date", "invoice_date")
+    return F.datediff(payment_date, invoice_date)
 
 
-def overdue_expr(as_of: _dt.date | str | None) -> Column:
+def overdue_expr(payment_date: Column, due_date: Column, as_of: _dt.date | str | None) -> Column:
     """Unpaid and due on or before ``as_of``; never NULL. Status plays no part."""
-    return F.coalesce(
-        F.col("payment_date").isNull() & (F.col("due_date") <= as_of_date(as_of)), F.lit(False)
-    )
+    return F.coalesce(payment_date.isNull() & (due_date <= as_of_date(as_of)), F.lit(False))
 
 
-def late_expr(limit_days: int = SCORING.late_after_days) -> Column:
+def late_expr(days_to_payment: Column, limit_days: int = SCORING.late_after_days) -> Column:
     """Paid more than ``limit_days`` after the invoice date; NULL days give False."""
-    return F.coalesce(F.col("days_to_payment") > F.lit(limit_days), F.lit(False))
+    return F.coalesce(days_to_payment > F.lit(limit_days), F.lit(False))
 
 
-def delay_expr() -> Column:
-    return F.datediff("actual_date", "promised_date")
+def delay_expr(promised_date: Column, actual_date: Column) -> Column:
+    return F.datediff(actual_date, promised_date)
 
 
-def on_time_expr() -> Column:
+def on_time_expr(delay: Column) -> Column:
     """Delay <= 0; an undelivered order (NULL delay) is not on time."""
-    return F.coalesce(F.col("delivery_delay_days") <= 0, F.lit(False))
+    return F.coalesce(delay <= 0, F.lit(False))
 
 
-def fill_rate_expr() -> Column:
+def fill_rate_expr(ordered: Column, delivered: Column) -> Column:
     """delivered / ordered x 100, two places, ties to even; NULL for 0 or missing quantities."""
-    return round_half_even(ratio(F.col("quantity_delivered"), F.col("quantity_ordered")) * F.lit(100.0), 2)
-
-
-# --- typing --------------------------------------------------------------------------
-
-def type_invoice_records(df: DataFrame) -> DataFrame:
-    """Invoice dates, amounts and tax rate typed; other columns untouched."""
-    return df.withColumns(
-        {**{c: parse_date(c) for c in INVOICE_DATES},
-         **{c: parse_decimal(c) for c in INVOICE_AMOUNTS},
-         "gst_rate": parse_double("gst_rate")}
-    )
-
-
-def type_vendor_records(df: DataFrame) -> DataFrame:
-    gstin = normalize_gstin("gstin")
-    return df.withColumns(
-        {"onboarded_date": parse_date("onboarded_date"),
-         "payment_terms_days": parse_int("payment_terms_days"),
-         "gstin": gstin,
-         "gstin_valid": gstin_is_valid(gstin)}
-    )
-
-
-def type_filing_records(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {**{c: parse_date(c) for c in FILING_DATES}, **{c: parse_decimal(c) for c in FILING_AMOUNTS}}
-    )
-
-
-def type_delivery_records(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {**{c: parse_date(c) for c in DELIVERY_DATES}, **{c: parse_double(c) for c in DELIVERY_MEASURES}}
-    )
+    return round_half_even(ratio(delivered, ordered) * F.lit(100.0), 2)
+
+
+# --- typed projections ------------------------------------------------------------------
+# Each returns the cleaned output columns as expressions over raw text columns, read through
+# ``get`` (a plain column, or a field of the kept record after de-duplication). Building the
+# whole projection as one select keeps the plan small; Catalyst evaluates a repeated parse once.
+
+def vendor_columns(get: Getter) -> list[Column]:
+    gstin = normalize_gstin(get("gstin"))
+    return [
+        get("vendor_id").alias("vendor_id"), get("vendor_name").alias("vendor_name"),
+        get("category").alias("category"), gstin.alias("gstin"), get("state").alias("state"),
+        get("city").alias("city"), parse_date(get("onboarded_date")).alias("onboarded_date"),
+        parse_int(get("payment_terms_days")).alias("payment_terms_days"),
+        get("contact_email").alias("contact_email"), gstin_is_valid(gstin).alias("gstin_valid"),
+    ]
+
+
+def invoice_columns(get: Getter, as_of: _dt.date | str | None = None,
+                    late_after_days: int = SCORING.late_after_days) -> list[Column]:
+    dates = {c: parse_date(get(c)) for c in INVOICE_DATES}
+    days = days_to_payment_expr(dates["invoice_date"], dates["payment_date"])
+    typed = {**dates, **{c: parse_decimal(get(c)) for c in INVOICE_AMOUNTS}, "gst_rate": parse_double(get("gst_rate"))}
+    derived = {
+        "days_to_payment": days,
+        "is_overdue": overdue_expr(dates["payment_date"], dates["due_date"], as_of),
+        "is_late_payment": late_expr(days, late_after_days),
+    }
+    exprs = {**typed, **derived}
+    return [exprs.get(c, get(c)).alias(c) for c in INVOICE_COLUMNS]
+
+
+def filing_columns(get: Getter) -> list[Column]:
+    typed = {**{c: parse_date(get(c)) for c in FILING_DATES}, **{c: parse_decimal(get(c)) for c in FILING_AMOUNTS}}
+    return [typed.get(c, get(c)).alias(c) for c in FILING_COLUMNS]
+
+
+def delivery_columns(get: Getter) -> list[Column]:
+    typed = {**{c: parse_date(get(c)) for c in DELIVERY_DATES}, **{c: parse_double(get(c)) for c in DELIVERY_MEASURES}}
+    delay = delay_expr(typed["promised_date"], typed["actual_date"])
+    derived = {
+        "delivery_delay_days": delay,
+        "on_time": on_time_expr(delay),
+        "fill_rate_pct": fill_rate_expr(typed["quantity_ordered"], typed["quantity_delivered"]),
+    }
+    exprs = {**typed, **derived}
+    return [exprs.get(c, get(c)).alias(c) for c in DELIVERY_COLUMNS]
 
 
 # --- cleaners ------------------------------------------------------------------------
 
 def clean_vendors(records: DataFrame) -> DataFrame:
     """One row per vendor_id (first record in file order), typed, with a GSTIN validity flag."""
-    first = keep_first(records.select(*VENDOR_COLUMNS[:-1], "source_file", "source_line"), "vendor_id")
-    return type_vendor_records(first).select(*VENDOR_COLUMNS)
+    first, get = first_records(records, "vendor_id", VENDOR_COLUMNS[:-1])
+    return first.select(*vendor_columns(get))
 
 
 def clean_invoices(
@@ -139,29 +155,19 @@ def clean_invoices(
     late_after_days: int = SCORING.late_after_days,
 ) -> DataFrame:
     """One row per invoice_id (first in file order), typed, with payment delay and flags."""
-    first = keep_first(records.select(*INVOICE_COLUMNS[:12], "source_file", "source_line"), "invoice_id")
-    typed = type_invoice_records(first).withColumn("days_to_payment", days_to_payment_expr())
-    return typed.withColumns(
-        {"is_overdue": overdue_expr(as_of), "is_late_payment": late_expr(late_after_days)}
-    ).select(*INVOICE_COLUMNS)
+    first, get = first_records(records, "invoice_id", INVOICE_COLUMNS[:12])
+    return first.select(*invoice_columns(get, as_of, late_after_days))
 
 
 def clean_gstr2a(records: DataFrame) -> DataFrame:
     """One row per invoice_number (first in file order), typed; GSTINs left as filed."""
-    first = keep_first(records.select(*FILING_COLUMNS, "source_file", "source_line"), "invoice_number")
-    return type_filing_records(first).select(*FILING_COLUMNS)
-
-
-def derive_delivery_columns(typed: DataFrame) -> DataFrame:
-    return typed.withColumn("delivery_delay_days", delay_expr()).withColumns(
-        {"on_time": on_time_expr(), "fill_rate_pct": fill_rate_expr()}
-    )
+    first, get = first_records(records, "invoice_number", FILING_COLUMNS)
+    return first.select(*filing_columns(get))
 
 
 def clean_deliveries(records: DataFrame) -> DataFrame:
     """Every delivery record kept (repeats included), typed, with delay, on-time flag and fill rate."""
-    typed = type_delivery_records(records.select(*DELIVERY_COLUMNS[:9]))
-    return derive_delivery_columns(typed).select(*DELIVERY_COLUMNS)
+    return records.select(*delivery_columns(F.col))
 
 
 # --- per-step views ------------------------------------------------------------------
@@ -192,24 +198,17 @@ def gstin_checked(records: DataFrame) -> DataFrame:
 
 def delivery_timeliness(records: DataFrame) -> DataFrame:
     """Each distinct delivery record with its delay in days and on-time flag."""
-    typed = records.select(
-        "source_file", "source_line", "delivery_id", *[parse_date(c).alias(c) for c in DELIVERY_DATES]
-    )
-    return typed.withColumn("delivery_delay_days", delay_expr()).select(
-        "source_file", "source_line", "delivery_id", "delivery_delay_days", on_time_expr().alias("on_time")
+    delay = delay_expr(parse_date("promised_date"), parse_date("actual_date"))
+    return records.select(
+        "source_file", "source_line", "delivery_id", delay.alias("delivery_delay_days"),
+        on_time_expr(delay).alias("on_time"),
     ).distinct()
 
 
 def delivery_fill_rate(records: DataFrame) -> DataFrame:
     """Each distinct delivery record with its fill rate percentage."""
-    typed = records.select(
-        "source_file", "source_line", "delivery_id",
-        parse_double("quantity_ordered").alias("quantity_ordered"),
-        parse_double("quantity_delivered").alias("quantity_delivered"),
-    )
-    return typed.select(
-        "source_file", "source_line", "delivery_id", fill_rate_expr().alias("fill_rate_pct")
-    ).distinct()
+    fill = fill_rate_expr(parse_double("quantity_ordered"), parse_double("quantity_delivered"))
+    return records.select("source_file", "source_line", "delivery_id", fill.alias("fill_rate_pct")).distinct()
 
 
 def invalid_gstin_audit(vendors: DataFrame) -> DataFrame:

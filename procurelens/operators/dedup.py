@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.config import FILE_ORDER
@@ -19,12 +19,26 @@ def keep_first(df: DataFrame, key: str, order: Sequence[str] = FILE_ORDER) -> Da
     instead of landing whole in one task. Rows equal in ``order`` must be identical, which
     makes the result independent of partitioning and physical row order.
     """
+    first, get = first_records(df, key, df.columns, order)
+    return first.select(*[get(c).alias(c) for c in df.columns])
+
+
+def first_records(
+    df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = FILE_ORDER
+) -> tuple[DataFrame, Callable[[str], Column]]:
+    """The keep-first aggregate (key plus the kept record as a struct) and a getter for its columns.
+
+    Callers project straight from the struct, so de-duplication and typing cost one
+    aggregate and one projection.
+    """
     order = list(order)
-    rest = [c for c in df.columns if c != key and c not in order]
+    rest = [c for c in columns if c != key and c not in order]
     first = df.groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return first.select(
-        *[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in df.columns]
-    )
+
+    def get(c: str) -> Column:
+        return F.col(key) if c == key else F.col(f"_first.{c}")
+
+    return first, get
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

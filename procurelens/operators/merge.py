@@ -26,11 +26,11 @@ def new_key_rows(stored: DataFrame, batch_cleaned: DataFrame, key: str) -> DataF
 
 
 def records_landed_before(records: DataFrame, cutoff: _dt.date | str) -> DataFrame:
-    return records.filter(F.col("landed_at") < F.lit(str(cutoff)).cast("timestamp"))
+    return records.filter(F.col("landed_at") < F.lit(str(cutoff)).cast("timestamp_ntz"))
 
 
 def records_landed_from(records: DataFrame, cutoff: _dt.date | str) -> DataFrame:
-    return records.filter(F.col("landed_at") >= F.lit(str(cutoff)).cast("timestamp"))
+    return records.filter(F.col("landed_at") >= F.lit(str(cutoff)).cast("timestamp_ntz"))
 
 
 def _append(path: str, rows: DataFrame) -> None:

@@ -130,6 +130,20 @@ def gst_score(invoices: DataFrame, filings: DataFrame, rules: ScoringRules = SCO
 
 # --- scorecard -------------------------------------------------------------------------
 
+def _dimension_sources(
+    vendors: DataFrame, invoices: DataFrame, deliveries: DataFrame, filings: DataFrame, rules: ScoringRules
+) -> DataFrame:
+    inv = invoice_dimension_scores(with_gst_match(invoices, filings, rules), rules)
+    dlv = delivery_dimension_scores(deliveries, rules)
+    base = vendors.select("vendor_id", "vendor_name", "category", "state")
+    return base.join(inv, "vendor_id", "left").join(dlv, "vendor_id", "left")
+
+
+def rounded_dimensions(rules: ScoringRules = SCORING) -> dict[str, Column]:
+    """Each dimension defaulted to 50 when missing and rounded to the nearest 0.1, ties to even."""
+    return {d: round_tenth_half_even(F.coalesce(F.col(d), F.lit(rules.missing_dimension))) for d in DIMENSIONS}
+
+
 def score_dimensions(
     vendors: DataFrame,
     invoices: DataFrame,
@@ -142,22 +156,16 @@ def score_dimensions(
     Vendors found only in invoices or deliveries are dropped; the NULL vendor_id row (if any)
     matches no score and gets 50 on all four.
     """
-    inv = invoice_dimension_scores(with_gst_match(invoices, filings, rules), rules)
-    dlv = delivery_dimension_scores(deliveries, rules)
-    base = vendors.select("vendor_id", "vendor_name", "category", "state")
-    joined = base.join(inv, "vendor_id", "left").join(dlv, "vendor_id", "left")
-    return with_rounded_dimensions(joined, rules)
+    return with_rounded_dimensions(_dimension_sources(vendors, invoices, deliveries, filings, rules), rules)
 
 
 def with_rounded_dimensions(df: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
     """Missing dimension scores default to 50; all four are rounded to the nearest 0.1, ties to even."""
-    return df.withColumns(
-        {d: round_tenth_half_even(F.coalesce(F.col(d), F.lit(rules.missing_dimension))) for d in DIMENSIONS}
-    )
+    return df.withColumns(rounded_dimensions(rules))
 
 
 def composite_expr() -> Column:
-    """Weighted sum of the rounded dimensions in fixed order, rounded to the nearest 0.1 (ties to even)."""
+    """Weighted sum of the rounded dimension columns in fixed order, rounded to the nearest 0.1 (ties to even)."""
     total = None
     for name, weight in WEIGHTS:
         term = F.col(name) * F.lit(weight)
@@ -192,6 +200,8 @@ def scored_vendors(
     rules: ScoringRules = SCORING,
 ) -> DataFrame:
     """Every cleaned vendor with its four rounded dimensions, composite and tier (no rank)."""
+    # Separate projections keep each rounding over a column: inlining the rounded dimensions
+    # into the composite would copy every dimension's rounding into each use of the sum.
     dims = score_dimensions(vendors, invoices, deliveries, filings, rules)
     return dims.withColumn("composite_score", composite_expr()).withColumn("tier", tier_expr())
 

@@ -90,7 +90,7 @@ def overdue_invoices(spark: SparkSession, folder: str, as_of: AsOf = None) -> Da
 
 def late_payments(spark: SparkSession, folder: str, limit: int = SCORING.late_after_days) -> DataFrame:
     inv = _inputs(spark, folder).invoices
-    return inv.select("invoice_id", cleaning.late_expr(limit).alias("is_late_payment"))
+    return inv.select("invoice_id", cleaning.late_expr(F.col("days_to_payment"), limit).alias("is_late_payment"))
 
 
 def delivery_timeliness(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.config import RAW_TABLES
+from procurelens.config import RAW_TABLES, REQUIRED_COLUMNS
+
+_PROVENANCE_DDL = "source_file string, source_line bigint, landed_at timestamp_ntz"
+
+# Declared schemas of the raw tables: every business column is text as landed, plus provenance.
+# Reading with a declared schema skips footer inference and fixes the types the jobs rely on.
+RAW_SCHEMAS: dict[str, str] = {
+    **{
+        table: ", ".join([f"{c} string" for c in REQUIRED_COLUMNS[kind]] + [_PROVENANCE_DDL])
+        for kind, table in RAW_TABLES.items()
+    },
+    "landing_lines": "file_name string, line_no bigint, landed_at timestamp_ntz, line string",
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,8 +28,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read ``<folder>/<name>.parquet``, with its declared schema when it is a raw table."""
+    reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def read_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:

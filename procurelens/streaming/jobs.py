@@ -142,9 +142,8 @@ def _clean_keyed(kind: str, records: DataFrame, as_of: _dt.date | str | None) ->
         return cleaning.clean_invoices(records, as_of).withColumn("_key", F.col("invoice_id"))
     if kind == "gstr2a":
         return cleaning.clean_gstr2a(records).withColumn("_key", F.col("invoice_number"))
-    typed = cleaning.derive_delivery_columns(cleaning.type_delivery_records(records))
     key = F.concat_ws("#", F.col("source_file"), F.col("source_line").cast("string"))
-    return typed.select(*cleaning.DELIVERY_COLUMNS, key.alias("_key"))
+    return records.select(*cleaning.delivery_columns(F.col), key.alias("_key"))
 
 
 def upsert_cleaned(spark: SparkSession, changed: DataFrame, kind: str, folder: str, batch_id: int,
