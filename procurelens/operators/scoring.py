@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.config import DIMENSIONS, SCORING, TIERS, WEIGHTS, ScoringRules
-from procurelens.functions import clip, exact_mean, ratio, round_tenth_half_even
+from procurelens.functions import clip, exact_sum, ratio, round_tenth_half_even
 from procurelens.operators.ranking import ordinal_rank
 
 # --- per-invoice and per-delivery indicators -----------------------------------------------
@@ -56,14 +56,15 @@ def _quality_formula(avg_quality: Column, avg_defect: Column, rules: ScoringRule
     )
 
 
-def invoice_dimension_scores(
-    invoices_matched: DataFrame,
-    rules: ScoringRules = SCORING,
-    keys: tuple[str, ...] = ("vendor_id",),
-    dimensions: tuple[str, ...] = ("payment_score", "gst_score"),
-) -> DataFrame:
-    """payment_score and/or gst_score per non-NULL vendor_id (and any extra ``keys``) in one aggregate.
+INVOICE_SUMS = ["_n", "_paid", "_late_paid", "_overdue", "_matched"]
+DELIVERY_SUMS = ["_n", "_on_time", "_fill_sum", "_fill_n", "_q_sum", "_q_n", "_d_sum", "_d_n"]
+
 
+def invoice_score_sums(invoices_matched: DataFrame, keys: tuple[str, ...] = ("vendor_id",),
+                       dimensions: tuple[str, ...] = ("payment_score", "gst_score")) -> DataFrame:
+    """Additive per-vendor counts behind the payment and compliance scores (non-NULL vendor_id).
+
+    The counts can be added and subtracted, so a stream can retract and re-add invoices.
     Only the columns the requested dimensions need are read: payment needs status,
     is_late_payment and is_overdue; gst needs gst_matched.
     """
@@ -77,7 +78,11 @@ def invoice_dimension_scores(
         ]
     if "gst_score" in dimensions:
         aggs.append(_count_if(F.col("gst_matched")).alias("_matched"))
-    agg = invoices_matched.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(*aggs)
+    return invoices_matched.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(*aggs)
+
+
+def invoice_scores_from_sums(sums: DataFrame, rules: ScoringRules = SCORING, keys: tuple[str, ...] = ("vendor_id",),
+                             dimensions: tuple[str, ...] = ("payment_score", "gst_score")) -> DataFrame:
     out = [F.col(k) for k in keys]
     if "payment_score" in dimensions:
         late_rate = F.coalesce(ratio(F.col("_late_paid"), F.col("_paid")), F.lit(0.0))
@@ -85,26 +90,54 @@ def invoice_dimension_scores(
         out.append(_payment_formula(late_rate, overdue_rate, rules).alias("payment_score"))
     if "gst_score" in dimensions:
         out.append((ratio(F.col("_matched"), F.col("_n")) * F.lit(100.0)).alias("gst_score"))
-    return agg.select(*out)
+    return sums.select(*out)
 
 
-def delivery_dimension_scores(
-    deliveries: DataFrame, rules: ScoringRules = SCORING, keys: tuple[str, ...] = ("vendor_id",)
+def invoice_dimension_scores(
+    invoices_matched: DataFrame,
+    rules: ScoringRules = SCORING,
+    keys: tuple[str, ...] = ("vendor_id",),
+    dimensions: tuple[str, ...] = ("payment_score", "gst_score"),
 ) -> DataFrame:
-    """delivery_score and quality_score per non-NULL vendor_id (and any extra ``keys``) in one aggregate."""
-    agg = deliveries.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(
-        ratio(_count_if(F.col("on_time")), F.count(F.lit(1))).alias("_on_time_rate"),
-        F.coalesce(exact_mean(F.col("fill_rate_pct")), F.lit(rules.default_fill_pct)).alias("_avg_fill"),
-        F.coalesce(exact_mean(F.col("quality_score")), F.lit(rules.default_quality)).alias("_avg_quality"),
-        F.coalesce(exact_mean(F.col("defect_rate_pct")), F.lit(rules.default_defect_pct)).alias("_avg_defect"),
+    """payment_score and/or gst_score per non-NULL vendor_id (and any extra ``keys``) in one aggregate."""
+    return invoice_scores_from_sums(invoice_score_sums(invoices_matched, keys, dimensions), rules, keys, dimensions)
+
+
+def delivery_score_sums(deliveries: DataFrame, keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
+    """Additive per-vendor counts and exact decimal sums behind the delivery and quality scores."""
+    return deliveries.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        _count_if(F.col("on_time")).alias("_on_time"),
+        exact_sum(F.col("fill_rate_pct")).alias("_fill_sum"), F.count("fill_rate_pct").alias("_fill_n"),
+        exact_sum(F.col("quality_score")).alias("_q_sum"), F.count("quality_score").alias("_q_n"),
+        exact_sum(F.col("defect_rate_pct")).alias("_d_sum"), F.count("defect_rate_pct").alias("_d_n"),
     )
-    return agg.select(
+
+
+def _mean(total: str, count: str, default: float) -> Column:
+    """total / count as DOUBLE (one division of an exact sum), ``default`` when nothing is counted."""
+    return F.coalesce(F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count).cast("double")),
+                      F.lit(default))
+
+
+def delivery_scores_from_sums(sums: DataFrame, rules: ScoringRules = SCORING,
+                              keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
+    on_time_rate = ratio(F.col("_on_time"), F.col("_n"))
+    return sums.select(
         *keys,
-        _delivery_formula(F.col("_on_time_rate"), F.col("_avg_fill"), rules).alias("delivery_score"),
-        _quality_formula(F.col("_avg_quality"), F.col("_avg_defect"), rules).alias("quality_score"),
+        _delivery_formula(on_time_rate, _mean("_fill_sum", "_fill_n", rules.default_fill_pct), rules).alias("delivery_score"),
+        _quality_formula(_mean("_q_sum", "_q_n", rules.default_quality),
+                         _mean("_d_sum", "_d_n", rules.default_defect_pct), rules).alias("quality_score"),
     )
 
 
+def delivery_dimension_scores(
+    deliveries: DataFrame, rules: ScoringRules = SCORING, keys: tuple[str, ...] = ("vendor_id",)
+) -> DataFrame:
+    """delivery_score and quality_score per non-NULL vendor_id (and any extra ``keys``) in one aggregate."""
+    return delivery_scores_from_sums(delivery_score_sums(deliveries, keys), rules, keys)
+
+
 def payment_score(invoices: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
     """100 - late_rate x 60 - overdue_rate x 40 per vendor, clipped to [0, 100], unrounded.
 
@@ -135,8 +168,19 @@ def _dimension_sources(
 ) -> DataFrame:
     inv = invoice_dimension_scores(with_gst_match(invoices, filings, rules), rules)
     dlv = delivery_dimension_scores(deliveries, rules)
+    return attach_dimensions(vendors, inv, dlv)
+
+
+def attach_dimensions(vendors: DataFrame, invoice_scores: DataFrame, delivery_scores: DataFrame) -> DataFrame:
+    """Every cleaned vendor with its unrounded dimension scores (NULL where it has none)."""
     base = vendors.select("vendor_id", "vendor_name", "category", "state")
-    return base.join(inv, "vendor_id", "left").join(dlv, "vendor_id", "left")
+    return base.join(invoice_scores, "vendor_id", "left").join(delivery_scores, "vendor_id", "left")
+
+
+def score_attached(attached: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
+    """Round the attached dimensions, then add the composite and the tier."""
+    dims = with_rounded_dimensions(attached, rules)
+    return dims.withColumn("composite_score", composite_expr()).withColumn("tier", tier_expr())
 
 
 def rounded_dimensions(rules: ScoringRules = SCORING) -> dict[str, Column]:
@@ -202,8 +246,7 @@ def scored_vendors(
     """Every cleaned vendor with its four rounded dimensions, composite and tier (no rank)."""
     # Separate projections keep each rounding over a column: inlining the rounded dimensions
     # into the composite would copy every dimension's rounding into each use of the sum.
-    dims = score_dimensions(vendors, invoices, deliveries, filings, rules)
-    return dims.withColumn("composite_score", composite_expr()).withColumn("tier", tier_expr())
+    return score_attached(_dimension_sources(vendors, invoices, deliveries, filings, rules), rules)
 
 
 def rank_scorecard(scored: DataFrame) -> DataFrame:

@@ -306,23 +306,89 @@ def stream_itc_summary(spark: SparkSession, folder: str, out_folder: str, checkp
 
 # --- scorecard -------------------------------------------------------------------------------
 
+def _fold(spark: SparkSession, folder: str, name: str, batch_id: int, deltas: DataFrame, columns: list[str]) -> None:
+    """Add signed per-vendor deltas to the additive state of the previous batch and publish it."""
+    prev = _previous(spark, folder, name, batch_id, deltas)
+    state = prev.unionByName(deltas).groupBy("vendor_id").agg(*[F.sum(c).alias(c) for c in columns]).filter(
+        F.col("_n") != 0
+    )
+    publish(state, folder, name, tag=batch_id)
+
+
+def _negated(sums: DataFrame, columns: list[str]) -> DataFrame:
+    return sums.select("vendor_id", *[(-F.col(c)).alias(c) for c in columns])
+
+
+def _invoice_facts(invoices: DataFrame, filings: DataFrame) -> DataFrame:
+    """Per invoice, its contribution to the payment and compliance counts (one row, 0/1 flags)."""
+    matched = scoring.with_gst_match(invoices, filings)
+    paid = F.coalesce(F.col("status") == "Paid", F.lit(False))
+    return matched.select(
+        "invoice_id", "vendor_id",
+        paid.cast("long").alias("_paid"),
+        (paid & F.col("is_late_payment")).cast("long").alias("_late_paid"),
+        F.col("is_overdue").cast("long").alias("_overdue"),
+        F.col("gst_matched").cast("long").alias("_matched"),
+    )
+
+
+def _fact_sums(facts: DataFrame) -> DataFrame:
+    return facts.filter(F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in scoring.INVOICE_SUMS[1:]]
+    )
+
+
 def stream_scorecard(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                      as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the scorecard current: upsert the four cleaned tables, then re-score from them per batch."""
+    """Keep the scorecard current from additive per-vendor counts that each batch corrects.
+
+    A batch upserts the four cleaned tables, retracts the old and adds the new contribution
+    of every changed delivery record and of every invoice whose record or filing changed,
+    then re-scores from the per-vendor counts: the work per batch follows the changes and
+    the number of vendors, not the size of the tables.
+    """
     kinds = ["vendors", "invoices", "gstr2a", "deliveries"]
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         present = {r["kind"] for r in changed.select("kind").distinct().collect()}
+        changes = {}
         for kind in kinds:
             if kind in present:
-                upsert_cleaned(spark, changed, kind, out_folder, batch_id, as_of)
+                changes[kind] = upsert_cleaned(spark, changed, kind, out_folder, batch_id, as_of)
             elif latest_version(spark, out_folder, kind) is None:
                 empty = _clean_keyed(kind, spark.createDataFrame([], _empty_raw_schema(kind)), as_of)
                 publish(empty, out_folder, kind, tag=batch_id)
+        if "deliveries" in changes:
+            old, new = changes["deliveries"]
+            deltas = _negated(scoring.delivery_score_sums(old), scoring.DELIVERY_SUMS).unionByName(
+                scoring.delivery_score_sums(new))
+            _fold(spark, out_folder, "delivery_state", batch_id, deltas, scoring.DELIVERY_SUMS)
+        if "invoices" in changes or "gstr2a" in changes:
+            fresh = {k: v[1] for k, v in changes.items()}
+            affected = _affected_invoices(spark, out_folder, {k: fresh[k] for k in ("invoices", "gstr2a") if k in fresh})
+            ids = affected.select(F.col("invoice_id").alias("_aff")).distinct()
+            # Old contributions come from the versions before this batch, new ones from the current.
+            sides = []
+            for tag in (batch_id, None):
+                inv = (_previous(spark, out_folder, "invoices", batch_id, changes["invoices"][1]) if tag is not None
+                       and "invoices" in changes else _current(spark, out_folder, "invoices"))
+                fil = (_previous(spark, out_folder, "gstr2a", batch_id, changes["gstr2a"][1]) if tag is not None
+                       and "gstr2a" in changes else _current(spark, out_folder, "gstr2a"))
+                inv, fil = inv.drop("_key"), fil.drop("_key")
+                sides.append(_fact_sums(_invoice_facts(
+                    inv.join(ids, inv["invoice_id"].eqNullSafe(ids["_aff"]), "left_semi"), fil)))
+            deltas = _negated(sides[0], scoring.INVOICE_SUMS).unionByName(sides[1])
+            _fold(spark, out_folder, "invoice_state", batch_id, deltas, scoring.INVOICE_SUMS)
         changed.unpersist()
-        tables = {k: _current(spark, out_folder, k).drop("_key") for k in kinds}
-        card = scoring.scorecard(tables["vendors"], tables["invoices"], tables["deliveries"], tables["gstr2a"])
+        vendors = _current(spark, out_folder, "vendors").drop("_key")
+        inv_state = latest_version(spark, out_folder, "invoice_state")
+        dlv_state = latest_version(spark, out_folder, "delivery_state")
+        inv_scores = (scoring.invoice_scores_from_sums(spark.read.parquet(inv_state)) if inv_state
+                      else spark.createDataFrame([], "vendor_id string, payment_score double, gst_score double"))
+        dlv_scores = (scoring.delivery_scores_from_sums(spark.read.parquet(dlv_state)) if dlv_state
+                      else spark.createDataFrame([], "vendor_id string, delivery_score double, quality_score double"))
+        card = scoring.rank_scorecard(scoring.score_attached(scoring.attach_dimensions(vendors, inv_scores, dlv_scores)))
         publish(card, out_folder, "scorecard", tag=batch_id)
 
     _drive(spark, folder, kinds, out_folder, checkpoint, on_batch, max_files_per_trigger)
