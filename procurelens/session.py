@@ -40,16 +40,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     and is registered as the checkpoint dir; on a cluster the setting is required, since a
     machine-local folder is invisible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="procurelens-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
