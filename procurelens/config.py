@@ -36,14 +36,6 @@ RAW_TABLES: dict[str, str] = {
     "deliveries": "deliveries",
 }
 
-# Key each cleaned table is de-duplicated on; deliveries keep every record.
-DEDUP_KEYS: dict[str, str | None] = {
-    "vendors": "vendor_id",
-    "invoices": "invoice_id",
-    "gstr2a": "invoice_number",
-    "deliveries": None,
-}
-
 # File order of a record: landed file path, then line within the file.
 FILE_ORDER = ("source_file", "source_line")
 

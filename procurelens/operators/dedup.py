@@ -40,7 +40,3 @@ def first_records(
 
     return first, get
 
-
-def distinct_records(df: DataFrame) -> DataFrame:
-    """Collapse exact repeated records (copies agree in every column) to one row."""
-    return df.distinct()

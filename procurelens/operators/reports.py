@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from procurelens.config import AMOUNT_MISMATCH, CRORE, MATCHED, MISSING_IN_2A, TIER_ORDER
 from procurelens.functions import exact_mean, percent_text, ratio, rupees
-from procurelens.operators.risk import FLAG_COLUMNS
 
 
 def _count_if(cond: Column) -> Column:
@@ -155,7 +154,7 @@ def flag_listing(flags: DataFrame, severity: str | None = None) -> DataFrame:
 
 
 __all__ = [
-    "FLAG_COLUMNS", "overview_kpis", "tier_distribution", "category_scores", "category_list",
+    "overview_kpis", "tier_distribution", "category_scores", "category_list",
     "scorecard_filter", "top_vendors", "recon_status_counts", "recon_kpis", "itc_report",
     "recon_detail", "flag_counts", "flag_listing",
 ]
