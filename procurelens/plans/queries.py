@@ -49,55 +49,68 @@ def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct invoice record with invoice, due and payment dates typed (unreadable dates NULL)."""
     return cleaning.invoice_dates_typed(read_raw(spark, folder, "invoices"))
 
 
 def coerce_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct invoice record with its amounts as DECIMAL(18,2) and tax rate as DOUBLE."""
     return cleaning.invoice_numbers_typed(read_raw(spark, folder, "invoices"))
 
 
 def gstin_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct supplier record with its GSTIN trimmed, upper-cased and format-checked."""
     return cleaning.gstin_checked(read_raw(spark, folder, "vendors"))
 
 
 def clean_vendors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned supplier master: one row per vendor_id, typed, with GSTIN validity."""
     return _inputs(spark, folder).vendors
 
 
 def clean_invoices(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The cleaned invoices: one row per invoice_id, typed, with payment delay, overdue and late flags."""
     return _inputs(spark, folder, as_of).invoices
 
 
 def clean_gstr2a(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned supplier filings: one row per invoice number, typed, GSTINs as filed."""
     return _inputs(spark, folder).gstr2a
 
 
 def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery record, typed, with delay, on-time flag and fill rate."""
     return _inputs(spark, folder).deliveries
 
 
 def invalid_gstin_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers whose GSTIN fails the format check (they stay in the supplier table)."""
     return cleaning.invalid_gstin_audit(_inputs(spark, folder).vendors)
 
 
 def days_to_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from invoice date to payment date per cleaned invoice."""
     return _inputs(spark, folder).invoices.select("invoice_id", "days_to_payment")
 
 
 def overdue_invoices(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Whether each cleaned invoice is unpaid and due on or before ``as_of``."""
     return _inputs(spark, folder, as_of).invoices.select("invoice_id", "is_overdue")
 
 
 def late_payments(spark: SparkSession, folder: str, limit: int = SCORING.late_after_days) -> DataFrame:
+    """Whether each cleaned invoice was paid more than ``limit`` days after its date."""
     inv = _inputs(spark, folder).invoices
     return inv.select("invoice_id", cleaning.late_expr(F.col("days_to_payment"), limit).alias("is_late_payment"))
 
 
 def delivery_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct delivery record's delay in days and on-time flag."""
     return cleaning.delivery_timeliness(read_raw(spark, folder, "deliveries"))
 
 
 def fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct delivery record's fill rate percentage."""
     return cleaning.delivery_fill_rate(read_raw(spark, folder, "deliveries"))
 
 
@@ -129,99 +142,120 @@ def ingest_metrics(spark: SparkSession, folder: str, as_of: AsOf = None) -> Data
 # --- scoring -------------------------------------------------------------------------------
 
 def payment_score(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Payment score per supplier from late paid and overdue invoices (unrounded)."""
     return scoring.payment_score(_inputs(spark, folder, as_of).invoices)
 
 
 def delivery_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery score per supplier from the on-time rate and mean fill rate (unrounded)."""
     return scoring.delivery_score(_inputs(spark, folder).deliveries)
 
 
 def quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score per supplier from mean rating and mean defect rate (unrounded)."""
     return scoring.quality_score(_inputs(spark, folder).deliveries)
 
 
 def gst_score(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Share of each supplier's invoices whose filed tax agrees within 1% (unrounded)."""
     ci = _inputs(spark, folder, as_of)
     return scoring.gst_score(ci.invoices, ci.gstr2a)
 
 
 def score_dimensions(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The four dimension scores of every cleaned supplier, 50 when missing, rounded to 0.1."""
     ci = _inputs(spark, folder, as_of)
     dims = scoring.score_dimensions(ci.vendors, ci.invoices, ci.deliveries, ci.gstr2a)
     return dims.select("vendor_id", "payment_score", "delivery_score", "quality_score", "gst_score")
 
 
 def composite_score(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Weighted composite of the rounded dimension scores per supplier."""
     return _inputs(spark, folder, as_of).scored.select("vendor_id", "composite_score")
 
 
 def vendor_tier(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Composite score and tier per supplier."""
     return _inputs(spark, folder, as_of).scored.select("vendor_id", "composite_score", "tier")
 
 
 def vendor_rank(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Composite score and distinct rank 1..n per supplier."""
     return _inputs(spark, folder, as_of).scorecard.select("vendor_id", "composite_score", "rank")
 
 
 def scorecard(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The supplier scorecard: four scores, composite, tier and rank, in rank order."""
     return _inputs(spark, folder, as_of).scorecard.orderBy("rank")
 
 
 # --- reconciliation ------------------------------------------------------------------------
 
 def invoice_vendor(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Every cleaned invoice with its supplier's name, GSTIN and GSTIN validity."""
     ci = _inputs(spark, folder, as_of)
     return reconciliation.invoice_vendor(ci.invoices, ci.vendors)
 
 
 def invoice_filing_match(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Every cleaned invoice with the filed tax, status and date of its filing."""
     ci = _inputs(spark, folder, as_of)
     return reconciliation.invoice_filing_match(ci.invoices, ci.gstr2a)
 
 
 def recon_status(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The reconciliation status of every cleaned invoice."""
     return _inputs(spark, folder, as_of).recon.select("invoice_id", "recon_status")
 
 
 def itc_risk_amount(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The reconciliation status and tax credit at risk of every cleaned invoice."""
     return _inputs(spark, folder, as_of).recon.select("invoice_id", "recon_status", "itc_risk_amount")
 
 
 def gst_recon(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The reconciliation table, by credit at risk descending, invoice date, invoice id."""
     return _inputs(spark, folder, as_of).recon.orderBy(*reconciliation.recon_order())
 
 
 def itc_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Tax credit claimed and at risk, matched count and match rate per supplier."""
     return _inputs(spark, folder, as_of).itc_summary.orderBy(*reconciliation.itc_summary_order())
 
 
 # --- risk flags ----------------------------------------------------------------------------
 
 def flag_low_score(spark: SparkSession, folder: str, as_of: AsOf = None, threshold: float = FLAGS.low_score) -> DataFrame:
+    """High-severity flags for suppliers whose composite is below ``threshold``."""
     return risk.flag_low_score(_inputs(spark, folder, as_of).scored, threshold)
 
 
 def flag_invalid_gstin(spark: SparkSession, folder: str) -> DataFrame:
+    """High-severity flags for suppliers whose GSTIN fails the format check."""
     return risk.flag_invalid_gstin(_inputs(spark, folder).vendors)
 
 
 def flag_itc_at_risk(spark: SparkSession, folder: str, as_of: AsOf = None,
                      threshold: float = FLAGS.itc_at_risk) -> DataFrame:
+    """High-severity flags for suppliers whose credit at risk exceeds ``threshold``."""
     return risk.flag_itc_at_risk(_inputs(spark, folder, as_of).itc_summary, threshold)
 
 
 def flag_poor_delivery(spark: SparkSession, folder: str, as_of: AsOf = None,
                        threshold: float = FLAGS.poor_delivery) -> DataFrame:
+    """Medium-severity flags for suppliers whose delivery score is below ``threshold``."""
     return risk.flag_poor_delivery(_inputs(spark, folder, as_of).scored, threshold)
 
 
 def flag_gst_compliance(spark: SparkSession, folder: str, as_of: AsOf = None,
                         threshold: float = FLAGS.gst_compliance) -> DataFrame:
+    """Medium-severity flags for suppliers whose compliance score is below ``threshold``."""
     return risk.flag_gst_compliance(_inputs(spark, folder, as_of).scored, threshold)
 
 
 def flag_spend_concentration(spark: SparkSession, folder: str, as_of: AsOf = None, top_n: int = FLAGS.top_n,
                              threshold_pct: float = FLAGS.concentration_pct) -> DataFrame:
+    """One medium-severity flag when the top suppliers' share of spend exceeds the threshold."""
     return risk.flag_spend_concentration(_inputs(spark, folder, as_of).invoices, top_n, threshold_pct)
 
 
@@ -230,60 +264,73 @@ def _flags(ci: CleanInputs) -> DataFrame:
 
 
 def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Every risk flag, by severity, rule and supplier."""
     return _flags(_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
 
 
 # --- reports -------------------------------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Headline KPIs: suppliers, mean composite, match %, spend and on-time %."""
     ci = _inputs(spark, folder, as_of)
     return reports.overview_kpis(ci.scored, ci.recon, ci.invoices, ci.deliveries)
 
 
 def tier_distribution(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Suppliers per tier, four rows in tier order."""
     return reports.tier_distribution(spark, _inputs(spark, folder, as_of).scored)
 
 
 def category_scores(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Mean composite per supplier category, best first."""
     return reports.category_scores(_inputs(spark, folder, as_of).scored)
 
 
 def category_list(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct supplier categories, for a selection menu."""
     return reports.category_list(_inputs(spark, folder, as_of).vendors)
 
 
 def scorecard_filter(spark: SparkSession, folder: str, as_of: AsOf = None, category: str = "All",
                      tier: str = "All", min_score: float = 0.0) -> DataFrame:
+    """Scorecard rows filtered by category, tier and minimum composite, relabelled for display."""
     return reports.scorecard_filter(_inputs(spark, folder, as_of).scorecard, category, tier, min_score)
 
 
 def top_vendors(spark: SparkSession, folder: str, as_of: AsOf = None, n: int = 10) -> DataFrame:
+    """Dimension scores of the ``n`` best-ranked suppliers."""
     return reports.top_vendors(_inputs(spark, folder, as_of).scorecard, n)
 
 
 def recon_status_counts(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Invoices per reconciliation status, most frequent first."""
     return reports.recon_status_counts(_inputs(spark, folder, as_of).recon)
 
 
 def recon_kpis(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Matched, mismatched and missing counts and total credit at risk."""
     return reports.recon_kpis(_inputs(spark, folder, as_of).recon)
 
 
 def itc_report(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The ITC summary with formatted rate and rupee amounts, for display."""
     summary = _inputs(spark, folder, as_of).itc_summary.orderBy(*reconciliation.itc_summary_order())
     return reports.itc_report(summary)
 
 
 def recon_detail(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Per-invoice reconciliation columns for display."""
     recon = _inputs(spark, folder, as_of).recon.orderBy(*reconciliation.recon_order())
     return reports.recon_detail(recon)
 
 
 def flag_counts(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """High, Medium and total flag counts."""
     return reports.flag_counts(_flags(_inputs(spark, folder, as_of)))
 
 
 def flag_listing(spark: SparkSession, folder: str, as_of: AsOf = None, severity: str | None = None) -> DataFrame:
+    """Risk flags for display, optionally of one severity."""
     flags = _flags(_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
     return reports.flag_listing(flags, severity)
 
@@ -291,67 +338,81 @@ def flag_listing(spark: SparkSession, folder: str, as_of: AsOf = None, severity:
 # --- analytics -----------------------------------------------------------------------------
 
 def approx_spend_percentiles(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Approximate p50, p90 and p99 invoice value per supplier category."""
     ci = _inputs(spark, folder, as_of)
     return analytics.approx_spend_percentiles(ci.invoices, ci.vendors)
 
 
 def approx_distinct_pos_per_vendor(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Invoices and estimated distinct purchase orders per supplier."""
     return analytics.approx_distinct_pos_per_vendor(_inputs(spark, folder, as_of).invoices)
 
 
 def heavy_hitter_vendors(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Suppliers holding at least ``share`` of all invoice records."""
     return analytics.heavy_hitter_vendors(read_raw(spark, folder, "invoices"), share)
 
 
 def itc_at_risk_by_month(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Credit claimed and at risk by invoice month and reconciliation status."""
     return analytics.itc_at_risk_by_month(_inputs(spark, folder, as_of).recon)
 
 
 def spend_by_category_state(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Spend, invoices and active suppliers per supplier category and state."""
     ci = _inputs(spark, folder, as_of)
     return analytics.spend_by_category_state(ci.invoices, ci.vendors)
 
 
 def unmatched_filings(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Cleaned filings matching no cleaned invoice."""
     ci = _inputs(spark, folder, as_of)
     return analytics.unmatched_filings(ci.gstr2a, ci.invoices)
 
 
 def duplicate_invoice_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice ids carried by several records, whether they disagree, and the kept one."""
     return analytics.duplicate_invoice_audit(read_raw(spark, folder, "invoices"))
 
 
 def supplier_gstin_mismatch(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Invoices whose filing was made under another GSTIN than the supplier's."""
     ci = _inputs(spark, folder, as_of)
     return analytics.supplier_gstin_mismatch(ci.invoices, ci.vendors, ci.gstr2a)
 
 
 def scorecard_by_quarter(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The scorecard per calendar quarter, ranked within each quarter."""
     ci = _inputs(spark, folder, as_of)
     return analytics.scorecard_by_quarter(ci.vendors, ci.invoices, ci.deliveries, ci.gstr2a)
 
 
 def payment_terms_breaches(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """Paid invoices settled later than the supplier's own terms, per supplier."""
     ci = _inputs(spark, folder, as_of)
     return analytics.payment_terms_breaches(ci.invoices, ci.vendors)
 
 
 def related_vendor_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of supplier ids linked by a shared GSTIN or contact e-mail."""
     return linking.related_vendor_groups(_inputs(spark, folder).vendors)
 
 
 # --- jobs ------------------------------------------------------------------------------------
 
 def ingest_job(spark: SparkSession, folder: str, out_folder: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Parse, check, clean and publish landed CSV files; one status row per table kind."""
     out = out_folder or new_work_folder(spark, "ingest")
     return batch.ingest_job(spark, read_landing_lines(spark, folder), out, as_of)
 
 
 def full_refresh_run(spark: SparkSession, folder: str, out_folder: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Clean, score, reconcile and flag into eight published tables; rows per table."""
     out = out_folder or new_work_folder(spark, "refresh")
     return batch.full_refresh_run(spark, folder, out, as_of)
 
 
 def load_or_build(spark: SparkSession, folder: str, out_folder: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Build the outputs when any is missing, else read them; rows per report table."""
     out = out_folder or new_work_folder(spark, "reports")
     return batch.load_or_build(spark, folder, out, as_of)[1]
