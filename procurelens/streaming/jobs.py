@@ -275,13 +275,13 @@ def _recon_job(spark: SparkSession, folder: str, out_folder: str, checkpoint: st
         for kind in kinds:
             if kind in present:
                 changes[kind] = upsert_cleaned(spark, changed, kind, out_folder, batch_id, as_of)[1]
-        changed.unpersist()
         if changes and latest_version(spark, out_folder, "invoices") is not None:
             for kind in kinds:
                 if latest_version(spark, out_folder, kind) is None:
                     empty = _clean_keyed(kind, spark.createDataFrame([], _empty_raw_schema(kind)), as_of)
                     publish(empty, out_folder, kind, tag=batch_id)
             _refresh_recon(spark, out_folder, batch_id, _affected_invoices(spark, out_folder, changes), keep_summary)
+        changed.unpersist()
 
     _drive(spark, folder, kinds, out_folder, checkpoint, on_batch, max_files_per_trigger)
 
