@@ -7,40 +7,63 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from procurelens.config import RAW_TABLES
 from procurelens.operators import cleaning, reconciliation, scoring
-from procurelens.sources.tables import read_raw
+from procurelens.session import new_work_folder
+from procurelens.sources.storage import path_size
+from procurelens.sources.tables import read_raw, table_path
+
+
+# Raw input size above which a cleaned table used by several branches is written once.
+SHARE_ABOVE_BYTES = 1 << 30
 
 
 class CleanInputs:
     """Raw and cleaned tables of a folder; each property is a lazy DataFrame built once.
 
-    Reusing one DataFrame object in several branches of a plan lets Spark reuse the
-    exchange that cleaned it instead of cleaning twice.
+    With ``shared=True`` (for queries that use one cleaned table in several branches) a
+    cleaned table whose raw input exceeds ``SHARE_ABOVE_BYTES`` is written once as Parquet
+    under the session's shared checkpoint folder and read back: each branch then scans only
+    its columns of the written table instead of repeating the scan and keep-first shuffle of
+    the raw records. Below that size the extra job costs more than the repeated work.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: _dt.date | str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, as_of: _dt.date | str | None = None,
+                 shared: bool = False):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.shared = shared
+        self._work: str | None = None
 
     def raw(self, kind: str) -> DataFrame:
         return read_raw(self.spark, self.folder, kind)
 
+    def _maybe_shared(self, name: str, df: DataFrame) -> DataFrame:
+        raw_path = table_path(self.folder, RAW_TABLES[name])
+        if not self.shared or path_size(self.spark, raw_path) <= SHARE_ABOVE_BYTES:
+            return df
+        if self._work is None:
+            self._work = new_work_folder(self.spark, "cleaned")
+        path = f"{self._work}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def vendors(self) -> DataFrame:
-        return cleaning.clean_vendors(self.raw("vendors"))
+        return self._maybe_shared("vendors", cleaning.clean_vendors(self.raw("vendors")))
 
     @cached_property
     def invoices(self) -> DataFrame:
-        return cleaning.clean_invoices(self.raw("invoices"), self.as_of)
+        return self._maybe_shared("invoices", cleaning.clean_invoices(self.raw("invoices"), self.as_of))
 
     @cached_property
     def gstr2a(self) -> DataFrame:
-        return cleaning.clean_gstr2a(self.raw("gstr2a"))
+        return self._maybe_shared("gstr2a", cleaning.clean_gstr2a(self.raw("gstr2a")))
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return cleaning.clean_deliveries(self.raw("deliveries"))
+        return self._maybe_shared("deliveries", cleaning.clean_deliveries(self.raw("deliveries")))
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -29,6 +29,11 @@ def _inputs(spark: SparkSession, folder: str, as_of: AsOf = None) -> CleanInputs
     return CleanInputs(spark, folder, as_of)
 
 
+def _shared_inputs(spark: SparkSession, folder: str, as_of: AsOf = None) -> CleanInputs:
+    """Inputs for queries that use the same cleaned tables in several branches."""
+    return CleanInputs(spark, folder, as_of, shared=True)
+
+
 # --- sources -------------------------------------------------------------------------------
 
 def csv_scan(spark: SparkSession, folder: str, kind: str = "invoices") -> DataFrame:
@@ -265,14 +270,14 @@ def _flags(ci: CleanInputs) -> DataFrame:
 
 def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Every risk flag, by severity, rule and supplier."""
-    return _flags(_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
+    return _flags(_shared_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
 
 
 # --- reports -------------------------------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Headline KPIs: suppliers, mean composite, match %, spend and on-time %."""
-    ci = _inputs(spark, folder, as_of)
+    ci = _shared_inputs(spark, folder, as_of)
     return reports.overview_kpis(ci.scored, ci.recon, ci.invoices, ci.deliveries)
 
 
@@ -326,12 +331,12 @@ def recon_detail(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFr
 
 def flag_counts(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """High, Medium and total flag counts."""
-    return reports.flag_counts(_flags(_inputs(spark, folder, as_of)))
+    return reports.flag_counts(_flags(_shared_inputs(spark, folder, as_of)))
 
 
 def flag_listing(spark: SparkSession, folder: str, as_of: AsOf = None, severity: str | None = None) -> DataFrame:
     """Risk flags for display, optionally of one severity."""
-    flags = _flags(_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
+    flags = _flags(_shared_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
     return reports.flag_listing(flags, severity)
 
 

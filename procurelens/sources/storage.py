@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_size(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (a file or a folder), from the file system's own summary."""
+    fs, p = _hadoop_path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def _child_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):
