@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -27,8 +27,10 @@ def want_decimal(s):
     t = _strip(s)
     if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)", t):
         return None
-    v = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    return v if abs(v) < Decimal(10) ** 16 else None
+    with localcontext() as ctx:
+        ctx.prec = 400
+        v = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        return v if abs(v) < Decimal(10) ** 16 else None
 
 
 def want_int(s):
