@@ -171,8 +171,10 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
             block.alias("block"),
         ),
         "texts",
+        bucket_by="block",
     )
-    needs = staged(texts.select("block", "learn", "text").mapInArrow(_needs, "block long, key long, n long"), "needs")
+    needs = texts.select("block", "learn", "text").mapInArrow(_needs, "block long, key long, n long")
+    needs = staged(needs.repartition("key"), "needs", bucket_by="key")
     counts = needs.groupBy("key").agg(F.sum("n").alias("n"))
 
     words = needs.filter("key < 0")

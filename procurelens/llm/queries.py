@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import ppm
+from procurelens.llm import mixing, ppm, token_files, top_k
+from procurelens.session import new_work_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +23,20 @@ def fold(id_column: str, folds: int) -> Column:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is under a byte model of four fifths of the documents."""
     return ppm.score_texts(table(spark, folder, "documents"), fold("doc_id", 5) != 1)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of one and a half times all words, with sources weighted 3, 1, 2 in turn, takes of every document."""
+    return mixing.mix(table(spark, folder, "documents"), weights=[3.0, 1.0, 2.0], share=1.5)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by inner product of 1024ths, to every hundredth vector."""
+    return top_k.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024.0)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and list where each document's ids are and what they sum up to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    target = new_work_folder(spark, "tokens")
+    return token_files.read_tokens(token_files.write_tokens(table(spark, folder, "documents"), target, tokenizer, end_id=1))
