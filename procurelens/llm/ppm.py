@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.llm.staging import staged
-from procurelens.llm.text import SPACE, Lookup, Words, row_sums, slices, tally
+from procurelens.llm.text import Lookup, Words, row_sums, slices, tally
 
 ORDER = 5
 BLOCK_ROWS_BITS = 13
@@ -48,21 +48,8 @@ def run_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     A row reads as its words with one space between them and a zero byte at the end; bytes before the
     row count as zero.
     """
-    length = words.ends - words.starts + 1
-    size = np.maximum(row_sums(length, words.rows), 1)
-    bounds = np.concatenate([[0], np.cumsum(size)])
-    text = np.zeros(bounds[-1], np.uint64)
-    if len(length):
-        filled = size.copy()
-        wordless = np.diff(words.rows) == 0
-        shift = np.concatenate([[0], np.cumsum(np.where(wordless, filled, 0))])[:-1]
-        ends = np.cumsum(length) + np.repeat(shift, np.diff(words.rows))
-        solid = np.ones(bounds[-1], bool)
-        solid[ends - 1] = False
-        solid[bounds[:-1][wordless]] = False
-        text[ends - 1] = SPACE
-        text[solid] = words.low[words.low != SPACE]
-        text[bounds[1:] - 1] = 0
+    text, bounds = words.joined()
+    text = text.astype(np.uint64)
     keys = text.copy()
     for back in range(1, ORDER + 1):
         before = np.zeros_like(text)
@@ -101,7 +88,7 @@ def _needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         for keys in (word_keys(words)[0], run_keys(words)[0]):
                             keys, counts = tally(keys)
                             found.append((keys, counts if learn else np.zeros_like(counts)))
-            if len(found) > 64:
+            if len(found) > 24:
                 found = [tally(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]))]
     if found:
         yield from merged()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import mixing, ppm, token_files, top_k
+from procurelens.llm import minhash, mixing, ppm, token_files, top_k
 from procurelens.session import new_work_folder
 
 
@@ -25,6 +25,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return ppm.score_texts(table(spark, folder, "documents"), fold("doc_id", 5) != 1)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of one another, and the one to keep of each group."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times all words, with sources weighted 3, 1, 2 in turn, takes of every document."""
     return mixing.mix(table(spark, folder, "documents"), weights=[3.0, 1.0, 2.0], share=1.5)

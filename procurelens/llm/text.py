@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = 32
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _U64 = np.uint64
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -96,6 +96,20 @@ class Words:
         np.cumsum(_BYTE_CODES[self.low] * power[: len(self.low)], out=total[1:])
         return mix((total[self.ends] - total[self.starts]) * inverse[self.starts])
 
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each row as its words with one space between them and a zero byte at the end, and the row bounds."""
+        size = np.maximum(row_sums(self.ends - self.starts + 1, self.rows), 1)
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        text = np.full(bounds[-1], SPACE, np.uint8)
+        wordless = np.diff(self.rows) == 0
+        earlier = np.cumsum(wordless) - wordless
+        solid = np.ones(len(text), bool)
+        solid[np.cumsum(self.ends - self.starts + 1) + np.repeat(earlier, np.diff(self.rows)) - 1] = False
+        solid[bounds[:-1][wordless]] = False
+        text[solid] = self.low[self.low != SPACE]
+        text[bounds[1:] - 1] = 0
+        return text, bounds
+
 
 def shingles(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words in each row, and each row's first one.
