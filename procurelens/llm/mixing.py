@@ -119,3 +119,16 @@ def mix(docs: DataFrame, weights: list[float], share: float, block_words: int =
         F.col("id").alias(id_column), "source", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot",
     )
+
+
+def apply_mix(docs: DataFrame, weights: list[float], share: float, id_column: str = "doc_id") -> DataFrame:
+    """The mix as rows of ``docs``: each document as often as the mix takes it, to the nearest whole copy.
+
+    Documents are whole, so a source's words differ from its target by less than the document that it ends in.
+    Documents without words stay once.
+    """
+    taken = mix(docs, weights, share, id_column=id_column).groupBy(F.col(id_column).alias("_id")).agg(
+        F.max(F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))).cast("int").alias("_copies")
+    )
+    found = docs.join(taken.filter("_copies > 0"), docs[id_column].eqNullSafe(F.col("_id")))
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])

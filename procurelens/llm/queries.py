@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import minhash, mixing, ppm, token_files, top_k
+from procurelens.llm import decontamination, language, minhash, mixing, ppm, quality, secrets, token_files, top_k
 from procurelens.session import new_work_folder
 
+QUALITY_LIMIT = 0.3
+MIX_WEIGHTS, MIX_SHARE = [3.0, 1.0, 2.0], 1.5
+END_OF_DOCUMENT = 1
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -32,7 +36,38 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times all words, with sources weighted 3, 1, 2 in turn, takes of every document."""
-    return mixing.mix(table(spark, folder, "documents"), weights=[3.0, 1.0, 2.0], share=1.5)
+    return mixing.mix(table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE)
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, and where they are."""
+    return secrets.summary(secrets.find_secrets(table(spark, folder, "documents")))
+
+
+def quality_voters(spark: SparkSession, folder: str) -> quality.Voters:
+    """Voters from four fifths of the labelled documents."""
+    labels = table(spark, folder, "labels").filter(fold("doc_id", 5) != 0).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    return quality.learn(table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learnt from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    scored = quality.score(docs, quality_voters(spark, folder))
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= QUALITY_LIMIT).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    return language.identify(table(spark, folder, "documents"), fold("doc_id", 4) != 2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, also with a few characters changed."""
+    return decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +77,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and list where each document's ids are and what they sum up to."""
+    return tokenized(table(spark, folder, "documents"))
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Write token files of ``docs`` to a new shared folder and read them back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    target = new_work_folder(spark, "tokens")
-    return token_files.read_tokens(token_files.write_tokens(table(spark, folder, "documents"), target, tokenizer, end_id=1))
+    target = new_work_folder(docs.sparkSession, "tokens")
+    return token_files.read_tokens(token_files.write_tokens(docs, target, tokenizer, END_OF_DOCUMENT))

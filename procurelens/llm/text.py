@@ -111,6 +111,16 @@ class Words:
         return text, bounds
 
 
+def window_hashes(text: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` bytes."""
+    if len(text) < width:
+        return np.zeros(0, np.uint64)
+    power, inverse = _power_tables(len(text) + 1)
+    total = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[text] * power[: len(text)], out=total[1:])
+    return (total[width:] - total[:-width]) * inverse[: len(text) - width + 1]
+
+
 def shingles(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words in each row, and each row's first one.
 
