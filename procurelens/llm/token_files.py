@@ -10,6 +10,7 @@ name of its own and then renames, so a repeated task leaves whole files.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
@@ -24,31 +25,66 @@ from pyspark.sql import functions as F
 from procurelens.llm.staging import staged
 from procurelens.llm.text import slices
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 500_000
+MARKS = b'.,;:!?#$%&*|"()'
 
 
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers that drop white space: a text's ids are then its words' ids end to end. Encoded words are
-    kept until there are WORDS_KEPT of them.
+    For tokenizers that drop white space and case: a text's ids are then its words' ids end to end. Where letters
+    are set apart from marks, a word's letters are encoded without the marks around it, many words in one call,
+    which the tokens that end a word cut apart again. Up to WORDS_KEPT words and as many bare ones are remembered.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(tokenizer_json), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        self.known, self.bare = {}, {}
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_bare(self, words: list[bytes]) -> None:
+        lots = [words[at : at + 400] for at in range(0, len(words), 400)]
+        for lot, ids in zip(lots, self._encode([b" ".join(lot).decode() for lot in lots]), strict=True):
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
+            if len(cuts) == len(lot):
+                data = ids.tobytes()
+                self.bare.update(zip(lot, [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
+            else:
+                self.bare.update(zip(lot, [x.tobytes() for x in self._encode([w.decode() for w in lot])], strict=True))
+
+    def _learn(self, words: list[bytes]) -> None:
+        split, whole = [], []
+        for word in words:
+            low = word.lower()
+            core = low.strip(MARKS)
+            if core.isalpha() or (core and core.decode().isalpha()):
+                at = low.index(core)
+                split.append((word, low[:at], core, low[at + len(core) :]))
+            else:
+                whole.append(word)
+        bare = self.bare
+        self._learn_bare([w for w in {core for _, _, core, _ in split} if w not in bare])
+        marks = [w for w in {part for _, head, _, tail in split for part in (head, tail)} if w not in bare]
+        for kept, new in ((bare, marks), (self.known, whole)):
+            kept.update(zip(new, [x.tobytes() for x in self._encode([w.decode() for w in new])], strict=True))
+        self.known.update((word, bare[head] + bare[core] + bare[tail]) for word, head, core, tail in split)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > WORDS_KEPT:
             self.known = {}
+        if len(self.bare) > WORDS_KEPT:
+            self.bare = {}
         words = [text.split() for text in texts]
-        new = [w for w in set().union(*words) if w not in self.known]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            ids = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, self.dtype).tobytes()) for w, x in zip(part, ids, strict=True))
+        self._learn([w for w in set().union(*words) if w not in self.known])
         known = self.known
         return [b"".join([known[w] for w in own]) for own in words]
 

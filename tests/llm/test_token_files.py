@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from procurelens.llm.token_files import read_tokens, write_tokens
 from procurelens.session import new_work_folder
 
-ODD = [(5, "Hello  World\n'll it's\x85x y"), (1, None), (9, ""), (3, "\x1c\x1d á ́b ΑΣ ΟΔΥΣΣΕΥΣ. 漢字🙂 <|endoftext|> x"), (3, "again"), (None, "no id"), (-4, " \t ")]
+ODD = [(5, "Hello  World\n'll it's\x85x y"), (1, None), (9, ""), (11, "İstanbul, (don't), x's. .'s! |a|'ll K\u212a ſ, a.b, ?!, N0w! e\u0301, ,\u0301a"), (3, "\x1c\x1d á ́b ΑΣ ΟΔΥΣΣΕΥΣ. 漢字🙂 <|endoftext|> x"), (3, "again"), (None, "no id"), (-4, " \t ")]
 
 
 def _check(spark, table, rows):
