@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from procurelens.llm.staging import staged
 from procurelens.llm.text import slices
 
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_200_000
 MARKS = b'.,;:!?#$%&*|"()'
 
 
