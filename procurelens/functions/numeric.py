@@ -43,18 +43,21 @@ def clip(c: Column, low: float, high: float) -> Column:
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(low)), F.lit(high)))
 
 
-def exact_sum(c: Column, scale: int = 6) -> Column:
-    """Sum of DOUBLE values carried as decimals, so the total does not depend on row order."""
-    return F.sum(c.cast(f"decimal(38,{scale})"))
+def exact_sum(c: Column, scale: int = 12) -> Column:
+    """Sum of DOUBLE values carried as decimals, so the total does not depend on row order.
+
+    Values too large for the decimal type are left out.
+    """
+    return F.sum(c.try_cast(f"decimal(38,{scale})"))
 
 
-def exact_mean(c: Column, scale: int = 6) -> Column:
+def exact_mean(c: Column, scale: int = 12) -> Column:
     """Mean of the non-NULL values: an exact decimal sum divided once as DOUBLE.
 
     Partitioning changes the order of a floating-point sum, which can move a mean across a
     rounding tie; summing decimals first keeps the result the same for every plan.
     """
-    return exact_sum(c, scale).cast("double") / F.count(c).cast("double")
+    return exact_sum(c, scale).cast("double") / F.nullif(F.count(c.try_cast(f"decimal(38,{scale})")), F.lit(0)).cast("double")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

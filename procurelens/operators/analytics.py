@@ -53,11 +53,12 @@ def approx_distinct_pos_per_vendor(invoices: DataFrame, lg_nom_entries: int = 14
     A theta sketch per vendor is exact while the vendor has fewer distinct values than its
     nominal size (2^lg_nom_entries) and has relative standard error 2^(-lg/2) beyond it
     (0.8% at the default). Sketches merge map-side, so a dominant vendor costs one sketch
-    per partition in the shuffle rather than all of its rows.
+    per partition in the shuffle rather than all of its rows. Sketches skip empty text, so
+    every value gets a character in front.
     """
     agg = invoices.filter(F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.theta_sketch_agg(F.col("po_number"), lg_nom_entries).alias("_sk"),
+        F.theta_sketch_agg(F.concat(F.lit("#"), "po_number"), lg_nom_entries).alias("_sk"),
     )
     return agg.select("vendor_id", "invoices", F.theta_sketch_estimate("_sk").cast("long").alias("distinct_pos"))
 

@@ -32,7 +32,7 @@ def _shortcut(nodes: DataFrame) -> DataFrame:
     )
 
 
-def related_vendor_groups(vendors: DataFrame, max_rounds: int = 100) -> DataFrame:
+def related_vendor_groups(vendors: DataFrame) -> DataFrame:
     """vendor_id, group_id (smallest id in its component) and group_size for every non-NULL id."""
     checkpoint_root(vendors.sparkSession)
     email = F.lower(strip_ws(F.col("contact_email")))
@@ -42,7 +42,7 @@ def related_vendor_groups(vendors: DataFrame, max_rounds: int = 100) -> DataFram
         email.alias("email_key"),
         F.col("vendor_id").alias("label"),
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         step = _shortcut(_lower_by_key(_lower_by_key(nodes, "gstin_key"), "email_key"))
         step = step.withColumnRenamed("label", "_new").join(
             nodes.select("vendor_id", F.col("label").alias("_old")), "vendor_id"
@@ -52,7 +52,5 @@ def related_vendor_groups(vendors: DataFrame, max_rounds: int = 100) -> DataFram
         nodes = step.drop("_changed")
         if step.filter("_changed").isEmpty():
             break
-    else:
-        raise RuntimeError(f"vendor groups did not converge in {max_rounds} rounds")
     sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return nodes.join(sizes, "label").select("vendor_id", F.col("label").alias("group_id"), "group_size")

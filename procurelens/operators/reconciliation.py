@@ -10,6 +10,8 @@ sort-merge join whose skewed partitions are split).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,14 +64,14 @@ def invoice_filing_match(invoices: DataFrame, filings: DataFrame) -> DataFrame:
 def recon_status_expr(rules: ReconRules = RECON) -> Column:
     """First rule that holds: invalid GSTIN, missing filing, amount mismatch; else matched.
 
-    An unknown vendor (NULL validity) is not invalid. The relative test divides by the
-    invoice's signed, non-zero GST, so a NULL or zero invoice GST can only mismatch on the
-    absolute limit. Both limits are strict.
+    An unknown vendor (NULL validity) is not invalid. The relative test holds only for a
+    positive invoice GST and is exact in decimals; any other can only mismatch on the absolute
+    limit. Both limits are strict.
     """
     diff = F.abs(F.col("gst_amount") - F.col("gst_2a_amount"))
-    rel = diff.cast("double") / F.when(F.col("gst_amount") != 0, F.col("gst_amount").cast("double"))
+    allowed = F.col("gst_amount") * F.lit(Decimal(str(rules.rel_tolerance)))
     mismatch = F.coalesce(diff > F.lit(rules.abs_tolerance), F.lit(False)) | F.coalesce(
-        rel > F.lit(rules.rel_tolerance), F.lit(False)
+        (F.col("gst_amount") > 0) & (diff > allowed), F.lit(False)
     )
     return (
         F.when(F.col("gstin_valid") == F.lit(False), F.lit(GSTIN_INVALID))

@@ -7,25 +7,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.config import RAW_TABLES
 from procurelens.operators import cleaning, reconciliation, scoring
 from procurelens.session import new_work_folder
-from procurelens.sources.storage import path_size
-from procurelens.sources.tables import read_raw, table_path
-
-
-# Raw input size above which a cleaned table used by several branches is written once.
-SHARE_ABOVE_BYTES = 1 << 30
+from procurelens.sources.tables import read_raw
 
 
 class CleanInputs:
     """Raw and cleaned tables of a folder; each property is a lazy DataFrame built once.
 
     With ``shared=True`` (for queries that use one cleaned table in several branches) a
-    cleaned table whose raw input exceeds ``SHARE_ABOVE_BYTES`` is written once as Parquet
-    under the session's shared checkpoint folder and read back: each branch then scans only
-    its columns of the written table instead of repeating the scan and keep-first shuffle of
-    the raw records. Below that size the extra job costs more than the repeated work.
+    cleaned table is written once as Parquet under the session's shared checkpoint folder and
+    read back: each branch then scans only its columns of the written table instead of
+    repeating the scan and keep-first shuffle of the raw records.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: _dt.date | str | None = None,
@@ -40,8 +33,7 @@ class CleanInputs:
         return read_raw(self.spark, self.folder, kind)
 
     def _maybe_shared(self, name: str, df: DataFrame) -> DataFrame:
-        raw_path = table_path(self.folder, RAW_TABLES[name])
-        if not self.shared or path_size(self.spark, raw_path) <= SHARE_ABOVE_BYTES:
+        if not self.shared:
             return df
         if self._work is None:
             self._work = new_work_folder(self.spark, "cleaned")

@@ -122,7 +122,7 @@ recon AS (
             WHEN v.gstin_valid = false THEN 'GSTIN Invalid'
             WHEN g.gst_amount IS NULL THEN 'Missing in GSTR-2A'
             WHEN abs(i.gst_amount - g.gst_amount) > 5000
-              OR CAST(abs(i.gst_amount - g.gst_amount) AS DOUBLE) / CAST(NULLIF(i.gst_amount, 0) AS DOUBLE) > 0.05
+              OR (i.gst_amount > 0 AND abs(i.gst_amount - g.gst_amount) * 20 > i.gst_amount)
                 THEN 'Amount Mismatch'
             ELSE 'Matched'
         END AS recon_status
@@ -169,10 +169,10 @@ delivery_dims AS (
     SELECT vendor_id,
         greatest(0.0, least(100.0,
             CAST(sum(CASE WHEN on_time THEN 1 ELSE 0 END) AS DOUBLE) / count(*) * 60.0
-            + (coalesce(CAST(sum(CAST(fill_rate_pct AS DECIMAL(38,6))) AS DOUBLE) / count(fill_rate_pct), 100.0) / 100.0) * 40.0)) AS delivery_score,
+            + (coalesce(CAST(sum(CAST(fill_rate_pct AS DECIMAL(38,12))) AS DOUBLE) / count(fill_rate_pct), 100.0) / 100.0) * 40.0)) AS delivery_score,
         greatest(0.0, least(100.0,
-            (coalesce(CAST(sum(CAST(quality_score AS DECIMAL(38,6))) AS DOUBLE) / count(quality_score), 3.0) / 5.0) * 70.0
-            + (1.0 - coalesce(CAST(sum(CAST(defect_rate_pct AS DECIMAL(38,6))) AS DOUBLE) / count(defect_rate_pct), 0.0) / 10.0) * 30.0)) AS quality_score
+            (coalesce(CAST(sum(CAST(quality_score AS DECIMAL(38,12))) AS DOUBLE) / count(quality_score), 3.0) / 5.0) * 70.0
+            + (1.0 - coalesce(CAST(sum(CAST(defect_rate_pct AS DECIMAL(38,12))) AS DOUBLE) / count(defect_rate_pct), 0.0) / 10.0) * 30.0)) AS quality_score
     FROM deliveries_clean
     WHERE vendor_id IS NOT NULL
     GROUP BY vendor_id

@@ -1,7 +1,7 @@
 """Landed CSV files, stored as one row per raw line: parsing by header name and header checks.
 
-Each line is split with Spark's own CSV parser (``from_csv``: comma-separated, double-quote
-quoting, a doubled quote inside quotes is one quote). A record's fields are looked up by
+Each line is split by one regular expression, whatever its number of fields (comma-separated,
+double-quote quoting, a doubled quote inside quotes is one quote). A record's fields are looked up by
 the position of each required column in its file's header, so reordered headers, extra
 columns and missing columns all resolve by name. The header of every file is one row, and
 the record-to-header join is on file_name; adaptive execution broadcasts the header side
@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 from procurelens.config import MISSING_TOKENS, REQUIRED_COLUMNS
 from procurelens.functions import null_if_missing_token
 
-# Fields parsed per line; a record longer than this keeps its first MAX_FIELDS fields.
-MAX_FIELDS = 64
-_FIELD_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma and the field behind it; possessive, so that long fields need no backtracking.
+_FIELD = r''',(?:"(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'''
 
 LANDING_ROOT = "landing"
 
 
 def split_fields(line: Column) -> Column:
-    """The CSV fields of one line as ARRAY<STRING>, padded with NULLs to MAX_FIELDS."""
-    parsed = F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    """All CSV fields of one line as ARRAY<STRING>."""
+
+    def content(found: Column) -> Column:
+        quoted = found.rlike('(?s)^,".*"$') & (F.length(found) > 2)
+        return F.when(quoted, F.replace(F.substr(found, F.lit(3), F.length(found) - 3), F.lit('""'), F.lit('"'))).otherwise(
+            F.substr(found, F.lit(2))
+        )
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0)), content)
 
 
 def kind_prefix(kind: str, root: str = LANDING_ROOT) -> str:
@@ -51,10 +55,8 @@ def csv_scan(lines: DataFrame, kind: str, root: str = LANDING_ROOT) -> DataFrame
     missing-value tokens become NULL. Records of a file without a header line are held out.
     """
     files = lines.filter(F.col("file_name").startswith(kind_prefix(kind, root)))
-    records = files.filter(F.col("line_no") > 1).select(
-        "file_name", "line_no", split_fields(F.col("line")).alias("_fields")
-    )
-    joined = records.join(_headers(files), "file_name")
+    records = files.filter(F.col("line_no") > 1).select("file_name", "line_no", "line")
+    joined = records.join(_headers(files), "file_name").withColumn("_fields", split_fields(F.col("line")))
     return joined.select(
         "file_name",
         "line_no",
@@ -87,9 +89,7 @@ def schema_check(lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     headers = _headers(lines)
     kind = table_kind(F.col("file_name"), root)
     required = F.element_at(_required_by_kind(), kind)
-    # The parsed header is padded with NULLs, and array_contains over an array holding NULLs
-    # is NULL (not false) for an absent name, so compact it first.
-    header = F.array_compact(F.coalesce(F.col("_header"), F.array().cast("array<string>")))
+    header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
     missing = F.filter(required, lambda c: ~F.array_contains(header, c))
     return files.join(headers, "file_name", "left").select(
         "file_name",

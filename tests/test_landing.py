@@ -81,3 +81,14 @@ def test_csv_scan_agrees_with_python_csv_on_landed_files(spark, sf001):
         got = {(r.file_name, r.line_no): tuple(r[c] for c in REQUIRED_COLUMNS[kind])
                for r in landing.csv_scan(lines, kind).collect()}
         assert got == expected, kind
+
+
+def test_columns_far_to_the_right_are_read(spark):
+    # Made-up file with seventy columns ahead of the required ones.
+    ahead = ",".join(f"c{i}" for i in range(70))
+    names = ",".join(REQUIRED_COLUMNS["vendors"])
+    values = ",".join(f'"v, {i}"' for i in range(len(REQUIRED_COLUMNS["vendors"])))
+    rows = [("landing/vendors/2024-01-01/w.csv", 1, f"{ahead},{names}"), ("landing/vendors/2024-01-01/w.csv", 2, f"{ahead},{values}")]
+    lines = _lines(spark, rows)
+    assert [tuple(r)[2:] for r in landing.csv_scan(lines, "vendors").collect()] == [tuple(f"v, {i}" for i in range(len(REQUIRED_COLUMNS["vendors"])))]
+    assert landing.schema_check(lines).first().ok

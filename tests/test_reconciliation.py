@@ -78,3 +78,13 @@ def test_itc_summary_groups_nulls_and_rounds_half_up(spark):
     assert rows[None].total_invoices == 2 and rows[None].itc_claimed == Decimal("50.00")
     assert rows["V2"].match_rate == 12.5
     assert sum(r.total_invoices for r in rows.values()) == recon.count()
+
+
+def test_a_difference_of_exactly_five_percent_is_matched(spark):
+    from procurelens.operators.reconciliation import recon_status_expr
+
+    rows = [("1.40", "1.33", "Matched"), ("1.40", "1.32", "Amount Mismatch"), ("0.00", "0.50", "Matched"), ("-1.00", "-0.50", "Matched")]
+    table = spark.createDataFrame(rows, "own string, filed string, status string").selectExpr(
+        "cast(own as decimal(18,2)) gst_amount", "cast(filed as decimal(18,2)) gst_2a_amount", "true gstin_valid", "status")
+    for row in table.withColumn("got", recon_status_expr()).collect():
+        assert row.got == row.status
