@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for lang in pa.compute.unique(batch["lang"]).to_pylist():
-            for part in slices(batch.filter(pa.compute.equal(batch["lang"], lang))):
+        for lang in pc.unique(batch["lang"]).to_pylist():
+            for part in slices(batch.filter(pc.equal(batch["lang"], lang))):
                 keys, counts = tally(grams(Words(part["text"]))[0])
                 old = found.get(lang, (keys[:0], counts[:0]))
                 found[lang] = tally(np.concatenate([old[0], keys]), np.concatenate([old[1], counts]))

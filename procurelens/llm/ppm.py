@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +83,7 @@ def _needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = batch["block"][a].as_py()
             for part in slices(batch.slice(a, b - a)):
                 for learn in (True, False):
-                    rows = part.filter(part["learn"] if learn else pa.compute.invert(part["learn"]))
+                    rows = part.filter(part["learn"] if learn else pc.invert(part["learn"]))
                     if rows.num_rows:
                         words = Words(rows["text"])
                         for keys in (word_keys(words)[0], run_keys(words)[0]):
@@ -200,7 +201,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
                 pa.table(
                     {
                         "id": part["id"],
-                        "held_out": pa.compute.invert(part["learn"]),
+                        "held_out": pc.invert(part["learn"]),
                         "n_tokens": np.diff(bounds),
                         "n_known": row_sums((c > 0).astype(np.int64), bounds),
                         "train_tokens": np.full(part.num_rows, train_tokens),

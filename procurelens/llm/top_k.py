@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ NONE = -(2.0**62)
 
 def _matrix(ids: pa.Array, vectors: pa.Array, scale: float) -> tuple[np.ndarray, np.ndarray]:
     """Ids and whole-number components, shorter vectors filled up with zeros."""
-    lengths = pa.compute.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
     filled = np.arange(max(lengths, default=0))[None, :] < lengths[:, None]
     matrix = np.zeros(filled.shape)
     matrix[filled] = np.floor(scale * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
