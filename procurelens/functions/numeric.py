@@ -12,26 +12,6 @@ def round_half_even(c: Column, places: int) -> Column:
     return F.rint(c * F.lit(m)) / F.lit(m)
 
 
-def round_tenth_half_even(c: Column) -> Column:
-    """The multiple of 0.1 nearest to the exact binary value of a DOUBLE, ties to even.
-
-    Scaling first (x * 10) can land exactly on a .5 that the true value is not on
-    (0.15 is stored just below 0.15, yet 0.15 * 10 rounds to exactly 1.5). The product is
-    therefore formed as 8x + 2x, whose parts are exact, and since |8x| >= |2x| the rounding
-    error of that sum is exactly 2x - (s - 8x) (Dekker's fast two-sum). On an apparent tie
-    the error's sign decides, and only a true tie goes to the even neighbour. NULL stays NULL.
-    """
-    s = c * F.lit(8.0) + c * F.lit(2.0)
-    err = c * F.lit(2.0) - (s - c * F.lit(8.0))
-    low = F.floor(s).cast("double")
-    scaled = (
-        F.when((s - low == F.lit(0.5)) & (err > 0), low + F.lit(1.0))
-        .when((s - low == F.lit(0.5)) & (err < 0), low)
-        .otherwise(F.rint(s))
-    )
-    return scaled / F.lit(10.0)
-
-
 def round_half_up(c: Column, places: int) -> Column:
     """Round a DOUBLE on its scaled value, ties away from zero: round(x * 10^p) / 10^p."""
     m = float(10 ** places)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.config import DIMENSIONS, SCORING, TIERS, WEIGHTS, ScoringRules
-from procurelens.functions import clip, exact_sum, ratio, round_tenth_half_even
+from procurelens.functions import clip, exact_sum, ratio, round_half_even
 from procurelens.operators.ranking import ordinal_rank
 
 # --- per-invoice and per-delivery indicators -----------------------------------------------
@@ -185,7 +185,7 @@ def score_attached(attached: DataFrame, rules: ScoringRules = SCORING) -> DataFr
 
 def rounded_dimensions(rules: ScoringRules = SCORING) -> dict[str, Column]:
     """Each dimension defaulted to 50 when missing and rounded to the nearest 0.1, ties to even."""
-    return {d: round_tenth_half_even(F.coalesce(F.col(d), F.lit(rules.missing_dimension))) for d in DIMENSIONS}
+    return {d: round_half_even(F.coalesce(F.col(d), F.lit(rules.missing_dimension)), 1) for d in DIMENSIONS}
 
 
 def score_dimensions(
@@ -214,7 +214,7 @@ def composite_expr() -> Column:
     for name, weight in WEIGHTS:
         term = F.col(name) * F.lit(weight)
         total = term if total is None else total + term
-    return round_tenth_half_even(total)
+    return round_half_even(total, 1)
 
 
 def tier_expr(score: Column | None = None) -> Column:
