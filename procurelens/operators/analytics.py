@@ -85,11 +85,11 @@ def itc_at_risk_by_month(recon: DataFrame) -> DataFrame:
 
 def spend_by_category_state(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Invoices, active vendors and spend per vendor (category, state); unknown vendors give NULLs."""
-    joined = _with_vendor_attrs(invoices.select("vendor_id", "total_amount"), vendors, ["category", "state"])
-    return joined.groupBy("category", "state").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.countDistinct("vendor_id").alias("vendors"),
-        F.sum("total_amount").alias("spend"),
+    per_vendor = invoices.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_spend"))
+    return _with_vendor_attrs(per_vendor, vendors, ["category", "state"]).groupBy("category", "state").agg(
+        F.sum("_n").alias("invoices"),
+        F.count("vendor_id").alias("vendors"),
+        F.sum("_spend").cast("decimal(28,2)").alias("spend"),
     )
 
 
@@ -188,15 +188,17 @@ def payment_terms_breaches(invoices: DataFrame, vendors: DataFrame) -> DataFrame
     terms = vendors.filter(F.col("vendor_id").isNotNull() & F.col("payment_terms_days").isNotNull()).select(
         "vendor_id", "vendor_name", "payment_terms_days"
     )
-    paid = invoices.filter(F.col("days_to_payment").isNotNull()).select("vendor_id", "days_to_payment")
+    paid = invoices.filter(F.col("days_to_payment").isNotNull()).groupBy("vendor_id", "days_to_payment").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     over = F.col("days_to_payment") - F.col("payment_terms_days")
     agg = paid.join(terms, "vendor_id").groupBy("vendor_id", "vendor_name", "payment_terms_days").agg(
-        F.count(F.lit(1)).alias("paid_invoices"),
-        F.sum(F.when(over > 0, 1).otherwise(0)).cast("long").alias("breaches"),
-        F.sum(F.when(over > 0, over)).alias("_over_sum"),
+        F.sum("_n").alias("paid_invoices"),
+        F.sum(F.when(over > 0, F.col("_n")).otherwise(0)).alias("breaches"),
+        F.sum(F.when(over > 0, over * F.col("_n"))).alias("_over_sum"),
     )
     return agg.select(
         "vendor_id", "vendor_name", "payment_terms_days", "paid_invoices", "breaches",
         (F.col("breaches").cast("double") / F.col("paid_invoices").cast("double") * F.lit(100.0)).alias("breach_pct"),
-        (F.col("_over_sum").cast("double") / F.col("breaches").cast("double")).alias("avg_days_over_terms"),
+        F.try_divide(F.col("_over_sum").cast("double"), F.col("breaches").cast("double")).alias("avg_days_over_terms"),
     )

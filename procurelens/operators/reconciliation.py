@@ -4,8 +4,8 @@ Reconciliation is one-sided: it starts from cleaned invoices, matches a cleaned
 the invoice number alone (supplier GSTIN and filing status are carried, never compared),
 and attaches the vendor by exact id. Both large inputs are unique on the join key after
 cleaning, so the invoice-to-filing join cannot fan out; the vendor join is many-to-one and
-is left to adaptive execution (broadcast when the vendor side is measured small, else a
-sort-merge join whose skewed partitions are split).
+is left to adaptive execution (broadcast when the vendor side is measured small). Figures per
+supplier come from ``operators.totals``, which sums before it joins suppliers.
 """
 
 from __future__ import annotations

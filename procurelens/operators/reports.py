@@ -17,15 +17,16 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def overview_kpis(scorecard: DataFrame, recon: DataFrame, invoices: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Vendor count, mean composite, matched %, total spend (also in crore) and on-time %."""
-    match_pct = recon.agg(
-        (ratio(_count_if(F.col("recon_status") == MATCHED), F.count(F.lit(1))) * F.lit(100.0)).alias("v")
-    ).scalar()
-    spend = invoices.agg(F.sum("total_amount").cast("decimal(28,2)").alias("v")).scalar()
-    on_time = deliveries.agg(
-        (ratio(_count_if(F.col("on_time")), F.count(F.lit(1))) * F.lit(100.0)).alias("v")
+def overview_kpis(scorecard: DataFrame, itc_summary: DataFrame, totals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Vendor count, mean composite, matched %, total spend (also in crore) and on-time %.
+
+    ``totals`` and ``deliveries`` are the totals per supplier id, NULL included.
+    """
+    match_pct = itc_summary.agg(
+        (ratio(F.sum("matched_count"), F.sum("total_invoices")) * F.lit(100.0)).alias("v")
     ).scalar()
+    spend = totals.agg(F.sum("spend").cast("decimal(28,2)").alias("v")).scalar()
+    on_time = deliveries.agg((ratio(F.sum("_on_time"), F.sum("_n")) * F.lit(100.0)).alias("v")).scalar()
     base = scorecard.agg(
         F.count(F.lit(1)).alias("vendor_count"),
         exact_mean(F.col("composite_score"), 1).alias("avg_composite"),

@@ -89,15 +89,14 @@ def vendor_spend(invoices: DataFrame) -> DataFrame:
 
 
 def flag_spend_concentration(
-    invoices: DataFrame, top_n: int = FLAGS.top_n, threshold_pct: float = FLAGS.concentration_pct
+    spend: DataFrame, top_n: int = FLAGS.top_n, threshold_pct: float = FLAGS.concentration_pct
 ) -> DataFrame:
     """One 'Spend concentration risk' row when the top-n vendors' share of spend exceeds the threshold.
 
-    The top-n list is a ``TakeOrderedAndProject`` (n rows at most); the grand total is a scalar
+    ``spend`` is the spend per vendor, as ``vendor_spend`` gives it; it is read twice. The top-n list is a ``TakeOrderedAndProject`` (n rows at most); the grand total is a scalar
     subquery over the per-vendor spends, so neither side is ever joined to the other.
     Ties in spend go to the smaller vendor_id; the unrounded share is compared.
     """
-    spend = vendor_spend(invoices)
     total = spend.agg(F.sum("spend").alias("_total")).scalar()
     top = spend.orderBy(F.col("spend").desc(), F.col("vendor_id").asc()).limit(top_n)
     summary = top.agg(
@@ -132,18 +131,12 @@ def risk_flag_order() -> list[Column]:
     return [severity_rank().asc(), rule_rank().asc(), F.col("vendor_id").asc_nulls_last()]
 
 
-def all_flags(scorecard: DataFrame, vendors: DataFrame, itc_summary: DataFrame, invoices: DataFrame,
+def all_flags(scorecard: DataFrame, vendors: DataFrame, itc_summary: DataFrame, spend: DataFrame,
               rules: FlagRules = FLAGS) -> DataFrame:
     """Union of every rule at the given thresholds, duplicates kept, unordered."""
     return (
         scorecard_flags(scorecard, rules)
         .unionByName(flag_invalid_gstin(vendors))
         .unionByName(flag_itc_at_risk(itc_summary, rules.itc_at_risk))
-        .unionByName(flag_spend_concentration(invoices, rules.top_n, rules.concentration_pct))
+        .unionByName(flag_spend_concentration(spend, rules.top_n, rules.concentration_pct))
     )
-
-
-def risk_flags(scorecard: DataFrame, vendors: DataFrame, itc_summary: DataFrame, invoices: DataFrame,
-               rules: FlagRules = FLAGS) -> DataFrame:
-    """Every risk flag, ordered by severity, rule, vendor_id."""
-    return all_flags(scorecard, vendors, itc_summary, invoices, rules).orderBy(*risk_flag_order())

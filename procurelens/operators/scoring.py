@@ -19,19 +19,19 @@ from procurelens.operators.ranking import ordinal_rank
 # --- per-invoice and per-delivery indicators -----------------------------------------------
 
 def with_gst_match(invoices: DataFrame, filings: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
-    """Invoices with ``gst_matched``: a filing exists and its tax is within the relative tolerance.
+    """Invoices with ``gst_2a_amount`` and ``gst_matched``: a filing exists and its tax is within the relative tolerance.
 
     The invoice's own signed, non-zero GST is the divisor, so a negative invoice GST always
     matches. No absolute limit applies (that belongs to reconciliation, not to this score).
     """
-    filed = filings.select(F.col("invoice_number"), F.col("gst_amount").alias("_filed_gst"))
+    filed = filings.select(F.col("invoice_number"), F.col("gst_amount").alias("gst_2a_amount"))
     joined = invoices.join(filed, invoices["invoice_id"] == filed["invoice_number"], "left")
-    diff = F.abs(F.col("gst_amount") - F.col("_filed_gst")).cast("double")
+    diff = F.abs(F.col("gst_amount") - F.col("gst_2a_amount")).cast("double")
     matched = F.coalesce(
-        (F.col("gst_amount") != 0) & (diff / F.col("gst_amount").cast("double") <= F.lit(rules.gst_match_tolerance)),
+        (F.col("gst_amount") != 0) & (ratio(diff, F.col("gst_amount")) <= F.lit(rules.gst_match_tolerance)),
         F.lit(False),
     )
-    return joined.withColumn("gst_matched", matched).drop("invoice_number", "_filed_gst")
+    return joined.withColumn("gst_matched", matched).drop("invoice_number")
 
 
 def _count_if(cond: Column) -> Column:
@@ -60,11 +60,9 @@ INVOICE_SUMS = ["_n", "_paid", "_late_paid", "_overdue", "_matched"]
 DELIVERY_SUMS = ["_n", "_on_time", "_fill_sum", "_fill_n", "_q_sum", "_q_n", "_d_sum", "_d_n"]
 
 
-def invoice_score_sums(invoices_matched: DataFrame, keys: tuple[str, ...] = ("vendor_id",),
-                       dimensions: tuple[str, ...] = ("payment_score", "gst_score")) -> DataFrame:
-    """Additive per-vendor counts behind the payment and compliance scores (non-NULL vendor_id).
+def invoice_sum_columns(dimensions: tuple[str, ...] = ("payment_score", "gst_score")) -> list[Column]:
+    """The counts behind the payment and compliance scores.
 
-    The counts can be added and subtracted, so a stream can retract and re-add invoices.
     Only the columns the requested dimensions need are read: payment needs status,
     is_late_payment and is_overdue; gst needs gst_matched.
     """
@@ -78,7 +76,17 @@ def invoice_score_sums(invoices_matched: DataFrame, keys: tuple[str, ...] = ("ve
         ]
     if "gst_score" in dimensions:
         aggs.append(_count_if(F.col("gst_matched")).alias("_matched"))
-    return invoices_matched.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(*aggs)
+    return aggs
+
+
+def invoice_score_sums(invoices_matched: DataFrame, keys: tuple[str, ...] = ("vendor_id",),
+                       dimensions: tuple[str, ...] = ("payment_score", "gst_score")) -> DataFrame:
+    """Additive per-vendor counts behind the payment and compliance scores (non-NULL vendor_id).
+
+    The counts can be added and subtracted, so a stream can retract and re-add invoices.
+    """
+    known = invoices_matched.filter(F.col("vendor_id").isNotNull())
+    return known.groupBy(*keys).agg(*invoice_sum_columns(dimensions))
 
 
 def invoice_scores_from_sums(sums: DataFrame, rules: ScoringRules = SCORING, keys: tuple[str, ...] = ("vendor_id",),
@@ -103,15 +111,20 @@ def invoice_dimension_scores(
     return invoice_scores_from_sums(invoice_score_sums(invoices_matched, keys, dimensions), rules, keys, dimensions)
 
 
-def delivery_score_sums(deliveries: DataFrame, keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
-    """Additive per-vendor counts and exact decimal sums behind the delivery and quality scores."""
-    return deliveries.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(
+def delivery_sum_columns() -> list[Column]:
+    """The counts and exact decimal sums behind the delivery and quality scores."""
+    return [
         F.count(F.lit(1)).alias("_n"),
         _count_if(F.col("on_time")).alias("_on_time"),
         exact_sum(F.col("fill_rate_pct")).alias("_fill_sum"), F.count("fill_rate_pct").alias("_fill_n"),
         exact_sum(F.col("quality_score")).alias("_q_sum"), F.count("quality_score").alias("_q_n"),
         exact_sum(F.col("defect_rate_pct")).alias("_d_sum"), F.count("defect_rate_pct").alias("_d_n"),
-    )
+    ]
+
+
+def delivery_score_sums(deliveries: DataFrame, keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
+    """Additive per-vendor counts and sums behind the delivery and quality scores (non-NULL vendor_id)."""
+    return deliveries.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(*delivery_sum_columns())
 
 
 def _mean(total: str, count: str, default: float) -> Column:

@@ -8,17 +8,35 @@ versions back, so each stage can also run alone from the written tables.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import time
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.config import OUTPUTS, RAW_TABLES, REQUIRED_COLUMNS
+from procurelens.functions import ratio
 from procurelens.operators import cleaning, reconciliation, risk, scoring
 from procurelens.sources import landing
-from procurelens.sources.storage import is_published, path_exists, publish, read_published
+from procurelens.sources.storage import (
+    is_published,
+    latest_version,
+    note,
+    notes,
+    path_exists,
+    publish,
+    read_published,
+    table_root,
+)
 from procurelens.sources.tables import read_raw, table_path
 
+logger = logging.getLogger(__name__)
+
+RUNS = "_runs"
+
 CLEANERS: dict[str, Callable[..., DataFrame]] = {
     "vendors": lambda df, as_of: cleaning.clean_vendors(df),
     "invoices": lambda df, as_of: cleaning.clean_invoices(df, as_of),
@@ -34,6 +52,13 @@ WRITE_ORDER = {
     "scorecard": lambda: [F.col("rank")],
 }
 
+# The figure reported when a table is written: its description and its aggregate.
+FIGURES = {
+    "vendors": ("invalid GSTINs:", lambda: F.count(F.when(~F.col("gstin_valid"), 1))),
+    "invoices": ("overdue:", lambda: F.count(F.when(F.col("is_overdue"), 1))),
+    "deliveries": ("on-time rate:", lambda: ratio(F.count(F.when(F.col("on_time"), 1)), F.count(F.lit(1)))),
+}
+
 
 def _count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
@@ -70,7 +95,7 @@ def ingest_job(spark: SparkSession, lines: DataFrame, out_folder: str,
             .withColumnRenamed("file_name", "source_file")
             .withColumnRenamed("line_no", "source_line")
         )
-        path = publish(CLEANERS[kind](records, as_of), out_folder, kind)
+        path = publish_table(spark, CLEANERS[kind](records, as_of), out_folder, kind)
         rows_read = records.count()
         statuses.append((kind, files, rejected, rows_read, _count(spark, path), "ok"))
     checks.unpersist()
@@ -94,54 +119,108 @@ def check_raw_inputs(spark: SparkSession, raw_folder: str) -> None:
             raise ValueError(f"input table {table!r} lacks required columns {missing}")
 
 
-def build_stage(spark: SparkSession, name: str, raw_folder: str, out_folder: str,
-                as_of: _dt.date | str | None = None) -> DataFrame:
-    """The DataFrame of one output table, built from raw inputs or from published upstream tables."""
+@dataclass(frozen=True)
+class Run:
+    """One full refresh: its inputs, its date, and the id that its published versions carry."""
+
+    raw_folder: str
+    out_folder: str
+    as_of: _dt.date
+    id: str
+
+
+def _input_state(spark: SparkSession, raw_folder: str) -> str:
+    """A fingerprint of the input files' paths, sizes and times of change; no content is read."""
+    paths = [table_path(raw_folder, table) for table in RAW_TABLES.values()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    one = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.bit_xor(one).alias("all"), F.count(F.lit(1)).alias("n")).first()
+    return f"{row['all'] % (1 << 64):016x}{row['n']:x}"
+
+
+def _run_note(spark: SparkSession, raw_folder: str, as_of: _dt.date) -> str:
+    return f"{as_of:%Y%m%d}-{_input_state(spark, raw_folder)}"
+
+
+def start_run(spark: SparkSession, raw_folder: str, out_folder: str, as_of: _dt.date | str | None = None) -> Run:
+    """Check the inputs and note a new run in the output folder, before it writes anything."""
+    check_raw_inputs(spark, raw_folder)
+    as_of = _as_date(as_of)
+    run = Run(raw_folder, out_folder, as_of, uuid.uuid4().hex[:8])
+    note(spark, table_root(out_folder, RUNS), f"{time.time_ns():020d}-{_run_note(spark, raw_folder, as_of)}-{run.id}")
+    return run
+
+
+def stopped_run(spark: SparkSession, raw_folder: str, out_folder: str, as_of: _dt.date | str | None = None) -> Run | None:
+    """The folder's latest run, if it had the same inputs and date."""
+    runs = notes(spark, table_root(out_folder, RUNS))
+    as_of = _as_date(as_of)
+    if not runs or f"-{_run_note(spark, raw_folder, as_of)}-" not in runs[-1]:
+        return None
+    return Run(raw_folder, out_folder, as_of, runs[-1].rsplit("-", 1)[1])
+
+
+def _as_date(as_of: _dt.date | str | None) -> _dt.date:
+    return _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of or _dt.date.today()
+
+
+def build_stage(spark: SparkSession, run: Run, name: str) -> DataFrame:
+    """The DataFrame of one output table, built from raw inputs or from the run's own upstream tables."""
     if name in OUTPUTS.cleaned:
-        return CLEANERS[name](read_raw(spark, raw_folder, name), as_of)
+        return CLEANERS[name](read_raw(spark, run.raw_folder, name), run.as_of)
 
     def up(t: str) -> DataFrame:
-        return read_published(spark, out_folder, t)
+        return read_published(spark, run.out_folder, t, run.id)
 
     if name == "scorecard":
-        df = scoring.scorecard(up("vendors"), up("invoices"), up("deliveries"), up("gstr2a"))
-    elif name == "gst_recon":
-        df = reconciliation.reconcile(up("invoices"), up("vendors"), up("gstr2a"))
-    elif name == "itc_summary":
-        df = reconciliation.itc_summary_unordered(up("gst_recon"))
-    elif name == "risk_flags":
-        df = risk.all_flags(up("scorecard"), up("vendors"), up("itc_summary"), up("invoices"))
-    else:
-        raise KeyError(name)
-    return df.orderBy(*WRITE_ORDER[name]())
+        return scoring.scorecard(up("vendors"), up("invoices"), up("deliveries"), up("gstr2a"))
+    if name == "gst_recon":
+        return reconciliation.reconcile(up("invoices"), up("vendors"), up("gstr2a"))
+    if name == "itc_summary":
+        return reconciliation.itc_summary_unordered(up("gst_recon"))
+    if name == "risk_flags":
+        return risk.all_flags(up("scorecard"), up("vendors"), up("itc_summary"), risk.vendor_spend(up("invoices")))
+    raise KeyError(name)
+
+
+def publish_table(spark: SparkSession, df: DataFrame, out_folder: str, name: str, run: str | None = None) -> str:
+    """Write an output table in its order and report its figure, gathered while writing; return the version path."""
+    if name in WRITE_ORDER:
+        df = df.orderBy(*WRITE_ORDER[name]())
+    if name not in FIGURES:
+        return publish(df, out_folder, name, run=run)
+    text, figure = FIGURES[name]
+    seen = Observation()
+    path = publish(df.observe(seen, figure().alias("figure")), out_folder, name, run=run)
+    logger.info("%s: %s %s", name, text, seen.get.get("figure"))
+    return path
+
+
+def publish_stage(spark: SparkSession, run: Run, name: str) -> str:
+    return publish_table(spark, build_stage(spark, run, name), run.out_folder, name, run.id)
 
 
 def full_refresh_run(spark: SparkSession, raw_folder: str, out_folder: str,
                      as_of: _dt.date | str | None = None) -> DataFrame:
     """Raw records to the eight published tables; returns (table_name, rows_written) per table."""
-    check_raw_inputs(spark, raw_folder)
-    rows = []
-    for name in OUTPUTS.all:
-        path = publish(build_stage(spark, name, raw_folder, out_folder, as_of), out_folder, name)
-        rows.append((name, _count(spark, path)))
+    run = start_run(spark, raw_folder, out_folder, as_of)
+    rows = [(name, _count(spark, publish_stage(spark, run, name))) for name in OUTPUTS.all]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
 def resume_after_stop(spark: SparkSession, raw_folder: str, out_folder: str,
                       as_of: _dt.date | str | None = None) -> DataFrame:
-    """Finish a stopped full refresh: build every table without a complete version, in order.
+    """Finish a stopped full refresh: build every table that the run has not completed, in order.
 
-    A version left half-written by the stop has no commit marker and is ignored, so the
-    final tables equal an uninterrupted run's; complete tables are kept as they are.
-    Returns (table_name, row_count, rewritten) per table.
+    Only the latest run with the same input files and date is resumed; with others, all tables
+    are built anew. A version left half-written by the stop has no commit marker and is ignored,
+    so the final tables equal an uninterrupted run's. Returns (table_name, row_count, rewritten).
     """
-    check_raw_inputs(spark, raw_folder)
+    run = stopped_run(spark, raw_folder, out_folder, as_of) or start_run(spark, raw_folder, out_folder, as_of)
     rows = []
     for name in OUTPUTS.all:
-        rewritten = not is_published(spark, out_folder, name)
-        if rewritten:
-            publish(build_stage(spark, name, raw_folder, out_folder, as_of), out_folder, name)
-        rows.append((name, read_published(spark, out_folder, name).count(), rewritten))
+        done = latest_version(spark, out_folder, name, run=run.id)
+        rows.append((name, _count(spark, done or publish_stage(spark, run, name)), done is None))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rewritten boolean")
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.operators import cleaning, reconciliation, scoring
+from procurelens.operators import cleaning, reconciliation, risk, scoring, totals
 from procurelens.session import new_work_folder
 from procurelens.sources.tables import read_raw
 
@@ -57,10 +57,30 @@ class CleanInputs:
     def deliveries(self) -> DataFrame:
         return self._maybe_shared("deliveries", cleaning.clean_deliveries(self.raw("deliveries")))
 
+    @cached_property
+    def supplier_totals(self) -> DataFrame:
+        """Invoice counts, tax and spend per supplier id. Branches that need no single invoice share this small table."""
+        cleaned = cleaning.clean_invoices(self.raw("invoices"), self.as_of)
+        return self._maybe_shared("supplier_totals", totals.supplier_totals(cleaned, cleaning.clean_gstr2a(self.raw("gstr2a"))))
+
+    @cached_property
+    def delivery_totals(self) -> DataFrame:
+        """Delivery counts and sums per supplier id."""
+        cleaned = cleaning.clean_deliveries(self.raw("deliveries"))
+        return self._maybe_shared("delivery_totals", totals.delivery_totals(cleaned))
+
+    @cached_property
+    def spend(self) -> DataFrame:
+        """Spend per known supplier id."""
+        return self._maybe_shared("spend", risk.vendor_spend(self.invoices))
+
     @cached_property
     def scored(self) -> DataFrame:
         """Scorecard rows without the rank (which costs a global ordering the flags do not need)."""
-        return scoring.scored_vendors(self.vendors, self.invoices, self.deliveries, self.gstr2a)
+        sums = self.supplier_totals.filter("vendor_id is not null")
+        dlv = self.delivery_totals.filter("vendor_id is not null")
+        return scoring.score_attached(scoring.attach_dimensions(
+            self.vendors, scoring.invoice_scores_from_sums(sums), scoring.delivery_scores_from_sums(dlv)))
 
     @cached_property
     def scorecard(self) -> DataFrame:
@@ -73,4 +93,4 @@ class CleanInputs:
 
     @cached_property
     def itc_summary(self) -> DataFrame:
-        return reconciliation.itc_summary_unordered(self.recon)
+        return totals.itc_summary(self.supplier_totals, self.vendors)

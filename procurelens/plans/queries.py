@@ -34,6 +34,20 @@ def _shared_inputs(spark: SparkSession, folder: str, as_of: AsOf = None) -> Clea
     return CleanInputs(spark, folder, as_of, shared=True)
 
 
+def _spend_inputs(spark: SparkSession, folder: str, as_of: AsOf) -> CleanInputs:
+    """Inputs whose spend per supplier is written, but not the invoices behind it, which nothing else reads."""
+    ci = _shared_inputs(spark, folder, as_of)
+    ci.invoices = cleaning.clean_invoices(ci.raw("invoices"), as_of)
+    return ci
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str, out_folder: str | None) -> DataFrame:
+    """Publish an output table and return what was written, in the table's order if it has one."""
+    path = batch.publish_table(spark, df, out_folder or new_work_folder(spark, "tables"), name)
+    rows = spark.read.parquet(path)
+    return rows.orderBy(*batch.WRITE_ORDER[name]()) if name in batch.WRITE_ORDER else rows
+
+
 # --- sources -------------------------------------------------------------------------------
 
 def csv_scan(spark: SparkSession, folder: str, kind: str = "invoices") -> DataFrame:
@@ -68,24 +82,25 @@ def gstin_validate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.gstin_checked(read_raw(spark, folder, "vendors"))
 
 
-def clean_vendors(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned supplier master: one row per vendor_id, typed, with GSTIN validity."""
-    return _inputs(spark, folder).vendors
+def clean_vendors(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """The cleaned supplier master: one row per vendor_id, typed, with GSTIN validity. Written; reports the invalid ones."""
+    return _written(spark, _inputs(spark, folder).vendors, "vendors", out_folder)
 
 
-def clean_invoices(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """The cleaned invoices: one row per invoice_id, typed, with payment delay, overdue and late flags."""
-    return _inputs(spark, folder, as_of).invoices
+def clean_invoices(spark: SparkSession, folder: str, as_of: AsOf = None, out_folder: str | None = None) -> DataFrame:
+    """The cleaned invoices: one row per invoice_id, typed, with payment delay, overdue and late flags.
+    Written; reports how many are overdue."""
+    return _written(spark, _inputs(spark, folder, as_of).invoices, "invoices", out_folder)
 
 
-def clean_gstr2a(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned supplier filings: one row per invoice number, typed, GSTINs as filed."""
-    return _inputs(spark, folder).gstr2a
+def clean_gstr2a(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """The cleaned supplier filings: one row per invoice number, typed, GSTINs as filed. Written."""
+    return _written(spark, _inputs(spark, folder).gstr2a, "gstr2a", out_folder)
 
 
-def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivery record, typed, with delay, on-time flag and fill rate."""
-    return _inputs(spark, folder).deliveries
+def clean_deliveries(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Every delivery record, typed, with delay, on-time flag and fill rate. Written; reports the on-time rate."""
+    return _written(spark, _inputs(spark, folder).deliveries, "deliveries", out_folder)
 
 
 def invalid_gstin_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,9 +204,9 @@ def vendor_rank(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFra
     return _inputs(spark, folder, as_of).scorecard.select("vendor_id", "composite_score", "rank")
 
 
-def scorecard(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """The supplier scorecard: four scores, composite, tier and rank, in rank order."""
-    return _inputs(spark, folder, as_of).scorecard.orderBy("rank")
+def scorecard(spark: SparkSession, folder: str, as_of: AsOf = None, out_folder: str | None = None) -> DataFrame:
+    """The supplier scorecard: four scores, composite, tier and rank, written in rank order."""
+    return _written(spark, _inputs(spark, folder, as_of).scorecard, "scorecard", out_folder)
 
 
 # --- reconciliation ------------------------------------------------------------------------
@@ -218,14 +233,14 @@ def itc_risk_amount(spark: SparkSession, folder: str, as_of: AsOf = None) -> Dat
     return _inputs(spark, folder, as_of).recon.select("invoice_id", "recon_status", "itc_risk_amount")
 
 
-def gst_recon(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """The reconciliation table, by credit at risk descending, invoice date, invoice id."""
-    return _inputs(spark, folder, as_of).recon.orderBy(*reconciliation.recon_order())
+def gst_recon(spark: SparkSession, folder: str, as_of: AsOf = None, out_folder: str | None = None) -> DataFrame:
+    """The reconciliation table, written by credit at risk descending, invoice date, invoice id."""
+    return _written(spark, _inputs(spark, folder, as_of).recon, "gst_recon", out_folder)
 
 
-def itc_summary(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """Tax credit claimed and at risk, matched count and match rate per supplier."""
-    return _inputs(spark, folder, as_of).itc_summary.orderBy(*reconciliation.itc_summary_order())
+def itc_summary(spark: SparkSession, folder: str, as_of: AsOf = None, out_folder: str | None = None) -> DataFrame:
+    """Tax credit claimed and at risk, matched count and match rate per supplier, written by credit at risk descending."""
+    return _written(spark, _inputs(spark, folder, as_of).itc_summary, "itc_summary", out_folder)
 
 
 # --- risk flags ----------------------------------------------------------------------------
@@ -261,16 +276,17 @@ def flag_gst_compliance(spark: SparkSession, folder: str, as_of: AsOf = None,
 def flag_spend_concentration(spark: SparkSession, folder: str, as_of: AsOf = None, top_n: int = FLAGS.top_n,
                              threshold_pct: float = FLAGS.concentration_pct) -> DataFrame:
     """One medium-severity flag when the top suppliers' share of spend exceeds the threshold."""
-    return risk.flag_spend_concentration(_inputs(spark, folder, as_of).invoices, top_n, threshold_pct)
+    return risk.flag_spend_concentration(_spend_inputs(spark, folder, as_of).spend, top_n, threshold_pct)
 
 
 def _flags(ci: CleanInputs) -> DataFrame:
-    return risk.all_flags(ci.scored, ci.vendors, ci.itc_summary, ci.invoices)
+    return risk.all_flags(ci.scored, ci.vendors, ci.itc_summary, ci.supplier_totals.filter("vendor_id is not null").select(
+        "vendor_id", F.coalesce("spend", F.lit(0).cast("decimal(28,2)")).alias("spend")))
 
 
-def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
-    """Every risk flag, by severity, rule and supplier."""
-    return _flags(_shared_inputs(spark, folder, as_of)).orderBy(*risk.risk_flag_order())
+def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None, out_folder: str | None = None) -> DataFrame:
+    """Every risk flag, written by severity, rule and supplier."""
+    return _written(spark, _flags(_shared_inputs(spark, folder, as_of)), "risk_flags", out_folder)
 
 
 # --- reports -------------------------------------------------------------------------------
@@ -278,7 +294,7 @@ def risk_flags(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFram
 def overview_kpis(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """Headline KPIs: suppliers, mean composite, match %, spend and on-time %."""
     ci = _shared_inputs(spark, folder, as_of)
-    return reports.overview_kpis(ci.scored, ci.recon, ci.invoices, ci.deliveries)
+    return reports.overview_kpis(ci.scored, ci.itc_summary, ci.supplier_totals, ci.delivery_totals)
 
 
 def tier_distribution(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """Published output tables: each write lands in a new version folder, readers see complete ones only.
 
-Layout: ``<folder>/<table>/v-<time>-<id>/`` holding Parquet files. Spark's file committer
-writes ``_SUCCESS`` into a version only after every task's files have been committed, so a
-version without it is an interrupted write and is never read. The newest complete version
-is the table. Nothing is deleted or renamed, so a stop at any point leaves the previous
-complete version readable, and a re-run simply publishes a newer one.
+Layout: ``<folder>/<table>/v-<tag>-<run>/`` holding Parquet files that any reader can open. Spark's
+file committer writes ``_SUCCESS`` into a version only after every task's files have been
+committed, so a version without it is an interrupted write and is never read. The newest
+complete version is the table. Nothing is deleted or renamed, so a stop at any point leaves the
+previous complete version readable, and a re-run simply publishes a newer one.
+
+Tags are times in nanoseconds. A stream's tags start at the time its checkpoint was first used,
+so its versions are newer than those that were in the folder before, whoever wrote them.
 """
 
 from __future__ import annotations
@@ -50,36 +53,63 @@ def _version_tag(dirname: str) -> int:
     return int(dirname[len(VERSION_PREFIX):].split("-", 1)[0])
 
 
-def latest_version(spark: SparkSession, folder: str, name: str, before_tag: int | None = None) -> str | None:
-    """Path of the newest complete version of a published table (tagged below ``before_tag``), or None."""
+def latest_version(spark: SparkSession, folder: str, name: str, before_tag: int | None = None, from_tag: int = 0,
+                   run: str | None = None) -> str | None:
+    """Path of the newest complete version of a published table, or None.
+
+    Only versions tagged from ``from_tag`` to below ``before_tag`` count, and only those of ``run`` if given.
+    """
     root = table_root(folder, name)
-    complete = [
-        d for d in _child_dirs(spark, root)
-        if d.startswith(VERSION_PREFIX)
-        and (before_tag is None or _version_tag(d) < before_tag)
-        and path_exists(spark, f"{root}/{d}/{SUCCESS_MARKER}")
-    ]
-    return f"{root}/{complete[-1]}" if complete else None
+    for d in reversed(_child_dirs(spark, root)):
+        if (
+            d.startswith(VERSION_PREFIX)
+            and from_tag <= _version_tag(d)
+            and (before_tag is None or _version_tag(d) < before_tag)
+            and (run is None or d.endswith(f"-{run}"))
+            and path_exists(spark, f"{root}/{d}/{SUCCESS_MARKER}")
+        ):
+            return f"{root}/{d}"
+    return None
 
 
 def is_published(spark: SparkSession, folder: str, name: str) -> bool:
     return latest_version(spark, folder, name) is not None
 
 
-def publish(df: DataFrame, folder: str, name: str, tag: int | None = None) -> str:
-    """Write ``df`` as a new version of table ``name`` under ``folder``; return the version path.
+def new_version(folder: str, name: str, tag: int | None = None, run: str | None = None) -> str:
+    """Path for a new version of a table; a stream's batch brings its own tag, a run of several tables its id."""
+    return f"{table_root(folder, name)}/{VERSION_PREFIX}{(time.time_ns() if tag is None else tag):020d}-{run or uuid.uuid4().hex[:8]}"
 
-    Versions order by ``tag`` (a streaming batch id, say), else by write time.
-    """
-    version = f"{VERSION_PREFIX}{(time.time_ns() if tag is None else tag):020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_root(folder, name)}/{version}"
+
+def publish(df: DataFrame, folder: str, name: str, tag: int | None = None, run: str | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` under ``folder``; return the version path."""
+    path = new_version(folder, name, tag, run)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, folder: str, name: str, run: str | None = None) -> DataFrame:
     """The newest complete version of a published table."""
-    path = latest_version(spark, folder, name)
+    path = latest_version(spark, folder, name, run=run)
     if path is None:
         raise FileNotFoundError(f"no complete version of table {name!r} under {folder}")
     return spark.read.parquet(path)
+
+
+def note(spark: SparkSession, folder: str, text: str) -> None:
+    """Leave a short text in ``folder``, as the name of an empty folder: there at once or not at all."""
+    fs, p = _hadoop_path(spark, f"{folder}/{text}")
+    fs.mkdirs(p)
+
+
+def notes(spark: SparkSession, folder: str) -> list[str]:
+    """The texts left in ``folder``, in ascending order."""
+    return _child_dirs(spark, folder)
+
+
+def first_tag(spark: SparkSession, checkpoint: str) -> int:
+    """The tag of a stream's first version: the time at which its checkpoint was first used."""
+    folder = f"{checkpoint.rstrip('/')}/first-tag"
+    if not notes(spark, folder):
+        note(spark, folder, f"{time.time_ns():020d}")
+    return int(notes(spark, folder)[0])

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from procurelens.config import RAW_TABLES, REQUIRED_COLUMNS
 from procurelens.operators import cleaning, reconciliation, scoring
 from procurelens.sources import landing
-from procurelens.sources.storage import latest_version, path_exists, publish
+from procurelens.sources.storage import first_tag, latest_version, path_exists, publish
 
 KEY_COLUMN = {"vendors": "vendor_id", "invoices": "invoice_id", "gstr2a": "invoice_number", "deliveries": None}
 PROVENANCE = ["source_file", "source_line"]
@@ -94,6 +95,29 @@ def stream_csv_scan(spark: SparkSession, lines_folder: str, kind: str, checkpoin
     return spark.read.parquet(out_path)
 
 
+# --- output tables ---------------------------------------------------------------------------
+
+@dataclass(frozen=True)
+class Output:
+    """The tables that one stream keeps in a folder; versions by earlier writers are not its own."""
+
+    folder: str
+    first_tag: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, checkpoint: str) -> Output:
+        return cls(folder, first_tag(spark, checkpoint))
+
+
+def _latest(spark: SparkSession, out: Output, name: str, before: int | None = None) -> str | None:
+    """The stream's newest version of a table, or its newest before batch ``before``."""
+    return latest_version(spark, out.folder, name, None if before is None else out.first_tag + before, out.first_tag)
+
+
+def _publish(df: DataFrame, out: Output, name: str, batch_id: int) -> str:
+    return publish(df, out.folder, name, tag=out.first_tag + batch_id)
+
+
 # --- keyed keep-first state over several record tables ---------------------------------------
 
 def keyed_first_records(spark: SparkSession, folder: str, kinds: list[str],
@@ -129,8 +153,8 @@ def _records_of(changed: DataFrame, kind: str) -> DataFrame:
     return rows.select(*cols)
 
 
-def _previous(spark: SparkSession, folder: str, name: str, batch_id: int, empty_like: DataFrame) -> DataFrame:
-    path = latest_version(spark, folder, name, before_tag=batch_id)
+def _previous(spark: SparkSession, folder: Output, name: str, batch_id: int, empty_like: DataFrame) -> DataFrame:
+    path = _latest(spark, folder, name, before=batch_id)
     return spark.read.parquet(path) if path else empty_like.limit(0)
 
 
@@ -146,7 +170,7 @@ def _clean_keyed(kind: str, records: DataFrame, as_of: _dt.date | str | None) ->
     return records.select(*cleaning.delivery_columns(F.col), key.alias("_key"))
 
 
-def upsert_cleaned(spark: SparkSession, changed: DataFrame, kind: str, folder: str, batch_id: int,
+def upsert_cleaned(spark: SparkSession, changed: DataFrame, kind: str, folder: Output, batch_id: int,
                    as_of: _dt.date | str | None) -> tuple[DataFrame, DataFrame] | None:
     """Replace the rows of changed keys in the stored cleaned table; return (old rows, new rows)."""
     records = _records_of(changed, kind)
@@ -155,18 +179,18 @@ def upsert_cleaned(spark: SparkSession, changed: DataFrame, kind: str, folder: s
     keys = fresh.select(F.col("_key").alias("_changed")).distinct()
     kept = prev.join(keys, prev["_key"].eqNullSafe(keys["_changed"]), "left_anti")
     replaced = prev.join(keys, prev["_key"].eqNullSafe(keys["_changed"]), "left_semi")
-    publish(kept.unionByName(fresh), folder, kind, tag=batch_id)
+    _publish(kept.unionByName(fresh), folder, kind, batch_id=batch_id)
     return replaced, fresh
 
 
-def _current(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = latest_version(spark, folder, name)
+def _current(spark: SparkSession, folder: Output, name: str) -> DataFrame:
+    path = _latest(spark, folder, name)
     if path is None:
         raise FileNotFoundError(name)
     return spark.read.parquet(path)
 
 
-def _drive(spark: SparkSession, folder: str, kinds: list[str], out_folder: str, checkpoint: str,
+def _drive(spark: SparkSession, folder: str, kinds: list[str], checkpoint: str,
            on_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int | None) -> None:
     keyed = keyed_first_records(spark, folder, kinds, max_files_per_trigger)
     writer = (
@@ -182,14 +206,15 @@ def _drive(spark: SparkSession, folder: str, kinds: list[str], out_folder: str,
 def stream_clean_invoices(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                           as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the cleaned invoice table current; the result equals the batch clean over all records."""
+    out = Output.of(spark, out_folder, checkpoint)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
         if changed.isEmpty():
             return
-        upsert_cleaned(spark, changed, "invoices", out_folder, batch_id, as_of)
+        upsert_cleaned(spark, changed, "invoices", out, batch_id, as_of)
 
-    _drive(spark, folder, ["invoices"], out_folder, checkpoint, on_batch, max_files_per_trigger)
-    return _current(spark, out_folder, "invoices").select(*cleaning.INVOICE_COLUMNS)
+    _drive(spark, folder, ["invoices"], checkpoint, on_batch, max_files_per_trigger)
+    return _current(spark, out, "invoices").select(*cleaning.INVOICE_COLUMNS)
 
 
 # --- reconciliation and its summary ----------------------------------------------------------
@@ -223,7 +248,7 @@ def summary_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _refresh_recon(spark: SparkSession, folder: str, batch_id: int, affected_ids: DataFrame,
+def _refresh_recon(spark: SparkSession, folder: Output, batch_id: int, affected_ids: DataFrame,
                    keep_summary: bool) -> None:
     """Recompute reconciliation rows of affected invoices; retract and re-add their summary totals."""
     inv = _current(spark, folder, "invoices").drop("_key")
@@ -236,7 +261,7 @@ def _refresh_recon(spark: SparkSession, folder: str, batch_id: int, affected_ids
     prev = _previous(spark, folder, "gst_recon", batch_id, recomputed)
     old_rows = prev.join(ids, prev["invoice_id"].eqNullSafe(ids["_aff"]), "left_semi")
     kept = prev.join(ids, prev["invoice_id"].eqNullSafe(ids["_aff"]), "left_anti")
-    publish(kept.unionByName(recomputed), folder, "gst_recon", tag=batch_id)
+    _publish(kept.unionByName(recomputed), folder, "gst_recon", batch_id=batch_id)
     if not keep_summary:
         return
     deltas = _summary_deltas(old_rows, -1).unionByName(_summary_deltas(recomputed, 1))
@@ -244,10 +269,10 @@ def _refresh_recon(spark: SparkSession, folder: str, batch_id: int, affected_ids
     state = prev_state.unionByName(deltas).groupBy("vendor_id", "vendor_name").agg(
         *[F.sum(c).alias(c) for c in SUMMARY_STATE]
     ).filter(F.col("_n") > 0)
-    publish(state, folder, "itc_state", tag=batch_id)
+    _publish(state, folder, "itc_state", batch_id=batch_id)
 
 
-def _affected_invoices(spark: SparkSession, folder: str, changes: dict[str, DataFrame]) -> DataFrame:
+def _affected_invoices(spark: SparkSession, folder: Output, changes: dict[str, DataFrame]) -> DataFrame:
     inv = _current(spark, folder, "invoices")
     parts = []
     if "invoices" in changes:
@@ -264,7 +289,7 @@ def _affected_invoices(spark: SparkSession, folder: str, changes: dict[str, Data
     return out
 
 
-def _recon_job(spark: SparkSession, folder: str, out_folder: str, checkpoint: str, as_of, keep_summary: bool,
+def _recon_job(spark: SparkSession, folder: str, out: Output, checkpoint: str, as_of, keep_summary: bool,
                max_files_per_trigger: int | None) -> None:
     kinds = ["vendors", "invoices", "gstr2a"]
 
@@ -274,16 +299,16 @@ def _recon_job(spark: SparkSession, folder: str, out_folder: str, checkpoint: st
         changes = {}
         for kind in kinds:
             if kind in present:
-                changes[kind] = upsert_cleaned(spark, changed, kind, out_folder, batch_id, as_of)[1]
-        if changes and latest_version(spark, out_folder, "invoices") is not None:
+                changes[kind] = upsert_cleaned(spark, changed, kind, out, batch_id, as_of)[1]
+        if changes and _latest(spark, out, "invoices") is not None:
             for kind in kinds:
-                if latest_version(spark, out_folder, kind) is None:
+                if _latest(spark, out, kind) is None:
                     empty = _clean_keyed(kind, spark.createDataFrame([], _empty_raw_schema(kind)), as_of)
-                    publish(empty, out_folder, kind, tag=batch_id)
-            _refresh_recon(spark, out_folder, batch_id, _affected_invoices(spark, out_folder, changes), keep_summary)
+                    _publish(empty, out, kind, batch_id=batch_id)
+            _refresh_recon(spark, out, batch_id, _affected_invoices(spark, out, changes), keep_summary)
         changed.unpersist()
 
-    _drive(spark, folder, kinds, out_folder, checkpoint, on_batch, max_files_per_trigger)
+    _drive(spark, folder, kinds, checkpoint, on_batch, max_files_per_trigger)
 
 
 def _empty_raw_schema(kind: str) -> str:
@@ -293,26 +318,28 @@ def _empty_raw_schema(kind: str) -> str:
 def stream_gst_recon(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                      as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep reconciliation rows current; a late filing or vendor record revises affected invoices."""
-    _recon_job(spark, folder, out_folder, checkpoint, as_of, False, max_files_per_trigger)
-    return _current(spark, out_folder, "gst_recon").select(*reconciliation.RECON_COLUMNS)
+    out = Output.of(spark, out_folder, checkpoint)
+    _recon_job(spark, folder, out, checkpoint, as_of, False, max_files_per_trigger)
+    return _current(spark, out, "gst_recon").select(*reconciliation.RECON_COLUMNS)
 
 
 def stream_itc_summary(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                        as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the per-vendor ITC summary current by retracting and re-adding changed invoices' totals."""
-    _recon_job(spark, folder, out_folder, checkpoint, as_of, True, max_files_per_trigger)
-    return summary_from_state(_current(spark, out_folder, "itc_state"))
+    out = Output.of(spark, out_folder, checkpoint)
+    _recon_job(spark, folder, out, checkpoint, as_of, True, max_files_per_trigger)
+    return summary_from_state(_current(spark, out, "itc_state"))
 
 
 # --- scorecard -------------------------------------------------------------------------------
 
-def _fold(spark: SparkSession, folder: str, name: str, batch_id: int, deltas: DataFrame, columns: list[str]) -> None:
+def _fold(spark: SparkSession, folder: Output, name: str, batch_id: int, deltas: DataFrame, columns: list[str]) -> None:
     """Add signed per-vendor deltas to the additive state of the previous batch and publish it."""
     prev = _previous(spark, folder, name, batch_id, deltas)
     state = prev.unionByName(deltas).groupBy("vendor_id").agg(*[F.sum(c).alias(c) for c in columns]).filter(
         F.col("_n") != 0
     )
-    publish(state, folder, name, tag=batch_id)
+    _publish(state, folder, name, batch_id=batch_id)
 
 
 def _negated(sums: DataFrame, columns: list[str]) -> DataFrame:
@@ -347,6 +374,7 @@ def stream_scorecard(spark: SparkSession, folder: str, out_folder: str, checkpoi
     then re-scores from the per-vendor counts: the work per batch follows the changes and
     the number of vendors, not the size of the tables.
     """
+    out = Output.of(spark, out_folder, checkpoint)
     kinds = ["vendors", "invoices", "gstr2a", "deliveries"]
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
@@ -355,41 +383,41 @@ def stream_scorecard(spark: SparkSession, folder: str, out_folder: str, checkpoi
         changes = {}
         for kind in kinds:
             if kind in present:
-                changes[kind] = upsert_cleaned(spark, changed, kind, out_folder, batch_id, as_of)
-            elif latest_version(spark, out_folder, kind) is None:
+                changes[kind] = upsert_cleaned(spark, changed, kind, out, batch_id, as_of)
+            elif _latest(spark, out, kind) is None:
                 empty = _clean_keyed(kind, spark.createDataFrame([], _empty_raw_schema(kind)), as_of)
-                publish(empty, out_folder, kind, tag=batch_id)
+                _publish(empty, out, kind, batch_id=batch_id)
         if "deliveries" in changes:
             old, new = changes["deliveries"]
             deltas = _negated(scoring.delivery_score_sums(old), scoring.DELIVERY_SUMS).unionByName(
                 scoring.delivery_score_sums(new))
-            _fold(spark, out_folder, "delivery_state", batch_id, deltas, scoring.DELIVERY_SUMS)
+            _fold(spark, out, "delivery_state", batch_id, deltas, scoring.DELIVERY_SUMS)
         if "invoices" in changes or "gstr2a" in changes:
             fresh = {k: v[1] for k, v in changes.items()}
-            affected = _affected_invoices(spark, out_folder, {k: fresh[k] for k in ("invoices", "gstr2a") if k in fresh})
+            affected = _affected_invoices(spark, out, {k: fresh[k] for k in ("invoices", "gstr2a") if k in fresh})
             ids = affected.select(F.col("invoice_id").alias("_aff")).distinct()
             # Old contributions come from the versions before this batch, new ones from the current.
             sides = []
             for tag in (batch_id, None):
-                inv = (_previous(spark, out_folder, "invoices", batch_id, changes["invoices"][1]) if tag is not None
-                       and "invoices" in changes else _current(spark, out_folder, "invoices"))
-                fil = (_previous(spark, out_folder, "gstr2a", batch_id, changes["gstr2a"][1]) if tag is not None
-                       and "gstr2a" in changes else _current(spark, out_folder, "gstr2a"))
+                inv = (_previous(spark, out, "invoices", batch_id, changes["invoices"][1]) if tag is not None
+                       and "invoices" in changes else _current(spark, out, "invoices"))
+                fil = (_previous(spark, out, "gstr2a", batch_id, changes["gstr2a"][1]) if tag is not None
+                       and "gstr2a" in changes else _current(spark, out, "gstr2a"))
                 inv, fil = inv.drop("_key"), fil.drop("_key")
                 sides.append(_fact_sums(_invoice_facts(
                     inv.join(ids, inv["invoice_id"].eqNullSafe(ids["_aff"]), "left_semi"), fil)))
             deltas = _negated(sides[0], scoring.INVOICE_SUMS).unionByName(sides[1])
-            _fold(spark, out_folder, "invoice_state", batch_id, deltas, scoring.INVOICE_SUMS)
+            _fold(spark, out, "invoice_state", batch_id, deltas, scoring.INVOICE_SUMS)
         changed.unpersist()
-        vendors = _current(spark, out_folder, "vendors").drop("_key")
-        inv_state = latest_version(spark, out_folder, "invoice_state")
-        dlv_state = latest_version(spark, out_folder, "delivery_state")
+        vendors = _current(spark, out, "vendors").drop("_key")
+        inv_state = _latest(spark, out, "invoice_state")
+        dlv_state = _latest(spark, out, "delivery_state")
         inv_scores = (scoring.invoice_scores_from_sums(spark.read.parquet(inv_state)) if inv_state
                       else spark.createDataFrame([], "vendor_id string, payment_score double, gst_score double"))
         dlv_scores = (scoring.delivery_scores_from_sums(spark.read.parquet(dlv_state)) if dlv_state
                       else spark.createDataFrame([], "vendor_id string, delivery_score double, quality_score double"))
         card = scoring.rank_scorecard(scoring.score_attached(scoring.attach_dimensions(vendors, inv_scores, dlv_scores)))
-        publish(card, out_folder, "scorecard", tag=batch_id)
+        _publish(card, out, "scorecard", batch_id=batch_id)
 
-    _drive(spark, folder, kinds, out_folder, checkpoint, on_batch, max_files_per_trigger)
-    return _current(spark, out_folder, "scorecard").select(*scoring.SCORECARD_COLUMNS)
+    _drive(spark, folder, kinds, checkpoint, on_batch, max_files_per_trigger)
+    return _current(spark, out, "scorecard").select(*scoring.SCORECARD_COLUMNS)

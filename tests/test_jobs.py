@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import time
-import uuid
 
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from compare import normalized_rows
 from procurelens.config import OUTPUTS
 from procurelens.operators import cleaning, merge
 from procurelens.plans import batch
-from procurelens.sources.storage import VERSION_PREFIX, is_published, publish, read_published, table_root
+from procurelens.sources.storage import is_published, new_version, read_published
 from procurelens.sources.tables import read_landing_lines, read_raw
 
 AS_OF = "2025-06-30"
@@ -33,13 +31,13 @@ def test_full_refresh_then_resume_after_stop_equals_uninterrupted(spark, sf0001)
     assert list(counts) == list(OUTPUTS.all)
 
     stopped = _fresh()
+    batch.full_refresh_run(spark, sf0001, stopped, "2023-01-31")  # an older refresh: none of its tables may stay
+    run = batch.start_run(spark, sf0001, stopped, AS_OF)
     for name in ("vendors", "invoices", "gstr2a", "deliveries"):
-        publish(batch.build_stage(spark, name, sf0001, stopped, AS_OF), stopped, name)
-    partial = batch.build_stage(spark, "scorecard", sf0001, stopped, AS_OF).limit(3)
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        batch.publish_stage(spark, run, name)
+    partial = batch.build_stage(spark, run, "scorecard").limit(3)
     partial.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{table_root(stopped, 'scorecard')}/{version}")
-    assert not is_published(spark, stopped, "scorecard")
+        new_version(stopped, "scorecard", run=run.id))
 
     status = {r.table_name: (r.row_count, r.rewritten) for r in batch.resume_after_stop(spark, sf0001, stopped, AS_OF).collect()}
     assert {t: c for t, (c, _) in status.items()} == counts
@@ -103,7 +101,16 @@ def test_merges_equal_full_rebuild_and_are_idempotent(spark, sf001):
     assert spark.read.parquet(vpath).filter(F.col("vendor_id").isNull()).count() <= 1
 
 
-def test_flags_share_written_cleaned_inputs(spark, sf0001):
+def test_resume_rebuilds_everything_for_another_date(spark, sf0001):
+    out = _fresh()
+    batch.full_refresh_run(spark, sf0001, out, AS_OF)
+    assert not any(r.rewritten for r in batch.resume_after_stop(spark, sf0001, out, AS_OF).collect())
+    assert all(r.rewritten for r in batch.resume_after_stop(spark, sf0001, out, "2024-01-31").collect())
+
+
+def test_written_tables_report_their_figure(spark, sf0001, caplog):
     from procurelens.plans import queries
 
-    assert any("cleaned-" in f for f in queries.risk_flags(spark, sf0001, AS_OF).inputFiles())
+    with caplog.at_level("INFO"):
+        rows = queries.clean_vendors(spark, sf0001, _fresh())
+    assert f"invalid GSTINs: {rows.filter('not gstin_valid').count()}" in caplog.text

@@ -57,7 +57,7 @@ def _invoices(spark, rows):
 
 def test_spend_concentration_fires_above_threshold_with_tie_to_smaller_id(spark):
     inv = _invoices(spark, [("V3", 300.0), ("V2", 300.0), ("V1", 100.0), ("V4", 300.0), (None, 10000.0), ("V5", None)])
-    rows = risk.flag_spend_concentration(inv, top_n=2, threshold_pct=35.0).collect()
+    rows = risk.flag_spend_concentration(risk.vendor_spend(inv), top_n=2, threshold_pct=35.0).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r.vendor_id, r.vendor_name, r.flag, r.severity) == ("V2, V3", "Multiple", "Spend concentration risk", "Medium")
@@ -66,12 +66,12 @@ def test_spend_concentration_fires_above_threshold_with_tie_to_smaller_id(spark)
 
 def test_spend_concentration_quiet_at_threshold_and_on_zero_spend(spark):
     inv = _invoices(spark, [("V1", 35.0), ("V2", 65.0)])
-    assert risk.flag_spend_concentration(inv, top_n=1, threshold_pct=65.0).count() == 0
+    assert risk.flag_spend_concentration(risk.vendor_spend(inv), top_n=1, threshold_pct=65.0).count() == 0
     zero = _invoices(spark, [("V1", 0.0), ("V2", None)])
-    assert risk.flag_spend_concentration(zero).count() == 0
+    assert risk.flag_spend_concentration(risk.vendor_spend(zero)).count() == 0
 
 
 def test_spend_concentration_prints_top_n_even_with_fewer_vendors(spark):
     inv = _invoices(spark, [("V1", 10.0)])
-    rows = risk.flag_spend_concentration(inv, top_n=3, threshold_pct=35.0).collect()
+    rows = risk.flag_spend_concentration(risk.vendor_spend(inv), top_n=3, threshold_pct=35.0).collect()
     assert [r.detail for r in rows] == ["Top 3 vendors = 100.0% of total spend"]
