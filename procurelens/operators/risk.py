@@ -131,6 +131,16 @@ def risk_flag_order() -> list[Column]:
     return [severity_rank().asc(), rule_rank().asc(), F.col("vendor_id").asc_nulls_last()]
 
 
+def flag_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Flags (rule and vendor_id) held in only one of two sets: 'Raised' if in the later, else 'Cleared'."""
+    both = before.withColumn("change", F.lit("Cleared")).unionByName(after.withColumn("change", F.lit("Raised")))
+    held = both.groupBy("flag", "vendor_id").agg(
+        F.min("change").alias("change"), F.max("change").alias("_other"),
+        F.min(F.struct("vendor_name", "severity", "detail")).alias("_row"),
+    )
+    return held.filter(F.col("change") == F.col("_other")).select("change", "vendor_id", "_row.vendor_name", "flag", "_row.severity", "_row.detail")
+
+
 def all_flags(scorecard: DataFrame, vendors: DataFrame, itc_summary: DataFrame, spend: DataFrame,
               rules: FlagRules = FLAGS) -> DataFrame:
     """Union of every rule at the given thresholds, duplicates kept, unordered."""

@@ -6,6 +6,7 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procurelens.operators import cleaning, reconciliation, risk, scoring, totals
 from procurelens.session import new_work_folder
@@ -22,15 +23,20 @@ class CleanInputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: _dt.date | str | None = None,
-                 shared: bool = False):
+                 shared: bool = False, landed_until: _dt.date | str | None = None):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.shared = shared
+        self.landed_until = landed_until
         self._work: str | None = None
 
     def raw(self, kind: str) -> DataFrame:
-        return read_raw(self.spark, self.folder, kind)
+        """The raw records of a table, or those landed on or before ``landed_until``."""
+        records = read_raw(self.spark, self.folder, kind)
+        if self.landed_until is None:
+            return records
+        return records.filter(F.col("landed_at") < F.date_add(F.lit(str(self.landed_until)).cast("date"), 1))
 
     def _maybe_shared(self, name: str, df: DataFrame) -> DataFrame:
         if not self.shared:

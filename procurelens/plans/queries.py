@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.config import FLAGS, SCORING
-from procurelens.operators import analytics, cleaning, linking, reconciliation, reports, risk, scoring
+from procurelens.config import FLAGS, RAW_TABLES, SCORING
+from procurelens.operators import analytics, cleaning, controls, linking, reconciliation, reports, risk, scoring
 from procurelens.operators.dedup import keep_first
 from procurelens.plans import batch
 from procurelens.plans.inputs import CleanInputs
@@ -419,6 +419,52 @@ def related_vendor_groups(spark: SparkSession, folder: str) -> DataFrame:
     return linking.related_vendor_groups(_inputs(spark, folder).vendors)
 
 
+# --- controls ------------------------------------------------------------------------------
+
+def payables_aging(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """What is owed to each supplier, split by how long it is overdue."""
+    ci = _inputs(spark, folder, as_of)
+    return controls.payables_aging(ci.invoices, ci.vendors, as_of)
+
+
+def filing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from invoice to supplier filing, per supplier and month."""
+    ci = _inputs(spark, folder)
+    return controls.filing_delay_profile(ci.invoices, ci.gstr2a)
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values, and those that cleaning cannot read, per column of the four raw tables."""
+    found = None
+    for kind in RAW_TABLES:
+        rows = controls.column_quality(read_raw(spark, folder, kind), kind)
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def invoice_receipt_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cleaned invoice against the goods received for its purchase order."""
+    return controls.invoice_receipt_check(_inputs(spark, folder).invoices, read_raw(spark, folder, "deliveries"))
+
+
+def possible_double_billing(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Invoices like others of the same supplier and total within ``days`` days."""
+    return controls.possible_double_billing(_shared_inputs(spark, folder).invoices, days)
+
+
+def filing_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched filings that probably belong to invoices reported as missing from the filings."""
+    ci = _shared_inputs(spark, folder)
+    return controls.filing_match_suggestions(ci.recon, analytics.unmatched_filings(ci.gstr2a, ci.invoices))
+
+
+def risk_flag_alerts(spark: SparkSession, folder: str, since: _dt.date | str = "2024-12-31",
+                     as_of: _dt.date | str = "2025-03-31") -> DataFrame:
+    """Risk flags raised and cleared between two dates, each judged on the records landed by then."""
+    before, after = (_flags(CleanInputs(spark, folder, day, shared=True, landed_until=day)) for day in (since, as_of))
+    return risk.flag_changes(before, after)
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 def ingest_job(spark: SparkSession, folder: str, out_folder: str | None = None, as_of: AsOf = None) -> DataFrame:
