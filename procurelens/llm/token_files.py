@@ -65,15 +65,18 @@ class WordEncoder:
         split, whole = [], []
         for word in words:
             low = word.lower()
+            if low.isalpha():
+                split.append((word, b"", low, b""))
+                continue
             core = low.strip(MARKS)
             if core.isalpha() or (core and core.decode().isalpha()):
-                at = low.index(core)
-                split.append((word, low[:at], core, low[at + len(core) :]))
+                head, _, tail = low.partition(core)
+                split.append((word, head, core, tail))
             else:
                 whole.append(word)
         bare = self.bare
-        self._learn_bare([w for w in {core for _, _, core, _ in split} if w not in bare])
-        marks = [w for w in {part for _, head, _, tail in split for part in (head, tail)} if w not in bare]
+        self._learn_bare(list({core for _, _, core, _ in split}.difference(bare)))
+        marks = list({head for _, head, _, _ in split}.union([tail for _, _, _, tail in split]).difference(bare))
         for kept, new in ((bare, marks), (self.known, whole)):
             kept.update(zip(new, [x.tobytes() for x in self._encode([w.decode() for w in new])], strict=True))
         self.known.update((word, bare[head] + bare[core] + bare[tail]) for word, head, core, tail in split)
@@ -84,9 +87,9 @@ class WordEncoder:
         if len(self.bare) > WORDS_KEPT:
             self.bare = {}
         words = [text.split() for text in texts]
-        self._learn([w for w in set().union(*words) if w not in self.known])
-        known = self.known
-        return [b"".join([known[w] for w in own]) for own in words]
+        self._learn(list(set().union(*words).difference(self.known)))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, own)) for own in words]
 
 
 _encoders: dict[int, WordEncoder] = {}
