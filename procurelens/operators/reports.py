@@ -6,11 +6,12 @@ Spark evaluates once and inlines; nothing is cross-joined or collected to the dr
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procurelens.config import AMOUNT_MISMATCH, CRORE, MATCHED, MISSING_IN_2A, TIER_ORDER
 from procurelens.functions import exact_mean, percent_text, ratio, rupees
+from procurelens.operators.scoring import rank_order
 
 
 def _count_if(cond: Column) -> Column:
@@ -87,9 +88,10 @@ def scorecard_filter(scorecard: DataFrame, category: str = "All", tier: str = "A
     ).orderBy("rank")
 
 
-def top_vendors(scorecard: DataFrame, n: int = 10) -> DataFrame:
-    """The four dimension scores of the n best-ranked vendors."""
-    return scorecard.filter(F.col("rank") <= F.lit(n)).select(
+def top_vendors(scored: DataFrame, n: int = 10) -> DataFrame:
+    """The four dimension scores of the n best vendors; only these n rows are numbered, so no full ranking is made."""
+    best = scored.orderBy(*rank_order()).limit(n)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("long")).select(
         "rank", "vendor_name", "payment_score", "delivery_score", "quality_score", "gst_score"
     ).orderBy("rank")
 

@@ -320,7 +320,7 @@ def scorecard_filter(spark: SparkSession, folder: str, as_of: AsOf = None, categ
 
 def top_vendors(spark: SparkSession, folder: str, as_of: AsOf = None, n: int = 10) -> DataFrame:
     """Dimension scores of the ``n`` best-ranked suppliers."""
-    return reports.top_vendors(_inputs(spark, folder, as_of).scorecard, n)
+    return reports.top_vendors(_inputs(spark, folder, as_of).scored, n)
 
 
 def recon_status_counts(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
@@ -405,7 +405,8 @@ def supplier_gstin_mismatch(spark: SparkSession, folder: str, as_of: AsOf = None
 def scorecard_by_quarter(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
     """The scorecard per calendar quarter, ranked within each quarter."""
     ci = _inputs(spark, folder, as_of)
-    return analytics.scorecard_by_quarter(ci.vendors, ci.invoices, ci.deliveries, ci.gstr2a)
+    invoices = _shared_inputs(spark, folder, as_of).invoices  # read for the quarters and for the scores
+    return analytics.scorecard_by_quarter(ci.vendors, invoices, ci.deliveries, ci.gstr2a)
 
 
 def payment_terms_breaches(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
