@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from procurelens.llm import decontamination, minhash, mixing, quality, queries
 from procurelens.llm.staging import staged
 
+COPY_PERCENT = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -20,8 +22,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = minhash.near_duplicates(docs.select("doc_id", "text")).filter(~F.col("kept")).select("doc_id")
+    """Keep one document of each group of near copies, which share COPY_PERCENT percent of their shingles or more."""
+    copies = minhash.near_duplicates(docs.select("doc_id", "text"), COPY_PERCENT).filter(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

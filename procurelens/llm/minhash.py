@@ -1,10 +1,10 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
-1. Every document gets MINIMA minima over its distinct word shingles. Bands of them are hashed;
-   the two low bits of each are packed into a signature. Documents with equal sets become one.
+1. Every document gets minima over its distinct word shingles. Bands of them are hashed; the two
+   low bits of each are packed into a signature. Documents with equal sets become one.
 2. Documents that share a band with another are linked to the band's smallest id. The connected
-   families that follow hold every pair that the bands find: a pair of similarity 0.85 is missed
-   with a chance below 0.00001.
+   families that follow hold every pair that the bands find. Their number and width follow from the
+   limit, so that a pair just at it is missed with a chance below MISSED.
 3. Inside a family, packed signatures give each pair's similarity from bit counts, corrected for
    chance agreement. Pairs five deviations below the limit are ruled out; the others are compared
    on full sets, unless their documents are already connected. A family above CELL_SHINGLES is dealt
@@ -15,6 +15,7 @@ Only connections leave a task, never all pairs of a family.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,17 +28,14 @@ from procurelens.llm.staging import staged
 from procurelens.llm.text import Words, distinct_in_rows, mix, row_sums, shingles, slices
 
 WIDTH = 5
-BANDS, BAND_MINIMA = 20, 5
-MINIMA = BANDS * BAND_MINIMA
+MISSED = 0.00001
+MAX_MINIMA = 150
 LOW_BITS = 2
 PER_LONG = 64 // LOW_BITS
 CELL_SHINGLES = 2_000_000
 
 _U64 = np.uint64
-_rng = np.random.default_rng(85)
-_FACTORS = _rng.integers(1, 1 << 63, MINIMA, dtype=np.uint64) | _U64(1)
-_TURNS = _rng.integers(1, 1 << 63, MINIMA, dtype=np.uint64)
-_BAND_STEPS = _rng.integers(1, 1 << 63, BAND_MINIMA, dtype=np.uint64) | _U64(1)
+_BAND_STEPS = np.random.default_rng(20).integers(1, 1 << 63, 5, dtype=np.uint64) | _U64(1)
 _EVEN = _U64(0x5555555555555555)
 
 
@@ -47,12 +45,27 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return distinct_in_rows(*shingles(words.hashes(), words.rows, WIDTH))
 
 
-def minima(sets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """MINIMA minima for each row that has shingles."""
+def layout(percent: int) -> tuple[int, int]:
+    """How many bands of how many minima find pairs of at least ``percent`` (1 to 100) percent similarity.
+
+    The widest bands, of five minima at most, that need no more than MAX_MINIMA in all; single minima where none do.
+    A limit above 85 percent takes the layout for 85, as fewer minima would estimate similarity too loosely.
+    """
+    for width in range(5, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 85) / 100) ** width)))
+        if bands * width <= MAX_MINIMA:
+            break
+    return bands, width
+
+
+def minima(sets: np.ndarray, rows: np.ndarray, number: int) -> np.ndarray:
+    """``number`` minima for each row that has shingles."""
+    draw = np.random.default_rng(85)
+    factors, turns = (draw.integers(1, 1 << 63, number, dtype=np.uint64) for _ in range(2))
     starts = rows[:-1][np.diff(rows) > 0]
-    made = np.empty((len(starts), MINIMA), np.uint64)
-    for k in range(MINIMA) if len(starts) else ():
-        made[:, k] = np.minimum.reduceat((sets ^ _TURNS[k]) * _FACTORS[k], starts)
+    made = np.empty((len(starts), number), np.uint64)
+    for k in range(number) if len(starts) else ():
+        made[:, k] = np.minimum.reduceat((sets ^ turns[k]) * (factors[k] | _U64(1)), starts)
     return made
 
 
@@ -63,22 +76,22 @@ def packed(lows: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(lows.reshape(len(lows), -1, PER_LONG) << places, axis=2)
 
 
-def similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Estimated set similarity of packed signatures: the share of equal low bits, less those equal by chance."""
+def similarity(one: np.ndarray, others: np.ndarray, number: int) -> np.ndarray:
+    """Estimated set similarity of packed signatures of ``number`` minima: the share of equal low bits, less those equal by chance."""
     unlike = one ^ others
     unlike = (unlike | (unlike >> _U64(1))) & _EVEN
-    equal = 1 - np.bitwise_count(unlike).sum(-1) / MINIMA
+    equal = 1 - np.bitwise_count(unlike).sum(-1) / number
     chance = 0.5**LOW_BITS
     return (equal - chance) / (1 - chance)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], number: int, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets, rows = shingle_sets(part["text"])
             some = np.diff(rows) > 0
-            low = minima(sets, rows)
-            bands = mix((low.reshape(-1, BANDS, BAND_MINIMA) * _BAND_STEPS).sum(2) + np.arange(BANDS, dtype=np.uint64))
+            low = minima(sets, rows, number * width)
+            bands = mix((low.reshape(-1, number, width) * _BAND_STEPS[:width]).sum(2) + np.arange(number, dtype=np.uint64))
             bits = packed(low)
 
             def column(values: np.ndarray) -> pa.Array:
@@ -101,17 +114,17 @@ def connect(ids: np.ndarray, parts: np.ndarray, bits: np.ndarray, sets: np.ndarr
     size = np.diff(rows)
     terms, local = np.unique(sets, return_inverse=True)
     group, across = np.arange(len(ids)), len(np.unique(parts)) > 1
-    limit = percent / 100
+    limit, number = percent / 100, math.prod(layout(percent))
     chance = 0.5**LOW_BITS
     equal = limit * (1 - chance) + chance
-    floor = limit - 5 * np.sqrt(equal * (1 - equal) / MINIMA) / (1 - chance)
+    floor = limit - 5 * np.sqrt(equal * (1 - equal) / number) / (1 - chance)
     marked = np.zeros(len(terms), np.int64)
     for x in range(len(ids) - 1):
         later = np.arange(x + 1, len(ids))
-        later = later[(group[later] != group[x]) & (np.minimum(size[later], size[x]) >= limit * np.maximum(size[later], size[x]))]
+        later = later[(group[later] != group[x]) & (100 * np.minimum(size[later], size[x]) >= percent * np.maximum(size[later], size[x]))]
         if across:
             later = later[parts[later] != parts[x]]
-        later = later[similarity(bits[x], bits[later]) >= floor]
+        later = later[similarity(bits[x], bits[later], number) >= floor]
         if not len(later):
             continue
         own = local[rows[x] : rows[x + 1]]
@@ -136,7 +149,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     schema = "id long, n_shingles long, sum_1 long, sum_2 long, bands array<long>, bits array<long>"
-    described = staged(texts.mapInArrow(_describe, schema), "signatures")
+    bands = layout(percent)
+    described = staged(texts.mapInArrow(lambda batches: _describe(batches, *bands), schema), "signatures")
     sums = ["sum_1", "sum_2", "n_shingles"]
     sets = described.filter("n_shingles > 0 and id is not null").groupBy(*sums).agg(F.min("id").alias("first"))
     sets = staged(sets, "sets")

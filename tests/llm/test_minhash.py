@@ -60,3 +60,10 @@ def test_large_family_and_odd_rows(spark, plain_words, monkeypatch, cell):
     table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"id": F.lit("x"), "band": F.lit(1)})
     assert sorted(tuple(r) for r in near_duplicates(table).collect()) == _plain(rows, plain_words)
     assert near_duplicates(table.limit(0)).collect() == []
+
+
+def test_bands_find_pairs_at_every_limit():
+    assert minhash.layout(85) == (20, 5)
+    for percent in range(1, 101):
+        bands, width = minhash.layout(percent)
+        assert (1 - (percent / 100) ** width) ** bands <= minhash.MISSED

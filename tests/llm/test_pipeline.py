@@ -28,3 +28,11 @@ def test_no_documents(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet").filter(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).collect() == []
+
+
+def test_copies_above_four_fifths_are_dropped(spark):
+    """Made-up texts of 100 shingles; two changed words leave 90 of 110 in common, three leave 85 of 115."""
+    base = [f"w{i}" for i in range(104)]
+    changed = [[f"x{i}" if i in at else w for i, w in enumerate(base)] for at in ((), (30, 60), (20, 50, 80))]
+    docs = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(changed)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
