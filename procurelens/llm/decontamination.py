@@ -1,7 +1,7 @@
 """Find benchmark items in documents, also with a few characters changed.
 
-An item may differ by some edits (bytes inserted, deleted or replaced, after lower-casing and with
-one space between words). It is cut into one piece more than that, so at least one piece stays
+An item may differ by some edits (bytes inserted, deleted or replaced, after Unicode case folding and
+with one space between words). It is cut into one piece more than that, so at least one piece stays
 whole in any copy. The first PIECE bytes of all pieces are looked up at every position of every
 document; each hit is verified around its place with Myers' bit-parallel edit distance.
 
@@ -44,11 +44,16 @@ def edits(item: bytes, text: bytes) -> int:
     return best
 
 
+def folded(texts: list[str | None]) -> pa.Array:
+    """The texts without differences of case in any script; null counts as empty."""
+    return pa.array([(t or "").casefold() for t in texts], pa.string())
+
+
 class Pieces:
     """The items' pieces by the hash of their first PIECE bytes."""
 
     def __init__(self, ids: list, texts: list[str | None]):
-        text, bounds = Words(pa.array(texts, pa.string())).joined()
+        text, bounds = Words(folded(texts)).joined()
         self.ids, self.items = ids, [text[a : b - 1].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         found = []
         for n, item in enumerate(self.items):
@@ -68,7 +73,7 @@ class Pieces:
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """(row, item, edits) of every item that a row holds within its budget, with the fewest edits."""
-        text, bounds = Words(texts).joined()
+        text, bounds = Words(folded(texts.to_pylist())).joined()
         hashes = window_hashes(text, PIECE)
         at = np.flatnonzero(self.filter[self._slot(hashes)])
         first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))

@@ -51,6 +51,15 @@ def test_planted_items(spark):
     assert find_items(table.limit(0), benchmark).collect() == [] == find_items(table, benchmark.limit(0)).collect()
 
 
+def test_capitals_with_accents_cost_no_edits(spark):
+    """Made-up items in French, German and Greek, copied whole in capitals."""
+    texts = ["été répété à côté, où l'élève préféré a créé très tôt une épée dorée", "Größe, Füße und Maße: süße Grüße aus der Straße über große Flüsse",
+             "ο μικρός δρόμος προς τους λόφους είναι ήσυχος και όμορφος"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(n, f"X {t.upper()} Y") for n, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in find_items(docs, items).collect()) == [(0, 0, 0), (1, 1, 0), (2, 2, 0)]
+
+
 def test_whole_copies_in_a_table(spark, data_root, plain_words):
     docs, items = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "benchmark"))
     got = {(r.doc_id, r.item_id) for r in find_items(docs, items).collect()}
