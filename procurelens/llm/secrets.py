@@ -162,7 +162,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_column:
             for at in range(0, len(asked), 1024):
                 part = asked[at : at + 1024]
                 for (n, c), chance in zip(part, model.chances(model.codes([c["window"] for _, c in part])), strict=True):
-                    if chance >= max(model.threshold, 0.5):
+                    if chance >= model.threshold:
                         spans[n].append({"start": c["start"], "kind": 3, "end": c["end"]})
             spans = [sorted(own, key=lambda s: (s["start"], s["kind"])) for own in spans]
             yield pa.record_batch({"id": batch["id"], "spans": pa.array(spans, _SPANS)})
