@@ -40,8 +40,8 @@ def ordinal_rank(
     """Add ``rank_col``: 1..n by ``order`` (a total order), restarting per ``within`` group.
 
     ``order`` must break every tie, so the numbering is deterministic and a recomputed
-    partition gets the same numbers after a lost executor. ``within`` is for columns with few
-    values by nature, such as calendar periods: one row for each of them is broadcast.
+    partition gets the same numbers after a lost executor. ``within`` may have any number of
+    groups: Spark broadcasts their first ordinals only while they are few.
     """
     keys = [F.col(c).asc_nulls_last() for c in within] + list(order)
     n = _partitions(df, partitions)
@@ -61,7 +61,7 @@ def ordinal_rank(
     numbered = local.join(F.broadcast(offsets), "_pid").withColumn("_g", F.col("_off") + F.col("_pos") + 1)
     if within:
         firsts = numbered.groupBy(*within).agg(F.min("_g").alias("_g0"))
-        numbered = numbered.join(F.broadcast(firsts), [numbered[c].eqNullSafe(firsts[c]) for c in within]).select(
+        numbered = numbered.join(firsts, [numbered[c].eqNullSafe(firsts[c]) for c in within]).select(
             numbered["*"], firsts["_g0"]
         ).withColumn("_g", F.col("_g") - F.col("_g0") + 1).drop("_g0")
     return numbered.withColumn(rank_col, F.col("_g").cast("long")).drop("_pid", "_pos", "_off", "_g")

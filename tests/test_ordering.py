@@ -38,6 +38,17 @@ def test_ordinal_rank_matches_row_number_with_ties(spark):
         assert got_q == want_q
 
 
+def test_group_starts_are_not_forced_through_the_driver(spark):
+    df = spark.range(100).withColumn("g", F.col("id") % 50)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ordinal_rank(df, [F.col("id")], within=["g"])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 1
+
+
 def _union_find(rows):
     parent = {}
 
