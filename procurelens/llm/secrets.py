@@ -1,7 +1,7 @@
 """Find secrets in texts: three rules, and a character network for what the rules miss.
 
 Candidates are long unbroken runs with letters and digits. A convolutional network reads each with
-its surroundings: filters over five characters, their strongest response before and inside the
+its surroundings, a longer one in overlapping windows of which the likeliest counts: filters over five characters, their strongest response before and inside the
 run, and a weighted sum of those. It learns from labelled findings, half of the positive ones with
 their surroundings blanked, so that the run itself counts too. Its outputs are calibrated on
 findings kept aside, and the threshold is the highest that still recalls RECALL of those.
@@ -43,10 +43,15 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def window(text: str, start: int) -> str:
-    """BEFORE characters ahead of a finding and INSIDE from its start, filled up with zero characters."""
-    ahead = text[max(0, start - BEFORE) : start]
-    return ahead.rjust(BEFORE, "\0") + text[start : start + INSIDE].ljust(INSIDE, "\0")
+def window(text: str, start: int, at: int | None = None) -> str:
+    """BEFORE characters ahead of a finding and INSIDE from ``at``, or else its start, filled up with zero characters."""
+    ahead, at = text[max(0, start - BEFORE) : start], start if at is None else at
+    return ahead.rjust(BEFORE, "\0") + text[at : at + INSIDE].ljust(INSIDE, "\0")
+
+
+def window_starts(start: int, end: int) -> range:
+    """Where the windows of a finding start: half of INSIDE apart, until one reaches its end."""
+    return range(start, max(start + 1, end - INSIDE // 2), INSIDE // 2)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +63,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
                 candidates.append(
                     [
-                        {"start": m.start(), "end": m.end(), "window": window(text, m.start()), "label": any(s < m.end() and e > m.start() for s, _, e in own)}
+                        {"start": m.start(), "end": m.end(), "window": window(text, m.start(), at), "label": any(s < min(m.end(), at + INSIDE) and e > at for s, _, e in own)}
                         for m in _CANDIDATE.finditer(text)
+                        for at in window_starts(*m.span())
                     ]
                 )
             yield pa.record_batch({"id": part["id"], "spans": pa.array(spans, _SPANS), "candidates": pa.array(candidates, _CANDIDATES)})
@@ -159,11 +165,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_column:
         for batch in batches:
             spans = batch["spans"].to_pylist()
             asked = [(n, c) for n, own in enumerate(batch["candidates"].to_pylist()) for c in own if not c["label"]]
+            likely = set()
             for at in range(0, len(asked), 1024):
                 part = asked[at : at + 1024]
                 for (n, c), chance in zip(part, model.chances(model.codes([c["window"] for _, c in part])), strict=True):
                     if chance >= model.threshold:
-                        spans[n].append({"start": c["start"], "kind": 3, "end": c["end"]})
+                        likely.add((n, c["start"], c["end"]))
+            for n, start, end in likely:
+                spans[n].append({"start": start, "kind": 3, "end": end})
             spans = [sorted(own, key=lambda s: (s["start"], s["kind"])) for own in spans]
             yield pa.record_batch({"id": batch["id"], "spans": pa.array(spans, _SPANS)})
 
