@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, language, minhash, mixing, ppm, quality, secrets, token_files, top_k
+from procurelens.llm import alignment, decontamination, language, minhash, mixing, ppm, quality, secrets, token_files, top_k
 from procurelens.session import new_work_folder
 
 QUALITY_LIMIT = 0.3
@@ -80,6 +80,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(table(spark, folder, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of a byte-level and of a sentencepiece tokenizer meet in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(table(spark, folder, "documents"), *files)
+
+
 def tokenized(docs: DataFrame) -> DataFrame:
     """Write token files of ``docs`` to a new shared folder and read them back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
