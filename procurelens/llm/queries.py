@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import alignment, decontamination, language, minhash, mixing, ppm, quality, secrets, token_files, top_k
+from procurelens.llm import alignment, decontamination, language, minhash, mixing, ppm, quality, secrets, token_files, top_k, warc
 from procurelens.session import new_work_folder
 
 QUALITY_LIMIT = 0.3
@@ -86,6 +86,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.align(table(spark, folder, "documents"), *files)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives, equal payloads once, and what the archives say of each."""
+    return warc.archived(table(spark, folder, "pages"), new_work_folder(spark, "archives"))
+
+
 def tokenized(docs: DataFrame) -> DataFrame:
     """Write token files of ``docs`` to a new shared folder and read them back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
