@@ -4,9 +4,11 @@ from procurelens.functions.numeric import (
     clip,
     exact_mean,
     exact_sum,
+    exact_sum_parts,
     ratio,
     round_half_even,
     round_half_up,
+    whole_sum,
 )
 from procurelens.functions.parsing import (
     gstin_is_valid,
@@ -21,7 +23,7 @@ from procurelens.functions.parsing import (
 from procurelens.functions.text import percent_text, rupees, score_text
 
 __all__ = [
-    "clip", "exact_mean", "exact_sum", "ratio", "round_half_even", "round_half_up",
+    "clip", "exact_mean", "exact_sum", "exact_sum_parts", "ratio", "round_half_even", "round_half_up", "whole_sum",
     "gstin_is_valid", "normalize_gstin", "null_if_missing_token", "parse_date", "parse_decimal",
     "parse_double", "parse_int", "strip_ws", "percent_text", "rupees", "score_text",
 ]

@@ -23,21 +23,36 @@ def clip(c: Column, low: float, high: float) -> Column:
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(low)), F.lit(high)))
 
 
-def exact_sum(c: Column, scale: int = 12) -> Column:
-    """Sum of DOUBLE values carried as decimals, so the total does not depend on row order.
+EXACT_BELOW = 1e12
 
-    Values too large for the decimal type are left out.
+
+def exact_sum_parts(c: Column) -> tuple[Column, Column]:
+    """The sum of DOUBLE values in two parts that can themselves be summed: a decimal one and one of very large values.
+
+    Values below EXACT_BELOW are carried as decimals with 15 places, so their total does not depend on row order and can't
+    overflow below 10^11 rows. Larger ones, beside which such digits mean nothing, are summed as DOUBLE.
     """
-    return F.sum(c.try_cast(f"decimal(38,{scale})"))
+    usual = F.abs(c) < F.lit(EXACT_BELOW)
+    return F.sum(F.when(usual, c).cast("decimal(38,15)")), F.sum(F.when(~usual, c))
+
+
+def whole_sum(exact: Column, large: Column) -> Column:
+    """The two parts of a sum as one DOUBLE; NULL when both are."""
+    return F.when(large.isNull(), exact.cast("double")).otherwise(F.coalesce(exact.cast("double"), F.lit(0.0)) + large)
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of DOUBLE values of any size, independent of row order while they are below EXACT_BELOW."""
+    return whole_sum(*exact_sum_parts(c))
 
 
-def exact_mean(c: Column, scale: int = 12) -> Column:
-    """Mean of the non-NULL values: an exact decimal sum divided once as DOUBLE.
+def exact_mean(c: Column) -> Column:
+    """Mean of the non-NULL values: their exact sum divided once as DOUBLE.
 
     Partitioning changes the order of a floating-point sum, which can move a mean across a
-    rounding tie; summing decimals first keeps the result the same for every plan.
+    rounding tie; summing decimals keeps the result the same for every plan.
     """
-    return exact_sum(c, scale).cast("double") / F.nullif(F.count(c.try_cast(f"decimal(38,{scale})")), F.lit(0)).cast("double")
+    return exact_sum(c) / F.nullif(F.count(c), F.lit(0)).cast("double")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.config import SCORING, ScoringRules
 from procurelens.functions import strip_ws
-from procurelens.operators.cleaning import FILING_COLUMNS
+from procurelens.operators.cleaning import FILING_COLUMNS, as_of_date
 from procurelens.operators.ranking import ordinal_rank
 from procurelens.operators.reconciliation import reconcile
 from procurelens.operators.scoring import (
@@ -202,3 +204,41 @@ def payment_terms_breaches(invoices: DataFrame, vendors: DataFrame) -> DataFrame
         (F.col("breaches").cast("double") / F.col("paid_invoices").cast("double") * F.lit(100.0)).alias("breach_pct"),
         F.try_divide(F.col("_over_sum").cast("double"), F.col("breaches").cast("double")).alias("avg_days_over_terms"),
     )
+
+
+def payment_time_curve(invoices: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Per supplier, the share of invoices still unpaid after each number of days (the Kaplan-Meier estimate).
+
+    Invoices not yet paid by ``as_of`` count as waiting for as long as they have been open. They are counted per supplier and
+    day first, so a supplier's curve is made from as many rows as it has days.
+    """
+    day = as_of_date(as_of)
+    dated = invoices.filter(F.col("invoice_date") <= day)
+    is_paid = F.coalesce(F.col("payment_date") <= day, F.lit(False))
+    days = F.when(is_paid, F.greatest(F.datediff("payment_date", "invoice_date"), F.lit(0))).otherwise(F.datediff(day, F.col("invoice_date")))
+    counts = dated.groupBy("vendor_id", days.alias("days")).agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(is_paid, 1)).alias("paid"))
+    later = Window.partitionBy("vendor_id").orderBy(F.desc("days"))
+    earlier = Window.partitionBy("vendor_id").orderBy("days")
+    steps = counts.withColumn("waiting", F.sum("_n").over(later)).filter("paid > 0")
+    left = F.product(F.lit(1.0) - F.col("paid") / F.col("waiting")).over(earlier)
+    return steps.select("vendor_id", "days", "waiting", "paid", left.alias("share_unpaid"))
+
+
+def spend_subtotals(invoices: DataFrame, vendors: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Spend, invoices and distinct purchase orders by category, state and month, with all subtotals.
+
+    Invoices are summed per supplier and month, with a sketch of their order numbers, before suppliers are joined; subtotals
+    merge these sums and sketches. all_categories, all_states and all_months tell a subtotal from a null category, state or
+    month. Sketches are exact for fewer than 2^lg_nom_entries orders and within about 2% beyond.
+    """
+    monthly = invoices.groupBy("vendor_id", F.trunc("invoice_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_spend"),
+        F.theta_sketch_agg(F.concat(F.lit("#"), "po_number"), lg_nom_entries).alias("_orders"))
+    placed = monthly.join(vendors.select("vendor_id", "category", "state"), "vendor_id", "left")
+    finest = placed.groupBy("category", "state", "month").agg(
+        F.sum("_n").alias("_n"), F.sum("_spend").cast("decimal(28,2)").alias("_spend"),
+        F.theta_union_agg("_orders", lg_nom_entries).alias("_orders"))
+    return finest.cube("category", "state", "month").agg(
+        *[(F.grouping(c) == 1).alias(f"all_{name}") for c, name in (("category", "categories"), ("state", "states"), ("month", "months"))],
+        F.sum("_n").alias("invoices"), F.sum("_spend").cast("decimal(28,2)").alias("spend"),
+        F.theta_sketch_estimate(F.theta_union_agg("_orders", lg_nom_entries)).cast("long").alias("orders"))

@@ -118,7 +118,7 @@ def invoice_receipt_check(invoices: DataFrame, delivery_records: DataFrame) -> D
         *[parse_double(c).alias(c) for c in ("quantity_ordered", "quantity_delivered")],
     ).distinct().groupBy("po_number").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        *[exact_sum(F.col(c)).cast("double").alias(c) for c in ("quantity_ordered", "quantity_delivered")],
+        *[exact_sum(F.col(c)).alias(c) for c in ("quantity_ordered", "quantity_delivered")],
     )
     status = (
         F.when(F.col("po_number").isNull(), "No Order")
@@ -187,3 +187,41 @@ def filing_match_suggestions(recon: DataFrame, open_filings: DataFrame) -> DataF
     return by_number.unionByName(by_details).select(
         "invoice_id", "invoice_number", "vendor_id", "match_on", "gst_amount", "gst_2a_amount"
     )
+
+
+LONG_NUMBER = 64
+
+
+def _edit_keys(number: Column) -> Column:
+    """Texts that two numbers share if they are one edit apart.
+
+    These are the number and all it becomes by leaving out one character. A long number instead has its beginning and its end,
+    one of which an edit leaves as it was, so that keys grow in proportion to the text.
+    """
+    length = F.length(number)
+    shorter = F.transform(
+        F.sequence(F.lit(1), length), lambda k: F.concat(F.lit("-"), F.substring(number, F.lit(1), k - 1), F.substring(number, k + 1, length)))
+    ends = F.array(F.concat(F.lit("<"), F.left(number, F.lit(LONG_NUMBER // 2))), F.concat(F.lit(">"), F.right(number, F.lit(LONG_NUMBER // 2))))
+    none = F.array().cast("array<string>")
+    whole = F.array(F.concat(F.lit("-"), number))
+    return F.array_distinct(F.concat(
+        F.when(length <= LONG_NUMBER, F.concat(whole, shorter)).otherwise(none), F.when(length >= LONG_NUMBER, ends).otherwise(none)))
+
+
+def mistyped_filings(recon: DataFrame, open_filings: DataFrame) -> DataFrame:
+    """Pairs of an invoice reported as missing and an unmatched filing whose numbers are exactly one edit apart.
+
+    Only letters and digits count, in either case. Candidates come from a join on ``_edit_keys``, so numbers are never compared
+    all with all; the edit distance then confirms them.
+    """
+    invoices = recon.filter(F.col("recon_status") == MISSING_IN_2A).select(
+        "invoice_id", "vendor_id", "gst_amount", "gstin", _bare_number("invoice_id").alias("_bare"))
+    filings = open_filings.select(
+        "invoice_number", F.col("gst_amount").alias("gst_2a_amount"), F.upper(strip_ws("supplier_gstin")).alias("_gstin"),
+        _bare_number("invoice_number").alias("_filed"))
+    left = invoices.filter(F.length("_bare") > 0).withColumn("_key", F.explode(_edit_keys(F.col("_bare"))))
+    right = filings.filter(F.length("_filed") > 0).withColumn("_key", F.explode(_edit_keys(F.col("_filed"))))
+    near = left.join(right, "_key").filter(F.levenshtein("_bare", "_filed", 1) == 1).dropDuplicates(["invoice_id", "invoice_number"])
+    return near.select(
+        "invoice_id", "invoice_number", "vendor_id", "gst_amount", "gst_2a_amount",
+        F.coalesce(F.col("gstin") == F.col("_gstin"), F.lit(False)).alias("same_supplier"))

@@ -30,7 +30,7 @@ def overview_kpis(scorecard: DataFrame, itc_summary: DataFrame, totals: DataFram
     on_time = deliveries.agg((ratio(F.sum("_on_time"), F.sum("_n")) * F.lit(100.0)).alias("v")).scalar()
     base = scorecard.agg(
         F.count(F.lit(1)).alias("vendor_count"),
-        exact_mean(F.col("composite_score"), 1).alias("avg_composite"),
+        exact_mean(F.col("composite_score")).alias("avg_composite"),
     )
     return base.select(
         "vendor_count",
@@ -57,7 +57,7 @@ def category_scores(scorecard: DataFrame) -> DataFrame:
     return (
         scorecard.filter(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(exact_mean(F.col("composite_score"), 1).alias("avg_score"))
+        .agg(exact_mean(F.col("composite_score")).alias("avg_score"))
         .orderBy(F.col("avg_score").desc(), F.col("category").asc())
     )
 

@@ -13,11 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.config import DIMENSIONS, SCORING, TIERS, WEIGHTS, ScoringRules
-from procurelens.functions import clip, exact_sum, ratio, round_half_even
+from procurelens.functions import clip, exact_sum_parts, ratio, round_half_even, whole_sum
 from procurelens.operators.ranking import ordinal_rank
 
 # --- per-invoice and per-delivery indicators -----------------------------------------------
 
+def gst_match_expr(rules: ScoringRules = SCORING) -> Column:
+    """Whether gst_2a_amount is within the relative tolerance of gst_amount; never NULL."""
+    diff = F.abs(F.col("gst_amount") - F.col("gst_2a_amount")).cast("double")
+    near = ratio(diff, F.col("gst_amount")) <= F.lit(rules.gst_match_tolerance)
+    return F.coalesce((F.col("gst_amount") != 0) & near, F.lit(False))
+
+
 def with_gst_match(invoices: DataFrame, filings: DataFrame, rules: ScoringRules = SCORING) -> DataFrame:
     """Invoices with ``gst_2a_amount`` and ``gst_matched``: a filing exists and its tax is within the relative tolerance.
 
@@ -26,12 +33,7 @@ def with_gst_match(invoices: DataFrame, filings: DataFrame, rules: ScoringRules
     """
     filed = filings.select(F.col("invoice_number"), F.col("gst_amount").alias("gst_2a_amount"))
     joined = invoices.join(filed, invoices["invoice_id"] == filed["invoice_number"], "left")
-    diff = F.abs(F.col("gst_amount") - F.col("gst_2a_amount")).cast("double")
-    matched = F.coalesce(
-        (F.col("gst_amount") != 0) & (ratio(diff, F.col("gst_amount")) <= F.lit(rules.gst_match_tolerance)),
-        F.lit(False),
-    )
-    return joined.withColumn("gst_matched", matched).drop("invoice_number")
+    return joined.withColumn("gst_matched", gst_match_expr(rules)).drop("invoice_number")
 
 
 def _count_if(cond: Column) -> Column:
@@ -57,7 +59,9 @@ def _quality_formula(avg_quality: Column, avg_defect: Column, rules: ScoringRule
 
 
 INVOICE_SUMS = ["_n", "_paid", "_late_paid", "_overdue", "_matched"]
-DELIVERY_SUMS = ["_n", "_on_time", "_fill_sum", "_fill_n", "_q_sum", "_q_n", "_d_sum", "_d_n"]
+# Counted values, their sum, and the part of it that very large values make up.
+DELIVERY_MEASURES = {"_fill": "fill_rate_pct", "_q": "quality_score", "_d": "defect_rate_pct"}
+DELIVERY_SUMS = ["_n", "_on_time"] + [f"{m}_{part}" for m in DELIVERY_MEASURES for part in ("sum", "large", "n")]
 
 
 def invoice_sum_columns(dimensions: tuple[str, ...] = ("payment_score", "gst_score")) -> list[Column]:
@@ -112,14 +116,12 @@ def invoice_dimension_scores(
 
 
 def delivery_sum_columns() -> list[Column]:
-    """The counts and exact decimal sums behind the delivery and quality scores."""
-    return [
-        F.count(F.lit(1)).alias("_n"),
-        _count_if(F.col("on_time")).alias("_on_time"),
-        exact_sum(F.col("fill_rate_pct")).alias("_fill_sum"), F.count("fill_rate_pct").alias("_fill_n"),
-        exact_sum(F.col("quality_score")).alias("_q_sum"), F.count("quality_score").alias("_q_n"),
-        exact_sum(F.col("defect_rate_pct")).alias("_d_sum"), F.count("defect_rate_pct").alias("_d_n"),
-    ]
+    """The counts and sums behind the delivery and quality scores."""
+    columns = [F.count(F.lit(1)).alias("_n"), _count_if(F.col("on_time")).alias("_on_time")]
+    for measure, source in DELIVERY_MEASURES.items():
+        exact, large = exact_sum_parts(F.col(source))
+        columns += [exact.alias(f"{measure}_sum"), large.alias(f"{measure}_large"), F.count(source).alias(f"{measure}_n")]
+    return columns
 
 
 def delivery_score_sums(deliveries: DataFrame, keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
@@ -127,10 +129,10 @@ def delivery_score_sums(deliveries: DataFrame, keys: tuple[str, ...] = ("vendor_
     return deliveries.filter(F.col("vendor_id").isNotNull()).groupBy(*keys).agg(*delivery_sum_columns())
 
 
-def _mean(total: str, count: str, default: float) -> Column:
-    """total / count as DOUBLE (one division of an exact sum), ``default`` when nothing is counted."""
-    return F.coalesce(F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count).cast("double")),
-                      F.lit(default))
+def _mean(measure: str, default: float) -> Column:
+    """A measure's sum / count as DOUBLE (one division), ``default`` when nothing is counted."""
+    total, count = whole_sum(F.col(f"{measure}_sum"), F.col(f"{measure}_large")), F.col(f"{measure}_n")
+    return F.coalesce(F.when(count > 0, total / count.cast("double")), F.lit(default))
 
 
 def delivery_scores_from_sums(sums: DataFrame, rules: ScoringRules = SCORING,
@@ -138,9 +140,9 @@ def delivery_scores_from_sums(sums: DataFrame, rules: ScoringRules = SCORING,
     on_time_rate = ratio(F.col("_on_time"), F.col("_n"))
     return sums.select(
         *keys,
-        _delivery_formula(on_time_rate, _mean("_fill_sum", "_fill_n", rules.default_fill_pct), rules).alias("delivery_score"),
-        _quality_formula(_mean("_q_sum", "_q_n", rules.default_quality),
-                         _mean("_d_sum", "_d_n", rules.default_defect_pct), rules).alias("quality_score"),
+        _delivery_formula(on_time_rate, _mean("_fill", rules.default_fill_pct), rules).alias("delivery_score"),
+        _quality_formula(_mean("_q", rules.default_quality),
+                         _mean("_d", rules.default_defect_pct), rules).alias("quality_score"),
     )
 
 

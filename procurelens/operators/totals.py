@@ -17,14 +17,14 @@ from procurelens.operators.scoring import delivery_sum_columns, invoice_sum_colu
 
 
 def supplier_totals(invoices: DataFrame, filings: DataFrame, scoring: ScoringRules = SCORING,
-                    recon: ReconRules = RECON) -> DataFrame:
-    """One row per vendor_id among the invoices, NULL included: counts, tax and spend.
+                    recon: ReconRules = RECON, keys: tuple[str, ...] = ("vendor_id",)) -> DataFrame:
+    """One row per vendor_id (or ``keys``) among the invoices, NULL included: counts, tax and spend.
 
     ``itc_at_risk`` and ``matched_count`` are those of a supplier whose GSTIN is not invalid.
     """
     matched = with_gst_match(invoices, filings, scoring).withColumn("gstin_valid", F.lit(None).cast("boolean"))
     judged = matched.withColumn("recon_status", recon_status_expr(recon)).withColumn("itc_risk_amount", itc_risk_expr())
-    return judged.groupBy("vendor_id").agg(
+    return judged.groupBy(*keys).agg(
         *invoice_sum_columns(),
         F.sum("gst_amount").alias("itc_claimed"),
         F.sum("itc_risk_amount").alias("itc_at_risk"),

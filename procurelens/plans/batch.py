@@ -11,7 +11,7 @@ import datetime as _dt
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from procurelens.config import OUTPUTS, RAW_TABLES, REQUIRED_COLUMNS
 from procurelens.functions import ratio
-from procurelens.operators import cleaning, reconciliation, risk, scoring
+from procurelens.operators import cleaning, history, reconciliation, risk, scoring
 from procurelens.sources import landing
+from procurelens.sources.commits import Tables
+from procurelens.sources.monthly import months, publish_by_month
 from procurelens.sources.storage import (
     is_published,
     latest_version,
@@ -239,3 +241,49 @@ def load_or_build(spark: SparkSession, raw_folder: str, out_folder: str,
         [(t, df.count(), rebuilt) for t, df in tables.items()], "table_name string, row_count bigint, rebuilt boolean"
     )
     return tables, status
+
+
+# --- tables that stay between runs -------------------------------------------------------------
+
+# The date column by whose month each table is published.
+MONTHLY = {"invoices": "invoice_date", "gstr2a": "invoice_date", "deliveries": "promised_date", "gst_recon": "invoice_date"}
+
+
+def publish_monthly_tables(spark: SparkSession, tables: dict[str, DataFrame], out_folder: str) -> DataFrame:
+    """Publish ``tables`` as folders by month, exchanging only months that changed; returns (table_name, month, row_count)."""
+    counts = []
+    for name, date_column in MONTHLY.items():
+        changed = publish_by_month(tables[name], out_folder, name, date_column)
+        logger.info("%s: %d months changed", name, len(changed))
+        counts.append(months(spark, out_folder, name).select(F.lit(name).alias("table_name"), "month", "row_count"))
+    return counts[0].union(counts[1]).union(counts[2]).union(counts[3])
+
+
+def add_scorecard_snapshots(spark: SparkSession, raw_folder: str, out_folder: str,
+                            dates: Sequence[_dt.date | str] | None = None) -> DataFrame:
+    """Add snapshots of the scorecard to the history kept in ``out_folder``; return the whole history.
+
+    By default there is one for the last day of every month in which an invoice record landed. Dates that the history has are
+    left out; others must be later than those. Closed rows are never written again: a run adds those it closes and replaces the
+    open ones, both in one commit.
+    """
+    records = {kind: read_raw(spark, raw_folder, kind) for kind in RAW_TABLES}
+    days = [_as_date(d) for d in dates] if dates is not None else history.month_ends(records["invoices"])
+    tables = Tables.open(spark, out_folder)
+    if "current" not in tables:
+        columns = "vendor_id string, valid_from date, valid_to date, is_current boolean, " + ", ".join(
+            f"{c} {'string' if c == 'tier' else 'double'}" for c in history.TRACKED) + ", previous_tier string"
+        for name in ("current", "closed"):
+            tables.declare(name, columns)
+    added = [_dt.date.fromisoformat(d) for d in tables.notes.get("snapshots", "").split(",") if d]
+    new = sorted(set(days).difference(added))
+    if new and added and new[0] < added[-1]:
+        raise ValueError(f"the history already goes up to {added[-1]}; {new[0]} is earlier and not in it")
+    if new:
+        snapshots = history.scorecard_snapshots(records["vendors"], records["invoices"], records["deliveries"], records["gstr2a"], new)
+        rows = history.extend_history(tables.read("current"), snapshots).persist()
+        tables.append("closed", rows.filter(~F.col("is_current")))
+        tables.replace("current", rows.filter("is_current"))
+        tables.commit(snapshots=",".join(map(str, added + new)))
+        rows.unpersist()
+    return tables.read("closed").unionByName(tables.read("current"))

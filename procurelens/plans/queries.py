@@ -9,12 +9,13 @@ session's shared checkpoint folder is used.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.config import FLAGS, RAW_TABLES, SCORING
-from procurelens.operators import analytics, cleaning, controls, linking, reconciliation, reports, risk, scoring
+from procurelens.operators import analytics, cleaning, controls, linking, reconciliation, reports, risk, scoring, suppliers
 from procurelens.operators.dedup import keep_first
 from procurelens.plans import batch
 from procurelens.plans.inputs import CleanInputs
@@ -466,6 +467,40 @@ def risk_flag_alerts(spark: SparkSession, folder: str, since: _dt.date | str = "
     return risk.flag_changes(before, after)
 
 
+def mistyped_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched filings whose number is one typing error away from an invoice reported as missing."""
+    ci = _shared_inputs(spark, folder)
+    return controls.mistyped_filings(ci.recon, analytics.unmatched_filings(ci.gstr2a, ci.invoices))
+
+
+def payment_time_curve(spark: SparkSession, folder: str, as_of: AsOf = None) -> DataFrame:
+    """The share of each supplier's invoices still unpaid after each number of days, open invoices counted fairly."""
+    return analytics.payment_time_curve(_inputs(spark, folder, as_of).invoices, as_of)
+
+
+def spend_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, invoices and estimated purchase orders by category, state and month, with all subtotals."""
+    ci = _inputs(spark, folder)
+    return analytics.spend_subtotals(ci.invoices, ci.vendors)
+
+
+# --- the supplier master -------------------------------------------------------------------------
+
+def vendor_record_at_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice with the supplier record in force on its date, later corrections not yet counted."""
+    return suppliers.vendor_record_at_invoice(_inputs(spark, folder).invoices, read_raw(spark, folder, "vendors"))
+
+
+def gstin_check_character(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each supplier's GSTIN has the check character that its other characters demand."""
+    return suppliers.gstin_check_character(_inputs(spark, folder).vendors)
+
+
+def similar_vendor_names(spark: SparkSession, folder: str, threshold: float = 0.6) -> DataFrame:
+    """Suppliers that may be registered more than once, under equal or similar names."""
+    return suppliers.similar_vendor_names(_shared_inputs(spark, folder).vendors, threshold)
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 def ingest_job(spark: SparkSession, folder: str, out_folder: str | None = None, as_of: AsOf = None) -> DataFrame:
@@ -484,3 +519,16 @@ def load_or_build(spark: SparkSession, folder: str, out_folder: str | None = Non
     """Build the outputs when any is missing, else read them; rows per report table."""
     out = out_folder or new_work_folder(spark, "reports")
     return batch.load_or_build(spark, folder, out, as_of)[1]
+
+
+def publish_monthly_tables(spark: SparkSession, folder: str, out_folder: str | None = None, as_of: AsOf = None) -> DataFrame:
+    """Publish invoices, filings, deliveries and reconciliation as folders by month; rows per table and month."""
+    ci = _shared_inputs(spark, folder, as_of)
+    tables = {"invoices": ci.invoices, "gstr2a": ci.gstr2a, "deliveries": ci.deliveries, "gst_recon": ci.recon}
+    return batch.publish_monthly_tables(spark, tables, out_folder or new_work_folder(spark, "monthly"))
+
+
+def vendor_scorecard_history(spark: SparkSession, folder: str, out_folder: str | None = None,
+                             dates: Sequence[_dt.date | str] | None = None) -> DataFrame:
+    """Every supplier's scores and tier over time, one row per run of equal snapshots."""
+    return batch.add_scorecard_snapshots(spark, folder, out_folder or new_work_folder(spark, "history"), dates)

@@ -21,28 +21,30 @@ SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "v-"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that a path belongs to, and the path, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def path_size(spark: SparkSession, path: str) -> int:
     """Total bytes under ``path`` (a file or a folder), from the file system's own summary."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
-def _child_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _hadoop_path(spark, path)
+def _children(spark: SparkSession, path: str, files: bool = False) -> list[str]:
+    """Names of the folders (or files) in a folder, in ascending order."""
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory() != files)
 
 
 def table_root(folder: str, name: str) -> str:
@@ -60,7 +62,7 @@ def latest_version(spark: SparkSession, folder: str, name: str, before_tag: int
     Only versions tagged from ``from_tag`` to below ``before_tag`` count, and only those of ``run`` if given.
     """
     root = table_root(folder, name)
-    for d in reversed(_child_dirs(spark, root)):
+    for d in reversed(_children(spark, root)):
         if (
             d.startswith(VERSION_PREFIX)
             and from_tag <= _version_tag(d)
@@ -98,13 +100,13 @@ def read_published(spark: SparkSession, folder: str, name: str, run: str | None
 
 def note(spark: SparkSession, folder: str, text: str) -> None:
     """Leave a short text in ``folder``, as the name of an empty folder: there at once or not at all."""
-    fs, p = _hadoop_path(spark, f"{folder}/{text}")
+    fs, p = hadoop_path(spark, f"{folder}/{text}")
     fs.mkdirs(p)
 
 
-def notes(spark: SparkSession, folder: str) -> list[str]:
-    """The texts left in ``folder``, in ascending order."""
-    return _child_dirs(spark, folder)
+def notes(spark: SparkSession, folder: str, files: bool = False) -> list[str]:
+    """The texts left in ``folder`` as names of folders, or of files, in ascending order."""
+    return _children(spark, folder, files)
 
 
 def first_tag(spark: SparkSession, checkpoint: str) -> int:

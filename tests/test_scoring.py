@@ -135,3 +135,10 @@ def test_scorecard_defaults_inactive_vendor_and_ranks_ties_by_id(spark):
     assert [r.rank for r in card] == [1, 2, 3, 4]
     assert all(r.composite_score == 50.0 and r.tier == "Poor" for r in card)
     assert all(r.payment_score == r.delivery_score == r.quality_score == r.gst_score == 50.0 for r in card)
+
+
+@pytest.mark.parametrize(("ratings", "score"), [((4.0, 1e27), 100.0), ((9e25, 9e25), 100.0), ((1e308, 1e308), 100.0), ((4.0, 5.0), 93.0)])
+def test_very_large_ratings_count_and_stop_nothing(spark, ratings, score):
+    rated = deliveries(spark, quality=ratings, defects=(0.0, 0.0))
+    assert only(scoring.quality_score(rated), "quality_score") == pytest.approx(score)
+    assert only(scoring.quality_score(rated.repartition(2)), "quality_score") == pytest.approx(score)
