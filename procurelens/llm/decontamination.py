@@ -3,7 +3,8 @@
 An item may differ by some edits (bytes inserted, deleted or replaced, after Unicode case folding and
 with one space between words). It is cut into one piece more than that, so at least one piece stays
 whole in any copy. The first PIECE bytes of all pieces are looked up at every position of every
-document; each hit is verified around its place with Myers' bit-parallel edit distance.
+document; each hit is verified around its place with Myers' bit-parallel edit distance. Items too short
+for a piece are found as exact copies that begin and end with a word.
 
 Items go to the tasks in lots of bounded size; each lot reads all documents.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.llm.text import Words, slices, window_hashes
+from procurelens.llm.text import SPACE, Words, slices, window_hashes
 
 PIECE = 16
 LOT_BYTES = 4 << 20
@@ -66,6 +67,10 @@ class Pieces:
         self.hashes, self.item, self.offset = hashes[order], self.item[order], self.offset[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self._slot(self.hashes)] = True
+        self.short: dict[int, dict[bytes, list[int]]] = {}
+        for n, item in enumerate(self.items):
+            if 0 < len(item) < PIECE:
+                self.short.setdefault(len(item), {}).setdefault(item, []).append(n)
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -92,8 +97,21 @@ class Pieces:
             needed = 0 if item in around else edits(item, around)
             if needed <= budget and (known is None or needed < known):
                 best[r, n] = needed
+        best.update(dict.fromkeys(self._find_short(text, bounds), 0))
         return [(r, n, e) for (r, n), e in best.items()]
 
+    def _find_short(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(row, item) of every short item that stands between words."""
+        edge = (text == SPACE) | (text == 0)
+        begins = np.concatenate([[True], edge[:-1]])
+        for length, items in self.short.items():
+            wanted = window_hashes(np.frombuffer(b"".join(items), np.uint8), length)[::length]
+            found = np.isin(window_hashes(text, length), wanted)
+            found = found[: len(text) - length] & begins[: len(text) - length] & edge[length:]
+            for at in np.flatnonzero(found).tolist():
+                for n in items.get(text[at : at + length].tobytes(), ()):
+                    yield int(np.searchsorted(bounds, at, "right")) - 1, n
+
 
 def _lots(items: DataFrame) -> Iterator[tuple[list, list]]:
     ids, texts, size = [], [], 0
@@ -110,8 +128,8 @@ def _lots(items: DataFrame) -> Iterator[tuple[list, list]]:
 def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """One row for each benchmark item that a document holds: the document's id, the item's id and edits.
 
-    An item of n bytes may differ by n // PIECE - 1 edits. Items under PIECE bytes, empty and null ones are too
-    short to tell from chance and match nothing, as do empty and null documents. Repeated rows match each.
+    An item of n bytes may differ by n // PIECE - 1 edits. One under PIECE bytes has to stand between words as it is.
+    Empty and null items match nothing, as do empty and null documents. Repeated rows match each.
     """
     sc = docs.sparkSession.sparkContext
     ids = docs.schema[id_column].dataType.simpleString(), items.schema[item_column].dataType.simpleString()

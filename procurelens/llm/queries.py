@@ -91,8 +91,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archived(table(spark, folder, "pages"), new_work_folder(spark, "archives"))
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
-    """Write token files of ``docs`` to a new shared folder and read them back."""
+def tokenized(docs: DataFrame, shuffled: bool = False) -> DataFrame:
+    """Write token files of ``docs`` to a new shared folder, by id or shuffled, and read them back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     target = new_work_folder(docs.sparkSession, "tokens")
-    return token_files.read_tokens(token_files.write_tokens(docs, target, tokenizer, END_OF_DOCUMENT))
+    return token_files.read_tokens(token_files.write_tokens(docs, target, tokenizer, END_OF_DOCUMENT, shuffled=shuffled))

@@ -1,6 +1,6 @@
 """Token ids as flat binary files that training jobs memory-map.
 
-Documents are range-partitioned and sorted by id; each partition writes one shard of three
+Documents are range-partitioned and sorted by id, or shuffled; each partition writes one shard of three
 little-endian files: ``.tokens`` (unsigned ids end to end, 16 bits wide when the vocabulary
 allows, else 32), ``.offsets`` (64-bit token positions, one more than documents) and ``.ids``
 (64-bit document ids). A shard's base in the whole corpus is the prefix sum of the shards
@@ -130,12 +130,15 @@ def _shard_writer(folder: str, tokenizer, dtype: str, end_id: int) -> Callable:
     return write
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text",
+                 shuffled: bool = False) -> DataFrame:
     """Write every text's token ids, each followed by ``end_id``, to ``folder`` (a URI all executors reach).
 
     Returns the index of the shards: folder, shard, docs, tokens, base (tokens in the shards before it) and the
     ids' dtype. A null text counts as empty; rows with a null id are left out, since ids order the files; rows
-    that repeat an id are all written; an empty table gives empty shards.
+    that repeat an id are all written; an empty table gives empty shards. With ``shuffled``, rows follow in random order
+    instead, the same in every run over the same files: any stretch then has all sources in about their shares, and repeated
+    documents stand apart.
     """
     from tokenizers import Tokenizer
 
@@ -145,11 +148,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
     spark = docs.sparkSession
     store, root = _open(folder)
     store.create_dir(root)
+    place = F.xxhash64(id_column, F.monotonically_increasing_id()) if shuffled else F.col(id_column).cast("long")
     rows = (
         docs.filter(F.col(id_column).isNotNull())
-        .select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
-        .sortWithinPartitions("id")
+        .select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"), place.alias("place"))
+        .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "place")
+        .sortWithinPartitions("place")
+        .select("id", "text")
     )
     write = _shard_writer(folder, spark.sparkContext.broadcast(text), dtype, end_id)
     shards = staged(rows.mapInArrow(write, "shard long, docs long, tokens long"), "shards")

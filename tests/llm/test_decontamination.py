@@ -47,10 +47,19 @@ def test_planted_items(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string").withColumns({"id": F.lit("x"), "item_id": F.lit("y")})
     benchmark = spark.createDataFrame(items, "item_id long, text string").withColumn("doc_id", F.lit(1))
     got = sorted(tuple(r) for r in find_items(table, benchmark).collect())
-    assert got == sorted(expected + [(999, 0, 0)] * 2)
+    assert got == sorted(expected + [(999, 0, 0)] * 2 + [(-4, 92, 0)])
     assert find_items(table.limit(0), benchmark).collect() == [] == find_items(table, benchmark.limit(0)).collect()
 
 
+def test_short_items_between_words(spark):
+    """Made-up questions of a few words, asked alone, inside a text, at its ends and as part of longer words."""
+    items = spark.createDataFrame([(0, "What is 2+2?"), (1, "2+2?"), (2, "É"), (3, "a b"), (4, "What  is 2+2?"), (5, "fifteen letters")], "item_id int, text string")
+    texts = ["Tell me:\nwhat IS  2+2? Now.", "what is 2+2?", "2+2? what is", "awhat is 2+2?b", "é", "éé a ba b", "a b", "", None, "a", "b a", "so fifteen letters"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [(0, 0), (0, 1), (0, 4), (1, 0), (1, 1), (1, 4), (2, 1), (4, 2), (6, 3), (11, 5)]
+    assert sorted(tuple(r) for r in find_items(docs, items).collect()) == [(*pair, 0) for pair in want]
+
+
 def test_capitals_with_accents_cost_no_edits(spark):
     """Made-up items in French, German and Greek, copied whole in capitals."""
     texts = ["été répété à côté, où l'élève préféré a créé très tôt une épée dorée", "Größe, Füße und Maße: süße Grüße aus der Straße über große Flüsse",
@@ -65,4 +74,7 @@ def test_whole_copies_in_a_table(spark, data_root, plain_words):
     got = {(r.doc_id, r.item_id) for r in find_items(docs, items).collect()}
     texts = {r.doc_id: " ".join(plain_words(r.text)) for r in docs.collect()}
     whole = {(d, r.item_id) for r in items.collect() for d, t in texts.items() if " ".join(plain_words(r.text)) in t}
-    assert whole and whole <= got and len(got) <= len(whole) + 3
+    assert whole and whole <= got
+    bodies = {r.item_id: " ".join(r.text.casefold().split()).encode() for r in items.collect()}
+    for d, n in got - whole:
+        assert edits(bodies[n], texts[d].casefold().encode()) <= len(bodies[n]) // PIECE - 1
