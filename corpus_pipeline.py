@@ -17,8 +17,8 @@ COPY_PERCENT = 80
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return quality.keep_good(docs, queries.quality_voters(spark, folder), queries.QUALITY_LIMIT)
+    """Drop documents that the quality classifier rejects, and those without a word."""
+    return quality.keep_good(docs.filter(F.col("text").rlike(mixing.WORD)), queries.quality_voters(spark, folder), queries.QUALITY_LIMIT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the documents' token ids as flat binary files."""
-    return queries.tokenized(docs)
+    """Write the documents' token ids as flat binary files, shuffled, so that sources and repeats are spread evenly."""
+    return queries.tokenized(docs, shuffled=True)
 
 
 STAGES = [
