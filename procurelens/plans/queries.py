@@ -43,10 +43,8 @@ def _spend_inputs(spark: SparkSession, folder: str, as_of: AsOf) -> CleanInputs:
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_folder: str | None) -> DataFrame:
-    """Publish an output table and return what was written, in the table's order if it has one."""
-    path = batch.publish_table(spark, df, out_folder or new_work_folder(spark, "tables"), name)
-    rows = spark.read.parquet(path)
-    return rows.orderBy(*batch.WRITE_ORDER[name]()) if name in batch.WRITE_ORDER else rows
+    """Publish an output table, in its order if it has one, and return what was written."""
+    return spark.read.parquet(batch.publish_table(spark, df, out_folder or new_work_folder(spark, "tables"), name))
 
 
 # --- sources -------------------------------------------------------------------------------
