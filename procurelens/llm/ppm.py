@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.llm.staging import staged
-from procurelens.llm.text import Lookup, Words, row_sums, slices, tally
+from procurelens.llm.text import Lookup, Words, release_memory, row_sums, slices, tally
 
 ORDER = 5
 BLOCK_ROWS_BITS = 13
+RUN_BYTES = 1 << 17
 SUBTREES = 1024
 _BYTE = np.uint64(8)
 _WORD_BIT = np.uint64(1 << 63)
@@ -81,7 +82,7 @@ def _needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield from merged()
                 found = []
             block = batch["block"][a].as_py()
-            for part in slices(batch.slice(a, b - a)):
+            for part in slices(batch.slice(a, b - a), limit=RUN_BYTES):
                 for learn in (True, False):
                     rows = part.filter(part["learn"] if learn else pc.invert(part["learn"]))
                     if rows.num_rows:
@@ -89,10 +90,12 @@ def _needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         for keys in (word_keys(words)[0], run_keys(words)[0]):
                             keys, counts = tally(keys)
                             found.append((keys, counts if learn else np.zeros_like(counts)))
-            if len(found) > 24:
-                found = [tally(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]))]
+                if len(found) > 20:
+                    found = [tally(np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found]))]
     if found:
         yield from merged()
+    found.clear()
+    release_memory()
 
 
 def log_probabilities(keys: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -191,7 +194,7 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         table = Lookup(known["key"].to_numpy(), known["value"].to_numpy())
         out = []
-        for part in slices(rows):
+        for part in slices(rows, limit=RUN_BYTES):
             found = Words(part["text"])
             keys, bounds = word_keys(found)
             c = table.get(keys, 0.0)
@@ -210,6 +213,8 @@ def score_texts(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_
                     }
                 )
             )
+        del table, rows, known
+        release_memory()
         return pa.concat_tables(out)
 
     schema = (

@@ -7,6 +7,7 @@ column at once, so no Python object is made per word or character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -193,6 +194,14 @@ class Lookup:
         return found
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a Python worker lives on and waits beside the next stages' workers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only GNU's C library has it
+    if trim:
+        trim(0)
+
+
 def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The sum of each row's values; 0 for a row without any."""
     total = np.zeros(len(rows) - 1, values.dtype)
