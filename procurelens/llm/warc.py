@@ -29,6 +29,7 @@ from procurelens.llm.text import slices
 SHARED_PAYLOAD = 1000
 PART_BYTES = 8 << 20
 HEADER_BYTES = 1 << 16
+FIRST_READ = 1 << 11
 RECORD_ID = "urn:page:"
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -135,7 +136,7 @@ def _successors(data: bytes, places: list[int]) -> list[tuple[int, int] | None]:
 
 def _header_at(file, at: int, size: int) -> tuple[bytes, tuple[int, int] | None]:
     """What stands at a place, read as far as its header goes, and its successor."""
-    window = HEADER_BYTES
+    window = FIRST_READ
     while True:
         data = file.read_at(min(window, size - at), at)
         if not _MAGIC.match(data):
