@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -60,6 +61,10 @@ def test_monthly_tables_hold_the_current_rows(spark, sf0001):
             assert sum(r.row_count for r in counts if r.table_name == name) == len(read)
     assert len({(r.table_name, r.month) for r in counts}) == len(counts)
     assert batch.publish_by_month(tables["invoices"], out, "invoices", "invoice_date") == []
+    month = Path(out.removeprefix("file:"), "invoices", "month=2024-03-01")
+    month.rename(month.parent.parent / "taken")  # as if an exchange had stopped between its two renames
+    assert batch.publish_by_month(tables["invoices"], out, "invoices", "invoice_date") == [month.name]
+    assert sum(r.row_count for r in batch.months(spark, out, "invoices").collect()) == tables["invoices"].count()
     changed = batch.publish_by_month(tables["invoices"].filter("invoice_id != 'none' OR invoice_id IS NULL").limit(0), out, "invoices", "invoice_date")
     assert len(changed) == len({r.month for r in counts if r.table_name == "invoices"})
     assert batch.months(spark, out, "invoices").collect() == []
