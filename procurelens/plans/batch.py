@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from procurelens.config import OUTPUTS, RAW_TABLES, REQUIRED_COLUMNS
 from procurelens.functions import ratio
-from procurelens.operators import cleaning, history, reconciliation, risk, scoring
+from procurelens.operators import cleaning, credit_ledger, history, reconciliation, risk, scoring
+from procurelens.session import new_work_folder
 from procurelens.sources import landing
 from procurelens.sources.commits import Tables
 from procurelens.sources.monthly import months, publish_by_month
@@ -33,6 +34,7 @@ from procurelens.sources.storage import (
     read_published,
     table_root,
 )
+from procurelens.sources.supplier_files import FOLDER, folder_name, write_supplier_files
 from procurelens.sources.tables import read_raw, table_path
 
 logger = logging.getLogger(__name__)
@@ -259,6 +261,15 @@ def publish_monthly_tables(spark: SparkSession, tables: dict[str, DataFrame], ou
     return counts[0].union(counts[1]).union(counts[2]).union(counts[3])
 
 
+def _new_dates(tables: Tables, note: str, days: Sequence[_dt.date]) -> tuple[list[_dt.date], str]:
+    """Those of ``days`` that the tables' note doesn't list yet, and the note with them; they have to be later than the others."""
+    added = [_dt.date.fromisoformat(d) for d in tables.notes.get(note, "").split(",") if d]
+    new = sorted(set(days).difference(added))
+    if new and added and new[0] < added[-1]:
+        raise ValueError(f"the tables already go up to {added[-1]}; {new[0]} is earlier and not in them")
+    return new, ",".join(map(str, added + new))
+
+
 def add_scorecard_snapshots(spark: SparkSession, raw_folder: str, out_folder: str,
                             dates: Sequence[_dt.date | str] | None = None) -> DataFrame:
     """Add snapshots of the scorecard to the history kept in ``out_folder``; return the whole history.
@@ -275,15 +286,48 @@ def add_scorecard_snapshots(spark: SparkSession, raw_folder: str, out_folder: st
             f"{c} {'string' if c == 'tier' else 'double'}" for c in history.TRACKED) + ", previous_tier string"
         for name in ("current", "closed"):
             tables.declare(name, columns)
-    added = [_dt.date.fromisoformat(d) for d in tables.notes.get("snapshots", "").split(",") if d]
-    new = sorted(set(days).difference(added))
-    if new and added and new[0] < added[-1]:
-        raise ValueError(f"the history already goes up to {added[-1]}; {new[0]} is earlier and not in it")
+    new, noted = _new_dates(tables, "snapshots", days)
     if new:
         snapshots = history.scorecard_snapshots(records["vendors"], records["invoices"], records["deliveries"], records["gstr2a"], new)
         rows = history.extend_history(tables.read("current"), snapshots).persist()
         tables.append("closed", rows.filter(~F.col("is_current")))
         tables.replace("current", rows.filter("is_current"))
-        tables.commit(snapshots=",".join(map(str, added + new)))
+        tables.commit(snapshots=noted)
         rows.unpersist()
     return tables.read("closed").unionByName(tables.read("current"))
+
+
+def close_credit_ledger(spark: SparkSession, raw_folder: str, out_folder: str, dates: Sequence[_dt.date | str] | None = None) -> DataFrame:
+    """Add closings to the ledger of claimable tax credit kept in ``out_folder``; return the whole ledger.
+
+    By default every month in which an invoice record landed is closed on its last day. Closings that the ledger has are left
+    out; others must be later than those. Rows of earlier closings are never changed.
+    """
+    records = {kind: read_raw(spark, raw_folder, kind) for kind in RAW_TABLES}
+    days = [_as_date(d) for d in dates] if dates is not None else history.month_ends(records["invoices"])
+    tables = Tables.open(spark, out_folder)
+    if "ledger" not in tables:
+        tables.declare("ledger", credit_ledger.LEDGER_SCHEMA)
+    new, noted = _new_dates(tables, "closings", days)
+    if new:
+        tables.append("ledger", credit_ledger.credit_changes(records["vendors"], records["invoices"], records["gstr2a"], tables.read("ledger"), new))
+        tables.commit(closings=noted)
+    return tables.read("ledger")
+
+
+CHASE_COLUMNS = ["invoice_id", "invoice_date", "gst_amount", "gst_2a_amount", "recon_status", "itc_risk_amount"]
+
+
+def supplier_chase_files(spark: SparkSession, recon: DataFrame, vendors: DataFrame, out_folder: str) -> DataFrame:
+    """Write each known supplier a CSV file of its invoices with tax credit at risk, largest first; return one row per file.
+
+    The files are below ``<out_folder>/supplier_chase_files``, where those of the run before are exchanged as a whole.
+    """
+    work = new_work_folder(spark, "at_risk")
+    known = vendors.select("vendor_id").filter(F.col("vendor_id").isNotNull())
+    recon.filter("itc_risk_amount > 0").select("vendor_id", *CHASE_COLUMNS).join(known, "vendor_id", "left_semi").write.parquet(work)
+    at_risk = spark.read.parquet(work)
+    files = write_supplier_files(at_risk, "vendor_id", CHASE_COLUMNS, reconciliation.recon_order(), out_folder, "supplier_chase_files")
+    sums = at_risk.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("open_invoices"), F.sum("itc_risk_amount").alias("itc_at_risk"))
+    return sums.join(vendors.select("vendor_id", "vendor_name", "contact_email"), "vendor_id").withColumn(FOLDER, folder_name(F.col("vendor_id"))).join(
+        files, FOLDER).select("vendor_id", "vendor_name", "contact_email", "file_path", "open_invoices", "itc_at_risk")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.config import FLAGS, RAW_TABLES, SCORING
-from procurelens.operators import analytics, cleaning, controls, linking, reconciliation, reports, risk, scoring, suppliers
+from procurelens.operators import analytics, cleaning, controls, forecast, linking, reconciliation, reports, risk, scoring, suppliers
 from procurelens.operators.dedup import keep_first
 from procurelens.plans import batch
 from procurelens.plans.inputs import CleanInputs
@@ -482,6 +482,11 @@ def spend_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.spend_subtotals(ci.invoices, ci.vendors)
 
 
+def late_delivery_forecast(spark: SparkSession, folder: str, cutoff: _dt.date | str = "2024-12-31") -> DataFrame:
+    """How likely each delivery promised after ``cutoff`` is to arrive late, judged by records landed by then."""
+    return forecast.late_delivery_forecast(read_raw(spark, folder, "deliveries"), cutoff)
+
+
 # --- the supplier master -------------------------------------------------------------------------
 
 def vendor_record_at_invoice(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,3 +535,15 @@ def vendor_scorecard_history(spark: SparkSession, folder: str, out_folder: str |
                              dates: Sequence[_dt.date | str] | None = None) -> DataFrame:
     """Every supplier's scores and tier over time, one row per run of equal snapshots."""
     return batch.add_scorecard_snapshots(spark, folder, out_folder or new_work_folder(spark, "history"), dates)
+
+
+def itc_claim_ledger(spark: SparkSession, folder: str, out_folder: str | None = None,
+                     dates: Sequence[_dt.date | str] | None = None) -> DataFrame:
+    """When each invoice's tax credit became claimable and when it stopped being so, by monthly closing."""
+    return batch.close_credit_ledger(spark, folder, out_folder or new_work_folder(spark, "ledger"), dates)
+
+
+def supplier_chase_files(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """A CSV file for each supplier of its invoices with tax credit at risk, to be sent to it; one row per file."""
+    ci = _inputs(spark, folder)
+    return batch.supplier_chase_files(spark, ci.recon, ci.vendors, out_folder or new_work_folder(spark, "letters"))

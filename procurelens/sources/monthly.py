@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.sources.storage import hadoop_path, notes, path_exists
+from procurelens.sources.storage import hadoop_path, move_into, notes, path_exists
 
 MONTH = "month"
 STAGED, SUPERSEDED = "_staged", "_superseded"
@@ -48,20 +48,13 @@ def publish_by_month(rows: DataFrame, folder: str, name: str, date_column: str)
     fs.mkdirs(root)
     for month in changed:
         if month in published:
-            _move(spark, f"{table}/{month}", old)
+            move_into(spark, f"{table}/{month}", old)
         if month in new:
-            _move(spark, f"{staged}/{month}", table)
+            move_into(spark, f"{staged}/{month}", table)
     fs.delete(hadoop_path(spark, f"{folder}/{STAGED}/{run}")[1], True)  # this run's copy of months that stay as they are
     return changed
 
 
-def _move(spark: SparkSession, path: str, into: str) -> None:
-    fs, source = hadoop_path(spark, path)
-    fs.mkdirs(hadoop_path(spark, into)[1])
-    if not fs.rename(source, hadoop_path(spark, f"{into}/{source.getName()}")[1]):
-        raise OSError(f"could not move {path} into {into}")
-
-
 def months(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows per month as published: month (its first day, or null) and row_count."""
     path = f"{folder}/{name}"

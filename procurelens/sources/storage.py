@@ -39,6 +39,14 @@ def path_size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
+def move_into(spark: SparkSession, path: str, into: str) -> None:
+    """Move a folder into another one, by a rename."""
+    fs, source = hadoop_path(spark, path)
+    fs.mkdirs(hadoop_path(spark, into)[1])
+    if not fs.rename(source, hadoop_path(spark, f"{into}/{source.getName()}")[1]):
+        raise OSError(f"could not move {path} into {into}")
+
+
 def _children(spark: SparkSession, path: str, files: bool = False) -> list[str]:
     """Names of the folders (or files) in a folder, in ascending order."""
     fs, p = hadoop_path(spark, path)
