@@ -1,10 +1,12 @@
 """Find secrets in texts: three rules, and a character network for what the rules miss.
 
 Candidates are long unbroken runs with letters and digits. A convolutional network reads each with
-its surroundings, a longer one in overlapping windows of which the likeliest counts: filters over five characters, their strongest response before and inside the
-run, and a weighted sum of those. It learns from labelled findings, half of the positive ones with
-their surroundings blanked, so that the run itself counts too. Its outputs are calibrated on
-findings kept aside, and the threshold is the highest that still recalls RECALL of those.
+its surroundings, a longer one in overlapping windows of which the likeliest counts: filters over
+five characters, their strongest response before and inside the run, and a weighted sum of those.
+It learns from labelled findings, and from the positive ones with what stands before harmless ones,
+so that the run itself counts too. Without any, it learns from made-up credentials of many kinds, and from harmless runs
+that resemble them, set between pieces of the texts. Its outputs are calibrated on findings kept
+aside, and the threshold is the highest that still recalls RECALL of those.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procurelens.llm.credentials import examples
 from procurelens.llm.staging import staged
 from procurelens.llm.text import slices
 
@@ -30,6 +33,7 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+
 BEFORE, INSIDE, WIDTH, FILTERS = 24, 40, 5, 16
 RECALL = 0.98
 MAX_FINDINGS = 4000
+CONTEXTS, CONTEXT_LENGTH = 1000, 64
 
 
 def rule_spans(text: str) -> list[tuple[int, int, int]]:
@@ -57,26 +61,25 @@ def window_starts(start: int, end: int) -> range:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            spans, candidates = [], []
+            spans, candidates, contexts = [], [], []
             for text in part["text"].to_pylist():
                 own = rule_spans(text)
+                contexts.append(text[len(text) // 2 :][:CONTEXT_LENGTH])
                 spans.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
                 candidates.append(
                     [
-                        {"start": m.start(), "end": m.end(), "window": window(text, m.start(), at), "label": any(s < min(m.end(), at + INSIDE) and e > at for s, _, e in own)}
+                        {"start": m.start(), "end": m.end(), "window": window(text, m.start(), at), "known": any(s < min(m.end(), at + INSIDE) and e > at for s, _, e in own)}
                         for m in _CANDIDATE.finditer(text)
                         for at in window_starts(*m.span())
                     ]
                 )
-            yield pa.record_batch({"id": part["id"], "spans": pa.array(spans, _SPANS), "candidates": pa.array(candidates, _CANDIDATES)})
+            yield pa.record_batch({"id": part["id"], "spans": pa.array(spans, _SPANS), "context": pa.array(contexts, pa.string()), "candidates": pa.array(candidates, _CANDIDATES)})
 
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "kind": pa.int64(), "end": pa.int64()}))
-_CANDIDATES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "window": pa.string(), "label": pa.bool_()}))
-_SCHEMA = (
-    "spans array<struct<start: long, kind: long, end: long>>, "
-    "candidates array<struct<start: long, end: long, window: string, label: boolean>>"
-)
+_CANDIDATES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "window": pa.string(), "known": pa.bool_()}))
+_SPANS_SCHEMA = "spans array<struct<start: long, kind: long, end: long>>"
+_SCHEMA = f"{_SPANS_SCHEMA}, context string, candidates array<struct<start: long, end: long, window: string, known: boolean>>"
 
 
 class CharacterNetwork:
@@ -105,9 +108,10 @@ class CharacterNetwork:
     def fit(self, codes: np.ndarray, labels: np.ndarray, rounds: int = 400, size: int = 256, rate: float = 0.05) -> CharacterNetwork:
         """Learn from three quarters of the findings; calibrate and set the threshold on the others."""
         draw = np.random.default_rng(2)
-        blanked = codes[labels > 0].copy()
-        blanked[:, :BEFORE] = 0
-        codes, labels = np.concatenate([codes, blanked]), np.concatenate([labels, np.ones(len(blanked))])
+        moved, harmless = codes[labels > 0].copy(), codes[labels == 0, :BEFORE]
+        if len(harmless):
+            moved[:, :BEFORE] = harmless[draw.integers(len(harmless), size=len(moved))]
+        codes, labels = np.concatenate([codes, moved]), np.concatenate([labels, np.ones(len(moved))])
         order = draw.permutation(len(codes))
         aside, used = order[: len(order) // 4], order[len(order) // 4 :]
         groups = [used[labels[used] == k] for k in (0, 1)]
@@ -147,24 +151,39 @@ def learn(findings: DataFrame) -> CharacterNetwork:
     return CharacterNetwork().fit(CharacterNetwork.codes([r[0] for r in rows]), np.array([float(r[1]) for r in rows]))
 
 
+def learn_made_up(contexts: list[str], **options) -> CharacterNetwork:
+    """A network from made-up examples between pieces of text: MAX_FINDINGS credentials and as many harmless runs."""
+    windows = [
+        (window(before + run + after, len(before), at), float(secret))
+        for before, run, after, secret in examples(contexts, 2 * MAX_FINDINGS, **options)
+        for at in window_starts(len(before), len(before) + len(run))
+    ]
+    return CharacterNetwork().fit(CharacterNetwork.codes([w for w, _ in windows]), np.array([label for _, label in windows]))
+
+
+def _contexts(scanned: DataFrame) -> list[str]:
+    """CONTEXTS different pieces from the middle of texts at most, drawn by a hash."""
+    pieces = scanned.select("context").filter("context != ''").distinct()
+    return [r.context for r in pieces.orderBy(F.xxhash64("context"), "context").limit(CONTEXTS).collect()]
+
+
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id and spans (start, kind as in KINDS, end; in code points, by start and kind) of every row.
 
-    ``findings`` (window, label) are what the network learns from; without them, the candidates of ``docs`` that the
-    rules confirm or don't. A null text counts as empty; repeated rows are scanned each.
+    ``findings`` (window, label) are what the network learns from; without them, made-up credentials. A null text counts as empty; repeated rows are scanned each.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     scanned = staged(texts.mapInArrow(_scan, f"id {id_type}, {_SCHEMA}"), "candidates")
-    network = learn(scanned.select(F.explode("candidates").alias("c")).select("c.window", "c.label") if findings is None else findings)
+    network = learn_made_up(_contexts(scanned)) if findings is None else learn(findings)
     shared = spark.sparkContext.broadcast(network)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             spans = batch["spans"].to_pylist()
-            asked = [(n, c) for n, own in enumerate(batch["candidates"].to_pylist()) for c in own if not c["label"]]
+            asked = [(n, c) for n, own in enumerate(batch["candidates"].to_pylist()) for c in own if not c["known"]]
             likely = set()
             for at in range(0, len(asked), 1024):
                 part = asked[at : at + 1024]
@@ -176,7 +195,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, id_column:
             spans = [sorted(own, key=lambda s: (s["start"], s["kind"])) for own in spans]
             yield pa.record_batch({"id": batch["id"], "spans": pa.array(spans, _SPANS)})
 
-    found = scanned.mapInArrow(add, f"id {id_type}, {_SCHEMA.split(', candidates')[0]}")
+    found = scanned.drop("context").mapInArrow(add, f"id {id_type}, {_SPANS_SCHEMA}")
     return found.withColumnRenamed("id", id_column)
 
 
