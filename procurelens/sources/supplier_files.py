@@ -34,7 +34,8 @@ def write_supplier_files(rows: DataFrame, supplier: str, columns: Sequence[str],
     run = uuid.uuid4().hex[:12]
     current, staged = f"{folder}/{name}", f"{folder}/{STAGED}/{run}/{name}"
     named = rows.withColumn(FOLDER, folder_name(F.col(supplier)))
-    named.repartition(FOLDER).sortWithinPartitions(FOLDER, *order).select(*columns, FOLDER).write.partitionBy(FOLDER).options(**CSV_OPTIONS).csv(staged)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a fixed number: files cost time by their count, which Spark can't see
+    named.repartition(tasks, FOLDER).sortWithinPartitions(FOLDER, *order).select(*columns, FOLDER).write.partitionBy(FOLDER).options(**CSV_OPTIONS).csv(staged)
     if path_exists(spark, current):
         move_into(spark, current, f"{folder}/{SUPERSEDED}/{run}")
     move_into(spark, staged, folder)
