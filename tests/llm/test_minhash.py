@@ -62,6 +62,15 @@ def test_large_family_and_odd_rows(spark, plain_words, monkeypatch, cell):
     assert near_duplicates(table.limit(0)).collect() == []
 
 
+def test_repeated_and_missing_ids(spark):
+    """Rows that repeat an id are copies of one another, whatever they say; rows without an id are alone."""
+    rows = [(3, "a b c d e f"), (3, "a b c d e f"), (7, "a b c d e f"), (5, "u v w x y z"), (5, "k l m n o p"), (6, "k l m n o p"), (None, "a b c d e f"), (None, None)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda r: tuple(-1 if x is None else x for x in r)
+    want = [(3, 2, 3, True)] * 2 + [(7, 2, 3, False)] + [(5, 2, 5, True)] * 2 + [(6, 2, 5, False), (None, 2, None, True), (None, 0, None, True)]
+    assert sorted(map(key, got)) == sorted(map(key, want))
+
+
 def test_bands_find_pairs_at_every_limit():
     assert minhash.layout(85) == (20, 5)
     for percent in range(1, 101):
