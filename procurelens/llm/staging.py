@@ -22,4 +22,6 @@ def staged(frame: DataFrame, name: str, bucket_by: str | None = None) -> DataFra
     table = path.rsplit("/", 1)[1].replace("-", "_")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write.format("parquet").option("path", path).bucketBy(buckets, bucket_by).sortBy(bucket_by).saveAsTable(table)
-    return spark.table(table)
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog's entry alone, which only this function needs: files and buckets stay as they are
+    return found
