@@ -18,16 +18,20 @@ support would rewrite only the files holding changed keys.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.config import RAW_TABLES, REQUIRED_COLUMNS
 from procurelens.operators import cleaning, reconciliation, scoring
 from procurelens.sources import landing
+from procurelens.sources.commits import Tables
 from procurelens.sources.storage import first_tag, latest_version, path_exists, publish
+from procurelens.streaming.stored import KEYS, PARTS, Batch, open_for_batch
 
 KEY_COLUMN = {"vendors": "vendor_id", "invoices": "invoice_id", "gstr2a": "invoice_number", "deliveries": None}
 PROVENANCE = ["source_file", "source_line"]
@@ -201,20 +205,64 @@ def _drive(spark: SparkSession, folder: str, kinds: list[str], checkpoint: str,
     _run(writer)
 
 
-# --- cleaned invoices ----------------------------------------------------------------------
+# --- tables kept in parts --------------------------------------------------------------------
+
+def landed_records(spark: SparkSession, folder: str, kinds: Iterable[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    """One stream of the records of several raw tables: ``kind``, provenance and the columns of all, NULL where a table has none."""
+    streams = [
+        raw_stream(spark, folder, RAW_TABLES[kind], max_files_per_trigger).select(F.lit(kind).alias("kind"), *PROVENANCE, *REQUIRED_COLUMNS[kind])
+        for kind in kinds
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def _keep_current(spark: SparkSession, folder: str, kinds: Iterable[str], out_folder: str, checkpoint: str, as_of: _dt.date | str | None,
+                  change: Callable[[Batch, Callable[[str], DataFrame]], None], max_files_per_trigger: int | None) -> Tables:
+    """Let ``change`` bring every batch of landed records, by kind, into the tables; return them as the last batch left them.
+
+    What was kept of earlier records is read from the tables themselves, so the stream holds no state in memory. A batch
+    replayed after a stop is applied once.
+    """
+    stream = str(first_tag(spark, checkpoint))
+
+    def on_batch(landed: DataFrame, batch_id: int) -> None:
+        tables = open_for_batch(spark, out_folder, stream, batch_id, as_of)
+        if tables is None:
+            return
+        landed = landed.persist(StorageLevel.DISK_ONLY)
+        change(Batch(tables, as_of, PARTS), lambda kind: landed.filter(F.col("kind") == kind).select(*PROVENANCE, *REQUIRED_COLUMNS[kind]))
+        tables.commit(stream=stream, batch=str(batch_id))
+        landed.unpersist()
+
+    records = landed_records(spark, folder, kinds, max_files_per_trigger)
+    _run(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch))
+    return Tables.open(spark, out_folder)
+
 
 def stream_clean_invoices(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                           as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the cleaned invoice table current; the result equals the batch clean over all records."""
-    out = Output.of(spark, out_folder, checkpoint)
 
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        if changed.isEmpty():
-            return
-        upsert_cleaned(spark, changed, "invoices", out, batch_id, as_of)
+    def change(batch: Batch, records: Callable[[str], DataFrame]) -> None:
+        batch.merge("invoices", records("invoices"))
 
-    _drive(spark, folder, ["invoices"], checkpoint, on_batch, max_files_per_trigger)
-    return _current(spark, out, "invoices").select(*cleaning.INVOICE_COLUMNS)
+    tables = _keep_current(spark, folder, ["invoices"], out_folder, checkpoint, as_of, change, max_files_per_trigger)
+    return tables.read("invoices").select(*cleaning.INVOICE_COLUMNS)
+
+
+def _reconcile_landed(batch: Batch, records: Callable[[str], DataFrame]) -> None:
+    """Merge invoices, suppliers and filings, and reconcile the parts with invoices that any of them concerns."""
+    merged = {kind: batch.merge(kind, records(kind)) for kind in KEYS}
+    touched = batch.with_invoices_of(records("vendors"), merged["invoices"] | merged["gstr2a"])
+    if touched:
+        batch.reconcile(touched)
+
+
+def stream_gst_recon(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
+                     as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep reconciliation rows current; a late filing or vendor record revises affected invoices."""
+    tables = _keep_current(spark, folder, KEYS, out_folder, checkpoint, as_of, _reconcile_landed, max_files_per_trigger)
+    return tables.read("gst_recon").select(*reconciliation.RECON_COLUMNS)
 
 
 # --- reconciliation and its summary ----------------------------------------------------------
@@ -315,14 +363,6 @@ def _empty_raw_schema(kind: str) -> str:
     return ", ".join(["source_file string", "source_line bigint"] + [f"{c} string" for c in REQUIRED_COLUMNS[kind]])
 
 
-def stream_gst_recon(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
-                     as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep reconciliation rows current; a late filing or vendor record revises affected invoices."""
-    out = Output.of(spark, out_folder, checkpoint)
-    _recon_job(spark, folder, out, checkpoint, as_of, False, max_files_per_trigger)
-    return _current(spark, out, "gst_recon").select(*reconciliation.RECON_COLUMNS)
-
-
 def stream_itc_summary(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                        as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the per-vendor ITC summary current by retracting and re-adding changed invoices' totals."""

@@ -1,31 +1,26 @@
 """A refresh that never ends: landed CSV lines in, all eight result tables current after every batch.
 
-Cleaned invoices, filings and the reconciliation are kept in parts by a hash of the invoice number,
-so an invoice and its filing share a part. A batch rewrites the parts that its records fall into, and
-those with invoices of suppliers it brings. Each part also has sums per supplier; from these the
-scorecard, the credit summary and the flags follow without reading invoices again. One commit makes
-a batch's changes to all tables visible together.
+The tables are kept in parts (``streaming.stored``), of which a batch rewrites those that its records
+fall into. One commit makes a batch's changes to all tables visible together.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procurelens.config import FILE_ORDER, OUTPUTS, REQUIRED_COLUMNS
-from procurelens.operators import cleaning, reconciliation, risk, scoring, totals
-from procurelens.operators.dedup import keep_first
+from procurelens.operators import cleaning, reconciliation, risk, totals
 from procurelens.sources import landing
-from procurelens.sources.commits import PART, Tables
+from procurelens.sources.commits import Tables
 from procurelens.sources.storage import first_tag
 from procurelens.streaming.jobs import raw_stream
+from procurelens.streaming.stored import KEYS, PARTS, Batch, open_for_batch
 
-KEYS = {"vendors": "vendor_id", "invoices": "invoice_id", "gstr2a": "invoice_number"}
 LINES = ["file_name", "line_no", "line"]
-PARTS = 64
 RESULT_COLUMNS = {
     "vendors": cleaning.VENDOR_COLUMNS, "invoices": cleaning.INVOICE_COLUMNS, "gstr2a": cleaning.FILING_COLUMNS,
     "deliveries": cleaning.DELIVERY_COLUMNS,
@@ -39,24 +34,8 @@ def current_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: df.select(*RESULT_COLUMNS.get(name, df.columns)) for name, df in read.items()}
 
 
-def _typed(kind: str, as_of: str) -> list[Column]:
-    if kind == "invoices":
-        return cleaning.invoice_columns(F.col, as_of)
-    return {"vendors": cleaning.vendor_columns, "gstr2a": cleaning.filing_columns, "deliveries": cleaning.delivery_columns}[kind](F.col)
-
-
-def _distinct_parts(rows: DataFrame) -> set[int]:
-    return {r[0] for r in rows.select(PART).distinct().collect()}
-
-
-class _Batch:
-    """One batch's changes to the tables."""
-
-    def __init__(self, tables: Tables, as_of: str, parts: int):
-        self.tables, self.as_of, self.parts = tables, as_of, parts
-
-    def part_of(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(self.parts)).cast("int")
+class _LinesBatch(Batch):
+    """One batch of lines and its changes to the tables."""
 
     def take_lines(self, lines: DataFrame) -> DataFrame:
         """Records that can be read now, with their headers. Those whose header is still to come wait in a table."""
@@ -68,68 +47,16 @@ class _Batch:
         accepted = headers.join(landing.schema_check(headers).filter("ok").select("file_name"), "file_name", "left_semi")
         return records.join(accepted.select("file_name"), "file_name", "left_semi").select(*LINES).unionByName(accepted.select(*LINES))
 
-    def merge(self, kind: str, records: DataFrame) -> tuple[set[int], DataFrame]:
-        """Keep the first record per key of the stored and the new ones; return the parts rewritten and the new rows."""
-        new = keep_first(records, KEYS[kind]).select(*_typed(kind, self.as_of), *FILE_ORDER, self.part_of(KEYS[kind]).alias(PART)).persist()
-        touched = _distinct_parts(new)
-        if touched:
-            stored = self.tables.read(kind, touched).withColumn(PART, self.part_of(KEYS[kind]))
-            merged = keep_first(stored.unionByName(new), KEYS[kind])
-            self.tables.replace_parts(kind, merged, touched)
-        return touched, new
-
-    def add_deliveries(self, records: DataFrame) -> None:
-        new = records.select(*_typed("deliveries", self.as_of)).persist()
-        if not new.isEmpty():
-            self.tables.append("deliveries", new)
-            both = self.tables.read("delivery_sums").unionByName(totals.delivery_totals(new))
-            self.tables.replace("delivery_sums", both.groupBy("vendor_id").agg(*[F.sum(c).alias(c) for c in scoring.DELIVERY_SUMS]))
-        new.unpersist()
-
-    def reconcile(self, touched: set[int], new_suppliers: DataFrame) -> None:
-        """Reconcile the touched parts and those with invoices of new suppliers, and sum them up per supplier."""
-        owned = self.tables.read("invoices").select("invoice_id", "vendor_id").join(new_suppliers.select("vendor_id"), "vendor_id", "left_semi")
-        touched = touched | _distinct_parts(owned.withColumn(PART, self.part_of("invoice_id")))
-        if not touched:
-            return
-        invoices, filings = (self.tables.read(kind, touched) for kind in ("invoices", "gstr2a"))
-        recon = reconciliation.reconcile(invoices, self.tables.read("vendors"), filings)
-        self.tables.replace_parts("gst_recon", recon.withColumn(PART, self.part_of("invoice_id")), touched)
-        sums = totals.supplier_totals(invoices.withColumn(PART, self.part_of("invoice_id")), filings, keys=(PART, "vendor_id"))
-        self.tables.replace_parts("invoice_sums", sums, touched)
-
     def summarise(self) -> None:
         """Scorecard, credit summary and flags from the sums of all parts."""
-        vendors, stored = self.tables.read("vendors"), self.tables.read("invoice_sums")
-        sums = stored.groupBy("vendor_id").agg(
-            *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in stored.schema if f.name != "vendor_id"]
-        )
-        known, delivered = (df.filter("vendor_id IS NOT NULL") for df in (sums, self.tables.read("delivery_sums")))
-        scored = scoring.score_attached(scoring.attach_dimensions(
-            vendors, scoring.invoice_scores_from_sums(known), scoring.delivery_scores_from_sums(delivered)))
-        self.tables.replace("scorecard", scoring.rank_scorecard(scored).orderBy("rank"))
+        vendors, sums = self.tables.read("vendors"), self.supplier_sums()
+        self.rank_suppliers(sums)
         self.tables.replace("itc_summary", totals.itc_summary(sums, vendors).orderBy(*reconciliation.itc_summary_order()))
-        spend = known.select("vendor_id", F.coalesce("spend", F.lit(0).cast("decimal(28,2)")).alias("spend"))
+        spend = sums.filter("vendor_id IS NOT NULL").select("vendor_id", F.coalesce("spend", F.lit(0).cast("decimal(28,2)")).alias("spend"))
         flags = risk.all_flags(self.tables.read("scorecard"), vendors, self.tables.read("itc_summary"), spend)
         self.tables.replace("risk_flags", flags.orderBy(*risk.risk_flag_order()))
 
 
-def _declare(tables: Tables, as_of: str) -> None:
-    """Empty tables with their columns, so that the first batch finds what it reads."""
-    raw = {kind: tables.spark.createDataFrame([], ", ".join(f"{c} string" for c in [*columns, FILE_ORDER[0]]) + f", {FILE_ORDER[1]} long")
-           for kind, columns in REQUIRED_COLUMNS.items()}
-    clean = {kind: df.select(*_typed(kind, as_of), *(FILE_ORDER if kind in KEYS else ())) for kind, df in raw.items()}
-    made = {
-        **clean, "delivery_sums": totals.delivery_totals(clean["deliveries"]),
-        "invoice_sums": totals.supplier_totals(clean["invoices"], clean["gstr2a"]),
-        "gst_recon": reconciliation.reconcile(clean["invoices"], clean["vendors"], clean["gstr2a"]),
-    }
-    for name, df in made.items():
-        tables.declare(name, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema))
-    for name in ("waiting", "headers"):
-        tables.declare(name, "file_name string, line_no long, line string")
-
-
 def continuous_refresh(spark: SparkSession, lines_folder: str, out_folder: str, checkpoint: str,
                        as_of: _dt.date | str | None = None, parts: int = PARTS,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -146,25 +73,29 @@ def continuous_refresh(spark: SparkSession, lines_folder: str, out_folder: str,
     as_of = str(as_of or _dt.date.today())
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        tables = Tables.open(spark, out_folder)
-        if tables.notes.get("stream") != stream:
-            tables = Tables.none(spark, out_folder, tables.number)
-            _declare(tables, as_of)
-        elif batch_id <= int(tables.notes["batch"]):
+        tables = open_for_batch(spark, out_folder, stream, batch_id, as_of)
+        if tables is None:
             return
+        for name in ("waiting", "headers"):
+            if name not in tables:
+                tables.declare(name, "file_name string, line_no long, line string")
         lines = lines.select(*LINES).persist()
-        batch = _Batch(tables, as_of, parts)
+        batch = _LinesBatch(tables, as_of, parts)
         ready = batch.take_lines(lines).persist()
 
-        def records(kind: str) -> DataFrame:
-            return landing.csv_scan(ready, kind).withColumnsRenamed({"file_name": FILE_ORDER[0], "line_no": FILE_ORDER[1]})
-
-        merged = {kind: batch.merge(kind, records(kind)) for kind in KEYS}
-        batch.add_deliveries(records("deliveries"))
-        batch.reconcile(merged["invoices"][0] | merged["gstr2a"][0], merged["vendors"][1])
+        records = {
+            kind: landing.csv_scan(ready, kind).withColumnsRenamed({"file_name": FILE_ORDER[0], "line_no": FILE_ORDER[1]}).persist()
+            for kind in REQUIRED_COLUMNS
+        }
+        merged = {kind: batch.merge(kind, records[kind]) for kind in KEYS}
+        batch.add_deliveries(records["deliveries"])
+        touched = batch.with_invoices_of(records["vendors"], merged["invoices"] | merged["gstr2a"])
+        if touched:
+            batch.reconcile(touched)
+            batch.sum_up(touched)
         batch.summarise()
         tables.commit(stream=stream, batch=str(batch_id), as_of=as_of, parts=str(parts))
-        for frame in (lines, ready, *(new for _, new in merged.values())):
+        for frame in (lines, ready, *records.values()):
             frame.unpersist()
 
     source = raw_stream(spark, lines_folder, "landing_lines", max_files_per_trigger)

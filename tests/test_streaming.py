@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalized_rows
 
+from procurelens.config import RAW_TABLES
 from procurelens.operators import cleaning
+from procurelens.plans.inputs import CleanInputs
 from procurelens.sources import landing
+from procurelens.sources.tables import read_raw
 from procurelens.streaming import jobs
 
 AS_OF = "2025-06-30"
@@ -64,3 +69,22 @@ def test_stream_csv_scan_holds_records_until_their_header_arrives(spark):
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
     assert {r.vendor_id: r.vendor_name for r in got.collect()} == {"V1": "Acme", "V2": 'Beta, "B"'}
     assert got.filter(F.col("city").isNotNull()).count() == 0
+
+
+def _in_two_landings(spark, folder, kinds, job):
+    """The job's rows over the tables of ``folder``, stopped between two landings; the streams may keep no records in their state."""
+    work = tempfile.mkdtemp(prefix="procurelens-stream-")
+    for half in (1, 0):
+        for kind in kinds:
+            rows = read_raw(spark, folder, kind).filter(F.pmod(F.xxhash64("source_file", "source_line"), F.lit(2)) == half)
+            rows.write.mode("append").parquet(f"{work}/stage/{RAW_TABLES[kind]}")
+        got = job(spark, f"{work}/stage", f"{work}/out", f"{work}/cp", AS_OF)
+    assert not Path(work, "cp", "state").exists()
+    return normalized_rows(got.collect())
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_reconciliation_is_kept_current_from_the_tables_alone(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a"], jobs.stream_gst_recon)
+    assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).recon.collect())
