@@ -250,12 +250,14 @@ def stream_clean_invoices(spark: SparkSession, folder: str, out_folder: str, che
     return tables.read("invoices").select(*cleaning.INVOICE_COLUMNS)
 
 
-def _reconcile_landed(batch: Batch, records: Callable[[str], DataFrame]) -> None:
-    """Merge invoices, suppliers and filings, and reconcile the parts with invoices that any of them concerns."""
+def _reconcile_landed(batch: Batch, records: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Merge invoices, suppliers and filings, and reconcile the parts with invoices that any of them concerns.
+
+    Returns the reconciliation rows of these parts before and after.
+    """
     merged = {kind: batch.merge(kind, records(kind)) for kind in KEYS}
     touched = batch.with_invoices_of(records("vendors"), merged["invoices"] | merged["gstr2a"])
-    if touched:
-        batch.reconcile(touched)
+    return batch.reconcile(touched)
 
 
 def stream_gst_recon(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
@@ -296,30 +298,6 @@ def summary_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _refresh_recon(spark: SparkSession, folder: Output, batch_id: int, affected_ids: DataFrame,
-                   keep_summary: bool) -> None:
-    """Recompute reconciliation rows of affected invoices; retract and re-add their summary totals."""
-    inv = _current(spark, folder, "invoices").drop("_key")
-    ven = _current(spark, folder, "vendors").drop("_key")
-    fil = _current(spark, folder, "gstr2a").drop("_key")
-    ids = affected_ids.select(F.col("invoice_id").alias("_aff")).distinct()
-    recomputed = reconciliation.reconcile(
-        inv.join(ids, inv["invoice_id"].eqNullSafe(ids["_aff"]), "left_semi"), ven, fil
-    )
-    prev = _previous(spark, folder, "gst_recon", batch_id, recomputed)
-    old_rows = prev.join(ids, prev["invoice_id"].eqNullSafe(ids["_aff"]), "left_semi")
-    kept = prev.join(ids, prev["invoice_id"].eqNullSafe(ids["_aff"]), "left_anti")
-    _publish(kept.unionByName(recomputed), folder, "gst_recon", batch_id=batch_id)
-    if not keep_summary:
-        return
-    deltas = _summary_deltas(old_rows, -1).unionByName(_summary_deltas(recomputed, 1))
-    prev_state = _previous(spark, folder, "itc_state", batch_id, deltas)
-    state = prev_state.unionByName(deltas).groupBy("vendor_id", "vendor_name").agg(
-        *[F.sum(c).alias(c) for c in SUMMARY_STATE]
-    ).filter(F.col("_n") > 0)
-    _publish(state, folder, "itc_state", batch_id=batch_id)
-
-
 def _affected_invoices(spark: SparkSession, folder: Output, changes: dict[str, DataFrame]) -> DataFrame:
     inv = _current(spark, folder, "invoices")
     parts = []
@@ -337,38 +315,24 @@ def _affected_invoices(spark: SparkSession, folder: Output, changes: dict[str, D
     return out
 
 
-def _recon_job(spark: SparkSession, folder: str, out: Output, checkpoint: str, as_of, keep_summary: bool,
-               max_files_per_trigger: int | None) -> None:
-    kinds = ["vendors", "invoices", "gstr2a"]
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        present = {r["kind"] for r in changed.select("kind").distinct().collect()}
-        changes = {}
-        for kind in kinds:
-            if kind in present:
-                changes[kind] = upsert_cleaned(spark, changed, kind, out, batch_id, as_of)[1]
-        if changes and _latest(spark, out, "invoices") is not None:
-            for kind in kinds:
-                if _latest(spark, out, kind) is None:
-                    empty = _clean_keyed(kind, spark.createDataFrame([], _empty_raw_schema(kind)), as_of)
-                    _publish(empty, out, kind, batch_id=batch_id)
-            _refresh_recon(spark, out, batch_id, _affected_invoices(spark, out, changes), keep_summary)
-        changed.unpersist()
-
-    _drive(spark, folder, kinds, checkpoint, on_batch, max_files_per_trigger)
-
-
 def _empty_raw_schema(kind: str) -> str:
     return ", ".join(["source_file string", "source_line bigint"] + [f"{c} string" for c in REQUIRED_COLUMNS[kind]])
 
 
 def stream_itc_summary(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                        as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the per-vendor ITC summary current by retracting and re-adding changed invoices' totals."""
-    out = Output.of(spark, out_folder, checkpoint)
-    _recon_job(spark, folder, out, checkpoint, as_of, True, max_files_per_trigger)
-    return summary_from_state(_current(spark, out, "itc_state"))
+    """Keep the per-vendor ITC summary current by retracting and re-adding the totals of revised reconciliation rows."""
+
+    def change(batch: Batch, records: Callable[[str], DataFrame]) -> None:
+        before, after = _reconcile_landed(batch, records)
+        deltas = _summary_deltas(before, -1).unionByName(_summary_deltas(after, 1))
+        if "itc_state" in batch.tables:
+            deltas = deltas.unionByName(batch.tables.read("itc_state"))
+        state = deltas.groupBy("vendor_id", "vendor_name").agg(*[F.sum(c).cast(deltas.schema[c].dataType).alias(c) for c in SUMMARY_STATE])
+        batch.tables.replace("itc_state", state.filter(F.col("_n") > 0))
+
+    tables = _keep_current(spark, folder, KEYS, out_folder, checkpoint, as_of, change, max_files_per_trigger)
+    return summary_from_state(tables.read("itc_state"))
 
 
 # --- scorecard -------------------------------------------------------------------------------

@@ -66,11 +66,16 @@ class Batch:
         owned = self.tables.read("invoices").select("invoice_id", "vendor_id").join(suppliers.select("vendor_id"), "vendor_id", "left_semi")
         return touched | _distinct_parts(owned.withColumn(PART, self.part_of("invoice_id")))
 
-    def reconcile(self, touched: set[int]) -> None:
-        """Reconcile the invoices of the touched parts anew: a late filing or supplier record revises their status."""
+    def reconcile(self, touched: set[int]) -> tuple[DataFrame, DataFrame]:
+        """Reconcile the invoices of the touched parts anew: a late filing or supplier record revises their status.
+
+        Returns the rows that these parts had before and those they have now.
+        """
+        before = self.tables.read("gst_recon", touched)
         invoices, filings = (self.tables.read(kind, touched) for kind in ("invoices", "gstr2a"))
         recon = reconciliation.reconcile(invoices, self.tables.read("vendors"), filings)
         self.tables.replace_parts("gst_recon", recon.withColumn(PART, self.part_of("invoice_id")), touched)
+        return before, self.tables.read("gst_recon", touched)
 
     def sum_up(self, touched: set[int]) -> None:
         """Sums per supplier over the invoices of each touched part, in place of those it had."""

@@ -88,3 +88,10 @@ def test_reconciliation_is_kept_current_from_the_tables_alone(spark, data_root,
     folder = f"{data_root}/{name}"
     got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a"], jobs.stream_gst_recon)
     assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).recon.collect())
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_credit_summary_follows_revised_rows(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a"], jobs.stream_itc_summary)
+    assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).itc_summary.collect())
