@@ -1,25 +1,16 @@
 """Structured Streaming jobs that keep the cleaned and derived tables current as records land.
 
-Shape shared by the record-level jobs: the raw tables are read as file streams and unioned
-into one keyed stream. A single streaming aggregate keeps, per (table kind, key), the
-first record in *file order* (``min`` over a struct led by source_file, source_line) and
-the number of copies seen, so a late record that sorts earlier replaces the kept one and
-exact repeats are idempotent. In update mode each micro-batch emits only the keys that
-changed; ``foreachBatch`` upserts them into the published tables and refreshes what
-depends on them. Every published version is tagged with its batch id and each batch
-builds on the newest version *before* its own id, so a batch replayed after a stop
-rewrites the same result, and the checkpoint (offsets plus state store) makes the whole
-job exactly-once across restarts.
-
-Tables are copy-on-write: a batch rewrites a table it touches. A table format with MERGE
-support would rewrite only the files holding changed keys.
+Shape shared by the record-level jobs: the raw tables are read as file streams and unioned into
+one. Each micro-batch merges its records into the stored cleaned tables (``streaming.stored``):
+the first record per key in *file order* is kept, so a late record that sorts earlier replaces
+the stored one and exact repeats change nothing. Then it refreshes what depends on them and
+commits all changes at once, with its batch id, so a batch replayed after a stop is applied once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -30,10 +21,9 @@ from procurelens.config import RAW_TABLES, REQUIRED_COLUMNS
 from procurelens.operators import cleaning, reconciliation, scoring
 from procurelens.sources import landing
 from procurelens.sources.commits import Tables
-from procurelens.sources.storage import first_tag, latest_version, path_exists, publish
+from procurelens.sources.storage import first_tag, path_exists
 from procurelens.streaming.stored import KEYS, PARTS, Batch, open_for_batch
 
-KEY_COLUMN = {"vendors": "vendor_id", "invoices": "invoice_id", "gstr2a": "invoice_number", "deliveries": None}
 PROVENANCE = ["source_file", "source_line"]
 
 
@@ -99,112 +89,6 @@ def stream_csv_scan(spark: SparkSession, lines_folder: str, kind: str, checkpoin
     return spark.read.parquet(out_path)
 
 
-# --- output tables ---------------------------------------------------------------------------
-
-@dataclass(frozen=True)
-class Output:
-    """The tables that one stream keeps in a folder; versions by earlier writers are not its own."""
-
-    folder: str
-    first_tag: int
-
-    @classmethod
-    def of(cls, spark: SparkSession, folder: str, checkpoint: str) -> Output:
-        return cls(folder, first_tag(spark, checkpoint))
-
-
-def _latest(spark: SparkSession, out: Output, name: str, before: int | None = None) -> str | None:
-    """The stream's newest version of a table, or its newest before batch ``before``."""
-    return latest_version(spark, out.folder, name, None if before is None else out.first_tag + before, out.first_tag)
-
-
-def _publish(df: DataFrame, out: Output, name: str, batch_id: int) -> str:
-    return publish(df, out.folder, name, tag=out.first_tag + batch_id)
-
-
-# --- keyed keep-first state over several record tables ---------------------------------------
-
-def keyed_first_records(spark: SparkSession, folder: str, kinds: list[str],
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """One keyed stream over several raw tables: (kind, key, first record in file order, copies).
-
-    Deliveries keep every record, so their key is the record itself (source_file,
-    source_line) and ``copies`` counts its exact repeats.
-    """
-    streams = []
-    for kind in kinds:
-        raw = raw_stream(spark, folder, RAW_TABLES[kind], max_files_per_trigger)
-        key_col = KEY_COLUMN[kind]
-        key = F.col(key_col) if key_col else F.concat_ws("#", F.col("source_file"), F.col("source_line").cast("string"))
-        streams.append(raw.select(
-            F.lit(kind).alias("kind"), key.alias("key"),
-            F.struct(*PROVENANCE, *[F.col(c).alias(f"{kind}__{c}") for c in REQUIRED_COLUMNS[kind]]).alias(f"_{kind}"),
-        ))
-    unioned = streams[0]
-    for s in streams[1:]:
-        unioned = unioned.unionByName(s, allowMissingColumns=True)
-    aggs = [F.min(f"_{k}").alias(f"_{k}") for k in kinds]
-    return unioned.groupBy("kind", "key").agg(*aggs, F.count(F.lit(1)).alias("copies"))
-
-
-def _records_of(changed: DataFrame, kind: str) -> DataFrame:
-    rows = changed.filter(F.col("kind") == kind)
-    cols = [F.col(f"_{kind}.{c}").alias(c) for c in PROVENANCE] + [
-        F.col(f"_{kind}.{kind}__{c}").alias(c) for c in REQUIRED_COLUMNS[kind]
-    ]
-    if KEY_COLUMN[kind] is None:
-        return rows.select(F.explode(F.array_repeat(F.struct(*cols), F.col("copies").cast("int"))).alias("r")).select("r.*")
-    return rows.select(*cols)
-
-
-def _previous(spark: SparkSession, folder: Output, name: str, batch_id: int, empty_like: DataFrame) -> DataFrame:
-    path = _latest(spark, folder, name, before=batch_id)
-    return spark.read.parquet(path) if path else empty_like.limit(0)
-
-
-def _clean_keyed(kind: str, records: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
-    """Cleaned rows of one kind, with the key they are stored under (_key; deliveries: _record)."""
-    if kind == "vendors":
-        return cleaning.clean_vendors(records).withColumn("_key", F.col("vendor_id"))
-    if kind == "invoices":
-        return cleaning.clean_invoices(records, as_of).withColumn("_key", F.col("invoice_id"))
-    if kind == "gstr2a":
-        return cleaning.clean_gstr2a(records).withColumn("_key", F.col("invoice_number"))
-    key = F.concat_ws("#", F.col("source_file"), F.col("source_line").cast("string"))
-    return records.select(*cleaning.delivery_columns(F.col), key.alias("_key"))
-
-
-def upsert_cleaned(spark: SparkSession, changed: DataFrame, kind: str, folder: Output, batch_id: int,
-                   as_of: _dt.date | str | None) -> tuple[DataFrame, DataFrame] | None:
-    """Replace the rows of changed keys in the stored cleaned table; return (old rows, new rows)."""
-    records = _records_of(changed, kind)
-    fresh = _clean_keyed(kind, records, as_of)
-    prev = _previous(spark, folder, kind, batch_id, fresh)
-    keys = fresh.select(F.col("_key").alias("_changed")).distinct()
-    kept = prev.join(keys, prev["_key"].eqNullSafe(keys["_changed"]), "left_anti")
-    replaced = prev.join(keys, prev["_key"].eqNullSafe(keys["_changed"]), "left_semi")
-    _publish(kept.unionByName(fresh), folder, kind, batch_id=batch_id)
-    return replaced, fresh
-
-
-def _current(spark: SparkSession, folder: Output, name: str) -> DataFrame:
-    path = _latest(spark, folder, name)
-    if path is None:
-        raise FileNotFoundError(name)
-    return spark.read.parquet(path)
-
-
-def _drive(spark: SparkSession, folder: str, kinds: list[str], checkpoint: str,
-           on_batch: Callable[[DataFrame, int], None], max_files_per_trigger: int | None) -> None:
-    keyed = keyed_first_records(spark, folder, kinds, max_files_per_trigger)
-    writer = (
-        keyed.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-    )
-    _run(writer)
-
-
 # --- tables kept in parts --------------------------------------------------------------------
 
 def landed_records(spark: SparkSession, folder: str, kinds: Iterable[str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -298,27 +182,6 @@ def summary_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _affected_invoices(spark: SparkSession, folder: Output, changes: dict[str, DataFrame]) -> DataFrame:
-    inv = _current(spark, folder, "invoices")
-    parts = []
-    if "invoices" in changes:
-        parts.append(changes["invoices"].select("invoice_id"))
-    if "gstr2a" in changes:
-        nums = changes["gstr2a"].select(F.col("invoice_number").alias("_num"))
-        parts.append(inv.join(nums, inv["invoice_id"] == nums["_num"], "left_semi").select("invoice_id"))
-    if "vendors" in changes:
-        vids = changes["vendors"].select(F.col("vendor_id").alias("_vid"))
-        parts.append(inv.join(vids, inv["vendor_id"] == vids["_vid"], "left_semi").select("invoice_id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _empty_raw_schema(kind: str) -> str:
-    return ", ".join(["source_file string", "source_line bigint"] + [f"{c} string" for c in REQUIRED_COLUMNS[kind]])
-
-
 def stream_itc_summary(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                        as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the per-vendor ITC summary current by retracting and re-adding the totals of revised reconciliation rows."""
@@ -337,91 +200,19 @@ def stream_itc_summary(spark: SparkSession, folder: str, out_folder: str, checkp
 
 # --- scorecard -------------------------------------------------------------------------------
 
-def _fold(spark: SparkSession, folder: Output, name: str, batch_id: int, deltas: DataFrame, columns: list[str]) -> None:
-    """Add signed per-vendor deltas to the additive state of the previous batch and publish it."""
-    prev = _previous(spark, folder, name, batch_id, deltas)
-    state = prev.unionByName(deltas).groupBy("vendor_id").agg(*[F.sum(c).alias(c) for c in columns]).filter(
-        F.col("_n") != 0
-    )
-    _publish(state, folder, name, batch_id=batch_id)
-
-
-def _negated(sums: DataFrame, columns: list[str]) -> DataFrame:
-    return sums.select("vendor_id", *[(-F.col(c)).alias(c) for c in columns])
-
-
-def _invoice_facts(invoices: DataFrame, filings: DataFrame) -> DataFrame:
-    """Per invoice, its contribution to the payment and compliance counts (one row, 0/1 flags)."""
-    matched = scoring.with_gst_match(invoices, filings)
-    paid = F.coalesce(F.col("status") == "Paid", F.lit(False))
-    return matched.select(
-        "invoice_id", "vendor_id",
-        paid.cast("long").alias("_paid"),
-        (paid & F.col("is_late_payment")).cast("long").alias("_late_paid"),
-        F.col("is_overdue").cast("long").alias("_overdue"),
-        F.col("gst_matched").cast("long").alias("_matched"),
-    )
-
-
-def _fact_sums(facts: DataFrame) -> DataFrame:
-    return facts.filter(F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in scoring.INVOICE_SUMS[1:]]
-    )
-
-
 def stream_scorecard(spark: SparkSession, folder: str, out_folder: str, checkpoint: str,
                      as_of: _dt.date | str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the scorecard current from additive per-vendor counts that each batch corrects.
+    """Keep the scorecard current from sums per supplier that each batch corrects.
 
-    A batch upserts the four cleaned tables, retracts the old and adds the new contribution
-    of every changed delivery record and of every invoice whose record or filing changed,
-    then re-scores from the per-vendor counts: the work per batch follows the changes and
-    the number of vendors, not the size of the tables.
+    A batch merges its records, adds up its deliveries and sums the invoices of the parts it touched
+    anew; scores, tiers and ranks follow from these sums.
     """
-    out = Output.of(spark, out_folder, checkpoint)
-    kinds = ["vendors", "invoices", "gstr2a", "deliveries"]
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        present = {r["kind"] for r in changed.select("kind").distinct().collect()}
-        changes = {}
-        for kind in kinds:
-            if kind in present:
-                changes[kind] = upsert_cleaned(spark, changed, kind, out, batch_id, as_of)
-            elif _latest(spark, out, kind) is None:
-                empty = _clean_keyed(kind, spark.createDataFrame([], _empty_raw_schema(kind)), as_of)
-                _publish(empty, out, kind, batch_id=batch_id)
-        if "deliveries" in changes:
-            old, new = changes["deliveries"]
-            deltas = _negated(scoring.delivery_score_sums(old), scoring.DELIVERY_SUMS).unionByName(
-                scoring.delivery_score_sums(new))
-            _fold(spark, out, "delivery_state", batch_id, deltas, scoring.DELIVERY_SUMS)
-        if "invoices" in changes or "gstr2a" in changes:
-            fresh = {k: v[1] for k, v in changes.items()}
-            affected = _affected_invoices(spark, out, {k: fresh[k] for k in ("invoices", "gstr2a") if k in fresh})
-            ids = affected.select(F.col("invoice_id").alias("_aff")).distinct()
-            # Old contributions come from the versions before this batch, new ones from the current.
-            sides = []
-            for tag in (batch_id, None):
-                inv = (_previous(spark, out, "invoices", batch_id, changes["invoices"][1]) if tag is not None
-                       and "invoices" in changes else _current(spark, out, "invoices"))
-                fil = (_previous(spark, out, "gstr2a", batch_id, changes["gstr2a"][1]) if tag is not None
-                       and "gstr2a" in changes else _current(spark, out, "gstr2a"))
-                inv, fil = inv.drop("_key"), fil.drop("_key")
-                sides.append(_fact_sums(_invoice_facts(
-                    inv.join(ids, inv["invoice_id"].eqNullSafe(ids["_aff"]), "left_semi"), fil)))
-            deltas = _negated(sides[0], scoring.INVOICE_SUMS).unionByName(sides[1])
-            _fold(spark, out, "invoice_state", batch_id, deltas, scoring.INVOICE_SUMS)
-        changed.unpersist()
-        vendors = _current(spark, out, "vendors").drop("_key")
-        inv_state = _latest(spark, out, "invoice_state")
-        dlv_state = _latest(spark, out, "delivery_state")
-        inv_scores = (scoring.invoice_scores_from_sums(spark.read.parquet(inv_state)) if inv_state
-                      else spark.createDataFrame([], "vendor_id string, payment_score double, gst_score double"))
-        dlv_scores = (scoring.delivery_scores_from_sums(spark.read.parquet(dlv_state)) if dlv_state
-                      else spark.createDataFrame([], "vendor_id string, delivery_score double, quality_score double"))
-        card = scoring.rank_scorecard(scoring.score_attached(scoring.attach_dimensions(vendors, inv_scores, dlv_scores)))
-        _publish(card, out, "scorecard", batch_id=batch_id)
-
-    _drive(spark, folder, kinds, checkpoint, on_batch, max_files_per_trigger)
-    return _current(spark, out, "scorecard").select(*scoring.SCORECARD_COLUMNS)
+
+    def change(batch: Batch, records: Callable[[str], DataFrame]) -> None:
+        merged = {kind: batch.merge(kind, records(kind)) for kind in KEYS}
+        batch.add_deliveries(records("deliveries"))
+        batch.sum_up(merged["invoices"] | merged["gstr2a"])
+        batch.rank_suppliers(batch.supplier_sums())
+
+    tables = _keep_current(spark, folder, [*KEYS, "deliveries"], out_folder, checkpoint, as_of, change, max_files_per_trigger)
+    return tables.read("scorecard").select(*scoring.SCORECARD_COLUMNS)

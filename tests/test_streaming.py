@@ -95,3 +95,10 @@ def test_credit_summary_follows_revised_rows(spark, data_root, name):
     folder = f"{data_root}/{name}"
     got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a"], jobs.stream_itc_summary)
     assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).itc_summary.collect())
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_scorecard_is_kept_current_from_sums(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a", "deliveries"], jobs.stream_scorecard)
+    assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).scorecard.collect())
