@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,9 @@ import pytest
 
 from compare import normalized_rows
 
+from procurelens.config import SCORING
 from procurelens.operators import history
+from procurelens.operators.scoring import INVOICE_SUMS
 from procurelens.plans import batch, queries
 from procurelens.plans.inputs import CleanInputs
 from procurelens.session import new_work_folder
@@ -47,6 +50,22 @@ def test_history_has_each_snapshot_whatever_the_steps(spark, sf0001):
     assert all(r.is_current and r.valid_to is None for r in by_vendor.values())
 
 
+def test_an_invoice_changes_sums_only_when_its_standing_does(spark):
+    """Over 60 snapshots, an open invoice counts from its landing, as matched while its filing agrees, and as overdue once due."""
+    dates = [dt.date(2020 + k // 12, k % 12 + 1, 1) for k in range(60)]
+    invoices = spark.createDataFrame(
+        [("I1", "V1", dt.date(2020, 3, 15), None, "Pending", False, Decimal(18), dates[0], None), ("I2", "V1", None, dates[1], "Paid", True, Decimal(9), dates[1], dates[4])],
+        "invoice_id string, vendor_id string, due_date date, payment_date date, status string, is_late_payment boolean, gst_amount decimal(18,2), since date, until date")
+    filings = spark.createDataFrame(
+        [("I1", Decimal(18), dates[2], dates[5]), ("I1", Decimal(7), dates[5], None)], "invoice_number string, gst_2a_amount decimal(18,2), since date, until date")
+    changes = history._invoice_changes(invoices, filings, dates, SCORING)
+    assert sorted(tuple(r) for r in changes.collect()) == [
+        ("V1", dates[0], 1, 0, 0, 0, 0), ("V1", dates[1], 1, 1, 1, 0, 0), ("V1", dates[2], 0, 0, 0, 0, 1), ("V1", dates[3], 0, 0, 0, 1, 0),
+        ("V1", dates[4], -1, -1, -1, 0, 0), ("V1", dates[5], 0, 0, 0, 0, -1)]
+    sums = {r.snapshot: tuple(r)[1:6] for r in history._sums_at_snapshots(changes, INVOICE_SUMS, dates).collect()}
+    assert len(sums) == 60 and sums[dates[3]] == (2, 1, 1, 1, 1) and sums[dates[59]] == (1, 0, 0, 1, 0)
+
+
 def test_monthly_tables_hold_the_current_rows(spark, sf0001):
     out = new_work_folder(spark, "monthly")
     for until in ("2024-06-30", None):
