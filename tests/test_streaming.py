@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import normalized_rows
 
-from procurelens.config import RAW_TABLES
+from procurelens.config import RAW_TABLES, REQUIRED_COLUMNS
 from procurelens.operators import cleaning
 from procurelens.plans.inputs import CleanInputs
 from procurelens.sources import landing
@@ -71,6 +71,30 @@ def test_stream_csv_scan_holds_records_until_their_header_arrives(spark):
     assert got.filter(F.col("city").isNotNull()).count() == 0
 
 
+# Made-up records with repeated, missing and unknown ids: file order decides, whichever lands first.
+RECORDS = {
+    "vendors": [("V1", "Acme", "29AAFCN4821K1ZX"), ("V2", "Beta", "bad"), ("V1", "Acme again", "29AAFCN4821K1ZX"), (None, "No id", None), ("V3", "Idle", None)],
+    "invoices": [("I1", "V1", "18", "Paid"), ("I2", "V1", "9", "Pending"), ("I3", "V2", "5", "Paid"), ("I1", "V1", "99", "Paid"), (None, "V1", "4", "Paid"),
+                 ("I4", None, None, "Paid"), ("I5", "V9", "7", None), ("I6", "V1", "-3", "Paid")],
+    "gstr2a": [("I1", "18"), ("I2", "5"), ("I3", "5"), ("I1", "1"), (None, "4"), ("I6", "-3"), ("none", "8")],
+    "deliveries": [("D1", "V1", "10", "9"), ("D1", "V1", "10", "9"), ("D2", "V2", "4", None), (None, None, "3", "3")],
+}
+FIELDS = {"vendors": ["vendor_id", "vendor_name", "gstin"], "invoices": ["invoice_id", "vendor_id", "gst_amount", "status"],
+          "gstr2a": ["invoice_number", "gst_amount"], "deliveries": ["delivery_id", "vendor_id", "quantity_ordered", "quantity_delivered"]}
+
+
+@pytest.fixture(scope="module")
+def folder(spark):
+    """The four raw tables with RECORDS, each twice: every record is repeated as landed."""
+    path = tempfile.mkdtemp(prefix="procurelens-raw-")
+    for kind, rows in RECORDS.items():
+        columns = REQUIRED_COLUMNS[kind]
+        full = [(*[dict(zip(FIELDS[kind], r, strict=True)).get(c) for c in columns], f"{kind}/a.csv", n) for n, r in enumerate(rows)] * 2
+        schema = ", ".join(f"{c} string" for c in columns) + ", source_file string, source_line bigint"
+        spark.createDataFrame(full, schema).withColumn("landed_at", F.lit("2024-01-01").cast("timestamp_ntz")).write.parquet(f"{path}/{RAW_TABLES[kind]}.parquet")
+    return path
+
+
 def _in_two_landings(spark, folder, kinds, job):
     """The job's rows over the tables of ``folder``, stopped between two landings; the streams may keep no records in their state."""
     work = tempfile.mkdtemp(prefix="procurelens-stream-")
@@ -83,22 +107,16 @@ def _in_two_landings(spark, folder, kinds, job):
     return normalized_rows(got.collect())
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_reconciliation_is_kept_current_from_the_tables_alone(spark, data_root, name):
-    folder = f"{data_root}/{name}"
+def test_reconciliation_is_kept_current_from_the_tables_alone(spark, folder):
     got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a"], jobs.stream_gst_recon)
     assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).recon.collect())
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_credit_summary_follows_revised_rows(spark, data_root, name):
-    folder = f"{data_root}/{name}"
+def test_credit_summary_follows_revised_rows(spark, folder):
     got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a"], jobs.stream_itc_summary)
     assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).itc_summary.collect())
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_scorecard_is_kept_current_from_sums(spark, data_root, name):
-    folder = f"{data_root}/{name}"
+def test_scorecard_is_kept_current_from_sums(spark, folder):
     got = _in_two_landings(spark, folder, ["vendors", "invoices", "gstr2a", "deliveries"], jobs.stream_scorecard)
     assert got == normalized_rows(CleanInputs(spark, folder, AS_OF).scorecard.collect())
