@@ -7,6 +7,8 @@ import datetime as dt
 from decimal import Decimal as D
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from procurelens.plans import batch, queries
 from procurelens.session import new_work_folder
 
@@ -41,6 +43,20 @@ def test_awkward_texts_survive_and_outdated_files_go(spark):
     assert batch.supplier_chase_files(spark, spark.createDataFrame([], RECON), vendors, out).collect() == []
 
 
+def test_folders_do_not_grow_with_suppliers_and_files_span_batches(spark):
+    vendors = spark.range(300).select(F.format_string("V%03d", "id").alias("vendor_id"), F.lit("n").alias("vendor_name"), F.lit(None).cast("string").alias("contact_email"))
+    rows = [(f"V{n:03}", f"{k}", dt.date(2024, 5, 1), D(5), None, "Missing in GSTR-2A", D(5)) for n in range(300) for k in range(1 + n % 7)]
+    out = f"{new_work_folder(spark, 'letters')}/für Lieferanten 100%"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        files = batch.supplier_chase_files(spark, spark.createDataFrame(rows, RECON), vendors, out).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {f.vendor_id: [r[0] for r in _read(f.file_path)[1:]] for f in files} == {f"V{n:03}": [f"{k}" for k in range(1 + n % 7)] for n in range(300)}
+    folders = [p for p in Path(out.removeprefix("file:"), "supplier_chase_files").rglob("*") if p.is_dir()]
+    assert len(folders) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_every_supplier_with_credit_at_risk_gets_its_file(spark, sf0001):
     recon = queries.gst_recon(spark, sf0001).filter("itc_risk_amount > 0").collect()
     known = {r.vendor_id for r in queries.clean_vendors(spark, sf0001).collect()} - {None}
