@@ -15,9 +15,11 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,24 +27,28 @@ from pyspark.sql import functions as F
 from procurelens.llm.staging import staged
 from procurelens.llm.text import slices
 
-WORDS_KEPT = 1_200_000
-MARKS = b'.,;:!?#$%&*|"()'
+PIECES_KEPT = 1_200_000
+LOT_BYTES = 8 << 20
+MARKS = '.,;:!?#$%&*|"()'
+# Letters that a normalizer turns into a letter and an accent, which isn't set apart from a mark behind it.
+SPLIT_LETTERS = "".join(c for c in map(chr, range(128, 0xFB50)) if c.isalpha() and not normalize("NFC", c).lower().isalpha())
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts in lots, each distinct word of a lot once.
 
     For tokenizers that drop white space and case: a text's ids are then its words' ids end to end. Where letters
     are set apart from marks, a word's letters are encoded without the marks around it, many words in one call,
-    which the tokens that end a word cut apart again. Up to WORDS_KEPT words and as many bare ones are remembered.
+    which the tokens that end a word cut apart again. The ids of up to PIECES_KEPT such pieces are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str):
+    def __init__(self, tokenizer_json: str, dtype: str, end_id: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
-        self.known, self.bare = {}, {}
+        self.end = pa.array([np.array([end_id], dtype).tobytes()], pa.large_binary())
+        self.known = {}
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
@@ -51,45 +57,50 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_bare(self, words: list[bytes]) -> None:
-        lots = [words[at : at + 400] for at in range(0, len(words), 400)]
-        for lot, ids in zip(lots, self._encode([b" ".join(lot).decode() for lot in lots]), strict=True):
+    def _learn(self, pieces: list[str]) -> None:
+        letters, others = [x for x in pieces if x.isalpha()], [x for x in pieces if not x.isalpha()]
+        lots = [letters[at : at + 400] for at in range(0, len(letters), 400)]
+        for lot, ids in zip(lots, self._encode([" ".join(lot) for lot in lots]), strict=True):
             cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
             if len(cuts) == len(lot):
                 data = ids.tobytes()
-                self.bare.update(zip(lot, [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
+                self.known.update(zip(lot, [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
             else:
-                self.bare.update(zip(lot, [x.tobytes() for x in self._encode([w.decode() for w in lot])], strict=True))
-
-    def _learn(self, words: list[bytes]) -> None:
-        split, whole = [], []
-        for word in words:
-            low = word.lower()
-            if low.isalpha():
-                split.append((word, b"", low, b""))
-                continue
-            core = low.strip(MARKS)
-            if core.isalpha() or (core and core.decode().isalpha()):
-                head, _, tail = low.partition(core)
-                split.append((word, head, core, tail))
-            else:
-                whole.append(word)
-        bare = self.bare
-        self._learn_bare(list({core for _, _, core, _ in split}.difference(bare)))
-        marks = list({head for _, head, _, _ in split}.union([tail for _, _, _, tail in split]).difference(bare))
-        for kept, new in ((bare, marks), (self.known, whole)):
-            kept.update(zip(new, [x.tobytes() for x in self._encode([w.decode() for w in new])], strict=True))
-        self.known.update((word, bare[head] + bare[core] + bare[tail]) for word, head, core, tail in split)
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > WORDS_KEPT:
+                others += lot
+        self.known.update(zip(others, [x.tobytes() for x in self._encode(others)], strict=True))
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, as bytes."""
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.known
+        self._learn([x for x in distinct if x not in known])
+        return pa.array([known[x] for x in distinct], pa.large_binary()).take(coded.indices)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        low = pc.ascii_lower(words)
+        right = pc.ascii_ltrim(low, MARKS)
+        core = pc.ascii_rtrim(right, MARKS)
+        lettered = pc.and_not(pc.utf8_is_alpha(core), pc.match_substring_regex(core, f"[{SPLIT_LETTERS}]"))
+        ids = self._look_up(pc.if_else(lettered, core, words))
+        marked = pc.and_(lettered, pc.not_equal(pc.binary_length(core), pc.binary_length(low)))
+        parts = [x.filter(marked).to_numpy(zero_copy_only=False).tolist() for x in (low, right, core)]
+        heads = self._look_up(pa.array([a[: len(a) - len(b)] for a, b in zip(*parts[:2], strict=True)], pa.string()))
+        tails = self._look_up(pa.array([b[len(c) :] for b, c in zip(*parts[1:], strict=True)], pa.string()))
+        whole = pc.binary_join_element_wise(heads, ids.filter(marked), tails, pa.scalar(b"", pa.large_binary()))
+        return pc.replace_with_mask(ids, marked, whole)
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+        """All texts' ids end to end, the end id after each text, and the number of ids of each."""
+        if len(self.known) > PIECES_KEPT:
             self.known = {}
-        if len(self.bare) > WORDS_KEPT:
-            self.bare = {}
-        words = [text.split() for text in texts]
-        self._learn(list(set().union(*words).difference(self.known)))
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, own)) for own in words]
+        split = pc.ascii_split_whitespace(texts)
+        words, stops = split.flatten().dictionary_encode(), np.cumsum(pc.list_value_length(split).to_numpy())
+        ids = pa.concat_arrays([self._word_ids(words.dictionary), self.end])
+        made = ids.take(pa.array(np.insert(words.indices.to_numpy(), stops, len(ids) - 1)))
+        _, offsets, data = made.buffers()
+        stops = np.frombuffer(offsets, np.int64)[stops + np.arange(1, len(stops) + 1)]
+        return data.slice(0, int(stops[-1])), np.diff(stops, prepend=0) // np.dtype(self.dtype).itemsize
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -103,21 +114,21 @@ def _open(folder: str):
 
 def _shard_writer(folder: str, tokenizer, dtype: str, end_id: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(tokenizer.value)
+        key = hash((tokenizer.value, end_id))
         if key not in _encoders:
             _encoders.clear()
-            _encoders[key] = WordEncoder(tokenizer.value, dtype)
-        encode, end = _encoders[key], np.array([end_id], dtype).tobytes()
+            _encoders[key] = WordEncoder(tokenizer.value, dtype, end_id)
+        encode = _encoders[key]
         store, root = _open(folder)
         shard = TaskContext.get().partitionId()
         own = f"{root}/shard-{shard:06d}-{uuid.uuid4().hex}"
         ids, lengths = [], [np.zeros(1, np.int64)]
         with store.open_output_stream(f"{own}.tokens") as out:
             for batch in batches:
-                for part in slices(batch):
-                    made = [x + end for x in encode(part["text"].cast(pa.binary()).to_pylist())]
-                    out.write(b"".join(made))
-                    lengths.append(np.fromiter(map(len, made), np.int64, len(made)) // len(end))
+                for part in slices(batch, limit=LOT_BYTES):
+                    made, counts = encode(part["text"])
+                    out.write(made)
+                    lengths.append(counts)
                     ids.append(part["id"].to_numpy())
         offsets = np.cumsum(np.concatenate(lengths)).astype("<i8")
         for kind, values in (("offsets", offsets), ("ids", np.concatenate([np.zeros(0, "<i8"), *ids]).astype("<i8"))):

@@ -33,6 +33,12 @@ def test_odd_rows(spark):
     _check(spark, table.limit(0), [])
 
 
+def test_every_letter_beside_marks(spark):
+    letters = [chr(i) for i in range(0x110000) if chr(i).isalpha()]
+    rows = [(n, " ".join(f"({c}, A{c}." for c in letters[at : at + 1000])) for n, at in enumerate(range(0, len(letters), 1000))]
+    _check(spark, spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_whole_table(spark, data_root, name):
     table = spark.read.parquet(f"{data_root}/{name}/documents.parquet")
